@@ -1,0 +1,62 @@
+"""Approximate frequent words in one pass with memory bounded by a counter budget.
+
+Each task keeps a Misra-Gries summary of at most ``counters`` words while it streams
+through its token batches: batch counts are added to the summary, and whenever the
+summary holds more than ``counters`` words, the (counters+1)-th largest count is
+subtracted from every word and non-positive words are dropped. Memory per task is the
+summary plus one Arrow batch, whatever the vocabulary size.
+
+Summaries are mergeable: summing a word's counts over the tasks' summaries gives an
+estimate ``est`` with ``est <= f <= est + D``, where ``D`` is the total amount each task
+subtracted. The reported frequency is ``est + D/2`` (error at most ``D/2``).
+
+If ``D/2`` exceeds ``tolerance * threshold`` the interval is too wide to decide every
+word near the threshold, and the words that might qualify are recounted exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "word string, count long, slack long"
+
+
+def _summaries(counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        slack = 0
+        for pdf in batches:
+            summary = summary.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = int(summary.nlargest(counters + 1).iloc[-1])
+                summary = summary - cut
+                summary = summary[summary > 0]
+                slack += cut
+        yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64"),
+                            "slack": 0})
+        yield pd.DataFrame({"word": [None], "count": [0], "slack": [slack]})
+
+    return summarize
+
+
+def frequent_words_approx(tokens: DataFrame, threshold: int = 500, counters: int = 100_000,
+                          tolerance: float = 0.1) -> DataFrame:
+    """Words whose occurrence count (rows with an id) is above ``threshold``, with a
+    frequency within ``tolerance`` of the exact one."""
+    words = tokens.where(F.col("id").isNotNull()).select("word")
+    parts = words.mapInPandas(_summaries(counters), SUMMARY_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    total_slack = parts.agg(F.sum("slack")).first()[0] or 0
+    est = parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("count").alias("est"))
+    half = total_slack / 2.0
+    if half <= tolerance * threshold:
+        freq = (F.col("est") + F.lit(half)).cast("bigint")
+        return est.select("word", freq.alias("freq")).where(F.col("freq") > threshold)
+    # Interval too wide: recount exactly every word whose upper bound could pass.
+    maybe = est.where(F.col("est") + F.lit(total_slack) > threshold).select("word")
+    exact = words.join(maybe, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+    return exact.where(F.col("freq") > threshold)

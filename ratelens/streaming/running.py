@@ -1,0 +1,75 @@
+"""Running aggregates kept up to date while rows stream in.
+
+Each aggregate is a streaming ``groupBy`` whose per-key totals live in Spark's state
+store, inside the query checkpoint; a restarted query resumes from the last committed
+micro-batch, so no row is counted twice. In update mode each micro-batch emits only the
+keys it changed; they are appended to an upsert log, one folder per micro-batch id,
+written with overwrite so that a replayed micro-batch rewrites the same folder. The
+current table is the newest log row per key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ratelens.functions.calendar import epoch_year
+from ratelens.operators.dimensions import latest_per_key
+from ratelens.plans.reviews import review_tokens
+
+RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, shard INT"
+REVIEW_SCHEMA = "id BIGINT, sentence STRING, category STRING, aspect STRING, sentiment STRING"
+
+
+def _start_upsert_log(totals: DataFrame, log_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+
+    writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def current_totals(spark: SparkSession, log_path: str, key: str) -> DataFrame:
+    """The newest logged row per key (columns as logged, without the batch id)."""
+    log = spark.read.parquet(log_path)
+    cols = [c for c in log.columns if c != "batch_id"]
+    return latest_per_key(log.select(*cols, "batch_id"), key, "batch_id").select(*cols)
+
+
+def start_yearly_stats(spark: SparkSession, landing: str, log_path: str, checkpoint: str, tz: str = "UTC",
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the per-year rating sum and count of streamed rating rows."""
+    reader = spark.readStream.schema(RATING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    ratings = reader.parquet(landing)
+    dated = ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull()).select(
+        epoch_year(F.col("ts"), tz).alias("year"), "rating")
+    totals = dated.groupBy("year").agg(F.sum("rating").alias("rating_sum"),
+                                       F.count(F.lit(1)).alias("n_ratings"))
+    return _start_upsert_log(totals, log_path, checkpoint, available_now)
+
+
+def yearly_stats_table(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current ``year, avg_rating, n_ratings`` from the upsert log."""
+    cur = current_totals(spark, log_path, "year")
+    return cur.select("year", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"), "n_ratings")
+
+
+def start_word_counts(spark: SparkSession, landing: str, stop_words: DataFrame, log_path: str,
+                      checkpoint: str, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the occurrence count (rows with an id) of every cleaned review word."""
+    reader = spark.readStream.schema(REVIEW_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    tokens = review_tokens(reader.parquet(landing), stop_words)
+    totals = tokens.groupBy("word").agg(F.count("id").alias("freq"))
+    return _start_upsert_log(totals, log_path, checkpoint, available_now)
+
+
+def word_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
+    return current_totals(spark, log_path, "word").select("word", "freq")

@@ -1,0 +1,92 @@
+"""Batch upserts into keyed tables, with a log of merged batches.
+
+A table lives in a folder as immutable versions (``versions/<n>-<id>``) plus a small log
+(``batches/``) of ``batch, version, path`` rows. Merging a batch reads the current
+version, joins the batch into it on the key and writes the result as the next version;
+only then is the batch logged. Merging a batch that is already in the log does nothing,
+so a rerun is a no-op, and a merge that crashes before logging leaves the table as it was.
+Nothing is ever overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ratelens.operators.dimensions import latest_per_key
+
+LOG_SCHEMA = "batch STRING, version BIGINT, path STRING"
+
+
+def _log(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_path}/batches")
+    except AnalysisException:
+        return None
+
+
+def current_version(spark: SparkSession, table_path: str) -> tuple[int, str | None]:
+    """(version number, folder) of the newest version; (0, None) for a new table."""
+    log = _log(spark, table_path)
+    if log is None:
+        return 0, None
+    row = log.agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()["v"]
+    return (0, None) if row is None else (row["version"], row["path"])
+
+
+def is_merged(spark: SparkSession, table_path: str, batch: str) -> bool:
+    log = _log(spark, table_path)
+    return log is not None and log.where(F.col("batch") == batch).limit(1).count() > 0
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    _, path = current_version(spark, table_path)
+    return None if path is None else spark.read.parquet(path)
+
+
+def merge_batch(spark: SparkSession, table_path: str, batch: str, rows: DataFrame,
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+    """Merge ``rows`` as batch ``batch``; returns False when it was merged before."""
+    if is_merged(spark, table_path, batch):
+        return False
+    version, path = current_version(spark, table_path)
+    current = None if path is None else spark.read.parquet(path)
+    new_path = f"{table_path}/versions/{version + 1}-{uuid.uuid4().hex[:12]}"
+    merge(current, rows).write.mode("errorifexists").parquet(new_path)
+    entry = spark.createDataFrame([(batch, version + 1, new_path)], LOG_SCHEMA)
+    entry.write.mode("append").parquet(f"{table_path}/batches")
+    return True
+
+
+# ---------------------------------------------------------------------------
+# The two keyed tables
+
+
+def merge_movie_stats(current: DataFrame | None, ratings: DataFrame) -> DataFrame:
+    """Per-film count and sum after adding a batch of ratings (rows with a film id and a
+    rating count); new films are inserted, known ones increased."""
+    batch = (ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+             .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                      F.sum("rating").alias("rating_sum")))
+    if current is not None:
+        old = current.select("movie_id", F.col("n_ratings").alias("_n0"), F.col("rating_sum").alias("_s0"))
+        both = old.join(batch, "movie_id", "full_outer")
+        batch = both.select("movie_id",
+                            (F.coalesce("_n0", F.lit(0)) + F.coalesce("n_ratings", F.lit(0))).alias("n_ratings"),
+                            (F.coalesce("_s0", F.lit(0.0)) + F.coalesce("rating_sum", F.lit(0.0))).alias("rating_sum"))
+    return batch.select("movie_id", F.col("n_ratings").cast("bigint"), "rating_sum",
+                        (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+
+
+def merge_film_listing(current: DataFrame | None, films: DataFrame) -> DataFrame:
+    """Current film rows after applying listing lines: the highest line_no per id wins, so
+    applying the same lines twice changes nothing."""
+    cols = ["movie_id", "title", "genres", "line_no"]
+    rows = films.select(*cols)
+    if current is not None:
+        rows = current.select(*cols).unionByName(rows)
+    return latest_per_key(rows, "movie_id")
