@@ -42,15 +42,22 @@ UNKNOWN_MOVIE = "Unknown Movie"
 # Current listings
 
 
-def films_current(films: DataFrame) -> DataFrame:
-    """One row per film id: its listing line with the highest line_no, unchanged."""
-    return latest_per_key(films.select("movie_id", "title", "genres", "line_no"), "movie_id")
+FILM_COLUMNS = ("title", "genres")
+RATER_COLUMNS = ("gender", "age", "occupation_id", "zip")
 
 
-def raters_current(raters: DataFrame) -> DataFrame:
+def films_current(films: DataFrame, columns=FILM_COLUMNS) -> DataFrame:
+    """One row per film id: its listing line with the highest line_no, unchanged.
+
+    ``columns`` names the listing columns to carry, so a caller that needs only the
+    title reads only the title (and the id and line number) from storage.
+    """
+    return latest_per_key(films.select("movie_id", *columns, "line_no"), "movie_id")
+
+
+def raters_current(raters: DataFrame, columns=RATER_COLUMNS) -> DataFrame:
     """One row per user id: its listing line with the highest line_no, nulls kept."""
-    cols = ["user_id", "gender", "age", "occupation_id", "zip", "line_no"]
-    return latest_per_key(raters.select(*cols), "user_id")
+    return latest_per_key(raters.select("user_id", *columns, "line_no"), "user_id")
 
 
 def occupations_current(codes: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def occupations_current(codes: DataFrame) -> DataFrame:
 
 def rater_age_bands(raters: DataFrame) -> DataFrame:
     """Each current rater labelled with both age schemes; a null age gives null labels."""
-    cur = raters_current(raters)
+    cur = raters_current(raters, ["age"])
     return cur.select("user_id", "age", age_band(F.col("age")).alias("age_band"),
                       age_group(F.col("age")).alias("age_group"))
 
@@ -86,7 +93,7 @@ def genre_pieces(genres) -> F.Column:
 def rating_genre_facts(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """One row per rating and listed genre of its film's current listing."""
     facts = _rated(ratings, "movie_id").select("user_id", "movie_id", "rating", "ts")
-    cur = films_current(films).select("movie_id", "genres")
+    cur = films_current(films, ["genres"]).select("movie_id", "genres")
     joined = facts.join(cur, "movie_id")
     return joined.select("user_id", "movie_id", "rating", "ts",
                          F.explode(genre_pieces(F.col("genres"))).alias("genre"))
@@ -95,8 +102,9 @@ def rating_genre_facts(ratings: DataFrame, films: DataFrame) -> DataFrame:
 def rating_star_facts(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
     """Each rating with its rater's and film's current attributes; both must exist."""
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating", "ts")
-    users = raters_current(raters).select("user_id", "gender", "age", "occupation_id")
-    titles = films_current(films).select("movie_id", "title")
+    users = raters_current(raters, ["gender", "age", "occupation_id"]).select(
+        "user_id", "gender", "age", "occupation_id")
+    titles = films_current(films, ["title"]).select("movie_id", "title")
     joined = facts.join(users, "user_id").join(titles, "movie_id")
     return joined.select("user_id", "movie_id", "rating", "ts", "title", "gender", "age", "occupation_id")
 
@@ -113,7 +121,7 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
 def movie_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Mean and count per rated film id, titled from the current listing or 'Unknown Movie'."""
     stats = movie_stats(ratings)
-    titled = label_or_default(stats, films_current(films), "movie_id", "title", UNKNOWN_MOVIE)
+    titled = label_or_default(stats, films_current(films, ["title"]), "movie_id", "title", UNKNOWN_MOVIE)
     return titled.select("movie_id", "title", "avg_rating", "n_ratings")
 
 
@@ -126,7 +134,7 @@ def movies_min_ratings(ratings: DataFrame, films: DataFrame, min_count: int = 5)
     """Mean and count of films with at least ``min_count`` ratings; a kept id that has no
     film row fails the query (ids below the threshold are never checked)."""
     kept = movie_stats(ratings).where(F.col("n_ratings") >= min_count)
-    titled = label_required(kept, films_current(films), "movie_id", "title", "film")
+    titled = label_required(kept, films_current(films, ["title"]), "movie_id", "title", "film")
     return titled.select("movie_id", "title", "avg_rating", "n_ratings")
 
 
@@ -134,7 +142,7 @@ def best_movie_min50(ratings: DataFrame, films: DataFrame, min_count: int = 50)
     """The best film with at least ``min_count`` ratings (no floor on the mean), or
     found=false; a winner without a film row fails the query."""
     best = best_by_mean(movie_stats(ratings), min_count, positive_only=False)
-    titled = label_required(best, films_current(films), "movie_id", "title", "film",
+    titled = label_required(best, films_current(films, ["title"]), "movie_id", "title", "film",
                             only_when=F.col("found"))
     return titled.select("found", "movie_id", "title", "avg_rating", "n_ratings")
 
@@ -147,7 +155,7 @@ def genre_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Mean and count per genre of the current listing, each rating counted once per
     listed genre. Ratings are reduced per film before the listing is joined."""
     per_film = sum_and_count(_rated(ratings, "movie_id"), ["movie_id"])
-    cur = films_current(films).select("movie_id", "genres")
+    cur = films_current(films, ["genres"]).select("movie_id", "genres")
     pieces = per_film.join(cur, "movie_id").select(
         "_sum", "_n", F.explode(genre_pieces(F.col("genres"))).alias("genre"))
     return pieces.groupBy("genre").agg(merged_mean().alias("avg_rating"),
@@ -172,9 +180,9 @@ def movie_gender_pivot(ratings: DataFrame, raters: DataFrame, films: DataFrame)
     """Male ('M') and female ('F') mean per title of the current listings, 0.0 where a
     gender has no rating; other genders keep the title's row."""
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
-    users = raters_current(raters).select("user_id", "gender")
+    users = raters_current(raters, ["gender"]).select("user_id", "gender")
     per_film = sum_and_count(facts.join(users, "user_id"), ["movie_id", "gender"])
-    titled = per_film.join(films_current(films).select("movie_id", "title"), "movie_id")
+    titled = per_film.join(films_current(films, ["title"]).select("movie_id", "title"), "movie_id")
     g = F.col("gender")
     return titled.groupBy("title").agg(
         F.coalesce(conditional_mean(g, "M"), F.lit(0.0)).alias("male_avg"),
@@ -188,10 +196,10 @@ AGE_PIVOT_COLUMNS = [("0-18", "avg_0_18"), ("18-35", "avg_18_35"), ("35-50", "av
 def movie_age_pivot(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
     """Mean per title in four upper-inclusive age bands, null where a band is empty."""
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
-    users = raters_current(raters).where(F.col("age").isNotNull()).select(
+    users = raters_current(raters, ["age"]).where(F.col("age").isNotNull()).select(
         "user_id", age_band(F.col("age")).alias("band"))
     per_film = sum_and_count(facts.join(users, "user_id"), ["movie_id", "band"])
-    titled = per_film.join(films_current(films).select("movie_id", "title"), "movie_id")
+    titled = per_film.join(films_current(films, ["title"]).select("movie_id", "title"), "movie_id")
     b = F.col("band")
     return titled.groupBy("title").agg(*[conditional_mean(b, label).alias(name)
                                          for label, name in AGE_PIVOT_COLUMNS])
