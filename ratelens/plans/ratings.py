@@ -399,3 +399,4 @@ SELECT row_number() OVER (ORDER BY year) AS pos, year, avg_rating, n_ratings
 FROM ({_yearly_sql('UTC')})"""
 
 YEARLY_RATING_STATS_LOCAL_SQL = _yearly_sql("America/New_York")
+YEARLY_STATS_UTC_SQL = _yearly_sql("UTC")

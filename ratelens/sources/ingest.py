@@ -116,3 +116,67 @@ def ingest_ratings_strict(lines: DataFrame, rows_path: str) -> None:
 
 def ingest_occupations_strict(lines: DataFrame, rows_path: str) -> None:
     ingest_strict(parse_occupations_strict(lines), OCCUPATION_ROW_COLUMNS, rows_path, "occupation")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a ``raw_lines(file, line_no, line)`` table
+
+# Lenient fields: final CR dropped, trailing empty fields dropped, trimmed of U+0000-U+0020.
+LENIENT_FIELDS_SQL = r"""list_transform(
+    string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ','),
+    lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))"""
+# Strict fields: final CR dropped, every field kept.
+STRICT_FIELDS_SQL = r"string_split(regexp_replace(line, '\r$', ''), ',')"
+_SPACE = r"'^[\t\n\x0b\x0c\r\x1c-\x1f ]+|[\t\n\x0b\x0c\r\x1c-\x1f ]+$'"
+
+
+def int_sql(x: str, bits: int = 64) -> str:
+    kind = "BIGINT" if bits == 64 else "INTEGER"
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {kind}) END"
+
+
+def dec_sql(x: str) -> str:
+    pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+def trimmed_sql(i: int) -> str:
+    return f"regexp_replace(f[{i}], {_SPACE}, '', 'g')"
+
+
+INGEST_RATING_LINES_LENIENT_SQL = f"""
+SELECT file, line_no, {int_sql('f[1]')} AS user_id, {int_sql('f[2]')} AS movie_id,
+       {dec_sql('f[3]')} AS rating, {int_sql('f[4]')} AS ts
+FROM (SELECT file, line_no, {LENIENT_FIELDS_SQL} AS f FROM raw_lines
+      WHERE file IN ('a/ratings_1.txt', 'a/ratings_2.txt'))
+WHERE len(f) >= 3 AND {int_sql('f[2]')} IS NOT NULL AND {dec_sql('f[3]')} IS NOT NULL"""
+
+INGEST_RATING_LINES_STRICT_SQL = f"""
+SELECT file, line_no, {int_sql(trimmed_sql(1))} AS user_id, {int_sql(trimmed_sql(2))} AS movie_id,
+       {dec_sql(trimmed_sql(3))} AS rating, {int_sql(trimmed_sql(4))} AS ts
+FROM (SELECT file, line_no, {STRICT_FIELDS_SQL} AS f FROM raw_lines
+      WHERE file IN ('b/ratings_1.txt', 'b/ratings_2.txt'))"""
+
+INGEST_MOVIE_LINES_SQL = f"""
+SELECT line_no, {int_sql('f[1]')} AS movie_id, f[2] AS title, f[3] AS genres
+FROM (SELECT line_no, {LENIENT_FIELDS_SQL} AS f FROM raw_lines WHERE file = 'a/movies.txt')
+WHERE len(f) >= 2 AND {int_sql('f[1]')} IS NOT NULL"""
+
+INGEST_USER_LINES_SQL = f"""
+SELECT line_no, {int_sql('f[1]')} AS user_id, f[2] AS gender, {int_sql('f[3]', 32)} AS age,
+       {int_sql('f[4]', 32)} AS occupation_id, f[5] AS zip
+FROM (SELECT line_no, {LENIENT_FIELDS_SQL} AS f FROM raw_lines WHERE file = 'a/users.txt')
+WHERE len(f) >= 2 AND {int_sql('f[1]')} IS NOT NULL"""
+
+INGEST_OCCUPATION_LINES_SQL = f"""
+SELECT line_no, {int_sql(trimmed_sql(1), 32)} AS occupation_id, f[2] AS occupation
+FROM (SELECT line_no, {STRICT_FIELDS_SQL} AS f FROM raw_lines WHERE file = 'b/occupation.txt')"""
+
+INGEST_REVIEW_LINES_SQL = f"""
+SELECT line_no, {int_sql('f[1]')} AS id, nullif(f[2], '') AS sentence, nullif(f[3], '') AS category,
+       nullif(f[4], '') AS aspect, nullif(f[5], '') AS sentiment
+FROM (SELECT line_no, string_split(line, ';') AS f FROM raw_lines
+      WHERE file = 'reviews.csv' AND regexp_matches(line, '[^\\x00-\\x20]'))"""
+
+INGEST_STOPWORD_LINES_SQL = """
+SELECT line_no, split_part(line, chr(9), 1) AS sw FROM raw_lines WHERE file = 'stopwords.txt'"""

@@ -106,3 +106,17 @@ def test_report_number_formats(spark):
 def test_lenient_parse_handles_tabs_and_control_characters(spark):
     p = parse_ratings_lenient(_lines(spark, ["\x01 5,\t6\x0b, 1.5\r"]))
     assert [(r["user_id"], r["movie_id"], r["rating"]) for r in p.collect()] == [(5, 6, 1.5)]
+
+
+INGEST_CASES = ["ingest_rating_lines_lenient", "ingest_rating_lines_strict", "ingest_movie_lines", "ingest_user_lines",
+                "ingest_occupation_lines", "ingest_review_lines", "ingest_stopword_lines"]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", INGEST_CASES)
+def test_ingest_matches_reference_sql(spark, name, folder_name):
+    from conftest import assert_same_bag, data_root
+    from ratelens import runners
+
+    folder = str(data_root() / folder_name)
+    assert_same_bag(getattr(runners, name)(spark, folder), folder, getattr(I, name.upper() + "_SQL"))
