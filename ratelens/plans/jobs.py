@@ -61,12 +61,13 @@ def _latest(parsed: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
 
 def _strict(parsed: DataFrame, what: str) -> DataFrame:
     """Rows of a strict parse; the query fails on the first line that is not ``ok``."""
-    msg = F.concat(F.lit(f"unreadable {what} line in "), F.col("file"), F.lit(": "), F.col("line"))
+    where = [F.col("file"), F.lit(": ")] if "file" in parsed.columns else []
+    msg = F.concat(F.lit(f"unreadable {what} line "), *where, F.col("line"))
     return fail_where(parsed, ~F.col("ok"), msg)
 
 
 def _lenient_ratings(spark: SparkSession, paths: Paths, need_user: bool = False) -> DataFrame:
-    parsed = parse_ratings_lenient(read_lines(spark, paths)).where(F.col("ok"))
+    parsed = parse_ratings_lenient(read_lines(spark, paths, positions=False)).where(F.col("ok"))
     if need_user:
         parsed = parsed.where(F.col("user_id").isNotNull())
     return parsed.select("user_id", "movie_id", "rating")
@@ -78,7 +79,7 @@ def _lenient_titles(spark: SparkSession, movie_path: Paths) -> DataFrame:
 
 
 def _strict_ratings(spark: SparkSession, paths: Paths, needs: tuple[str, ...]) -> DataFrame:
-    parsed = parse_ratings_strict(read_lines(spark, paths), needs=needs)
+    parsed = parse_ratings_strict(read_lines(spark, paths, positions=False), needs=needs)
     return _strict(parsed, "rating").select("user_id", "movie_id", "rating", "ts")
 
 
@@ -278,11 +279,11 @@ def yearly_report(spark: SparkSession, rating_paths: Paths, out_path: str, tz: s
 
 def read_reviews(spark: SparkSession, reviews_path: Paths) -> DataFrame:
     """The review file read into its declared five-field schema."""
-    return parse_reviews(read_lines(spark, reviews_path)).select(*REVIEW_SCHEMA.fieldNames())
+    return parse_reviews(read_lines(spark, reviews_path, positions=False)).select(*REVIEW_SCHEMA.fieldNames())
 
 
 def read_stopwords(spark: SparkSession, stopwords_path: Paths) -> DataFrame:
-    return parse_stopwords(read_lines(spark, stopwords_path)).select("sw")
+    return parse_stopwords(read_lines(spark, stopwords_path, positions=False)).select("sw")
 
 
 def review_token_job(spark: SparkSession, reviews_path: Paths, stopwords_path: Paths, out_path: str) -> None:

@@ -189,45 +189,51 @@ def token_table_roundtrip(spark, folder):
 # Ingest from raw lines
 
 
-def _ingested(spark, label, write) -> DataFrame:
-    base = work_folder(spark, label)
-    write(f"{base}/rows", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/rows")
+def _lenient(spark, label, ingest, lines, columns) -> DataFrame:
+    path = work_folder(spark, label)
+    ingest(lines, path)
+    return I.read_ingested(spark, path, I.ROWS, columns)
+
+
+def _strict(spark, label, ingest, lines) -> DataFrame:
+    path = work_folder(spark, label)
+    ingest(lines, path)
+    return spark.read.parquet(path)
 
 
 def ingest_rating_lines_lenient(spark, folder):
     lines = raw_file_lines(spark, folder, *LENIENT_RATING_FILES)
-    return _ingested(spark, "ratings-lenient", lambda r, q: I.ingest_ratings_lenient(lines, r, q))
+    return _lenient(spark, "ratings-lenient", I.ingest_ratings_lenient, lines, I.RATING_ROW_COLUMNS)
 
 
 def ingest_rating_lines_strict(spark, folder):
     lines = raw_file_lines(spark, folder, *STRICT_RATING_FILES)
-    return _ingested(spark, "ratings-strict", lambda r, q: I.ingest_ratings_strict(lines, r))
+    return _strict(spark, "ratings-strict", I.ingest_ratings_strict, lines)
 
 
 def ingest_movie_lines(spark, folder):
     lines = raw_file_lines(spark, folder, LENIENT_MOVIE_FILE)
-    return _ingested(spark, "movies", lambda r, q: I.ingest_movies_lenient(lines, r, q))
+    return _lenient(spark, "movies", I.ingest_movies_lenient, lines, I.MOVIE_ROW_COLUMNS)
 
 
 def ingest_user_lines(spark, folder):
     lines = raw_file_lines(spark, folder, LENIENT_USER_FILE)
-    return _ingested(spark, "users", lambda r, q: I.ingest_users_lenient(lines, r, q))
+    return _lenient(spark, "users", I.ingest_users_lenient, lines, I.USER_ROW_COLUMNS)
 
 
 def ingest_occupation_lines(spark, folder):
     lines = raw_file_lines(spark, folder, OCCUPATION_FILE)
-    return _ingested(spark, "occupations", lambda r, q: I.ingest_occupations_strict(lines, r))
+    return _strict(spark, "occupations", I.ingest_occupations_strict, lines)
 
 
 def ingest_review_lines(spark, folder):
     lines = raw_file_lines(spark, folder, REVIEW_FILE)
-    return _ingested(spark, "reviews", lambda r, q: I.ingest_reviews(lines, r))
+    return _strict(spark, "reviews", I.ingest_reviews, lines)
 
 
 def ingest_stopword_lines(spark, folder):
     lines = raw_file_lines(spark, folder, STOPWORD_FILE)
-    return _ingested(spark, "stopwords", lambda r, q: I.ingest_stopwords(lines, r))
+    return _strict(spark, "stopwords", I.ingest_stopwords, lines)
 
 
 

@@ -6,14 +6,13 @@ produced by :func:`ratelens.sources.lines.read_lines` plus ``number_lines`` or b
 upstream system that already numbers lines. The ``*_rows`` functions are lazy; the
 ``ingest_*`` functions write to the paths they are given.
 
-A lenient ingest reads its input once: the parsed lines are kept on executor disk while
-both outputs (rows and quarantine) are written. A strict ingest first runs one small
-aggregate that finds the first bad line, so a bad input writes nothing at all.
+A lenient ingest reads and parses its input once and writes rows and quarantine together
+as one table partitioned by kind. A strict ingest first runs one small aggregate that
+finds the first bad line, so a bad input writes nothing at all.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,9 @@ USER_ROW_COLUMNS = ["line_no", "user_id", "gender", "age", "occupation_id", "zip
 OCCUPATION_ROW_COLUMNS = ["line_no", "occupation_id", "occupation"]
 REVIEW_ROW_COLUMNS = ["line_no", "id", "sentence", "category", "aspect", "sentiment"]
 STOPWORD_ROW_COLUMNS = ["line_no", "sw"]
+RATING_BAD_COLUMNS = ["file", "line_no", "line"]
+LISTING_BAD_COLUMNS = ["line_no", "line"]
+ROWS, QUARANTINE = "rows", "quarantine"
 
 
 def _split(parsed: DataFrame, row_cols: list[str], bad_cols: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -39,17 +41,17 @@ def _split(parsed: DataFrame, row_cols: list[str], bad_cols: list[str]) -> tuple
 
 def rating_rows_lenient(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rating rows, quarantined lines ``file, line_no, line``); blank lines go nowhere."""
-    return _split(parse_ratings_lenient(lines), RATING_ROW_COLUMNS, ["file", "line_no", "line"])
+    return _split(parse_ratings_lenient(lines), RATING_ROW_COLUMNS, RATING_BAD_COLUMNS)
 
 
 def movie_rows_lenient(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed film rows, quarantined lines ``line_no, line``)."""
-    return _split(parse_movies_lenient(lines), MOVIE_ROW_COLUMNS, ["line_no", "line"])
+    return _split(parse_movies_lenient(lines), MOVIE_ROW_COLUMNS, LISTING_BAD_COLUMNS)
 
 
 def user_rows_lenient(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rater rows, quarantined lines ``line_no, line``)."""
-    return _split(parse_users_lenient(lines), USER_ROW_COLUMNS, ["line_no", "line"])
+    return _split(parse_users_lenient(lines), USER_ROW_COLUMNS, LISTING_BAD_COLUMNS)
 
 
 def rating_rows_strict(lines: DataFrame) -> DataFrame:
@@ -67,31 +69,41 @@ def stopword_rows(lines: DataFrame) -> DataFrame:
     return parse_stopwords(lines).select(*STOPWORD_ROW_COLUMNS)
 
 
-def ingest_lenient(parsed: DataFrame, row_cols: list[str], bad_cols: list[str], rows_path: str,
-                   quarantine_path: str) -> None:
-    """Write the rows and the quarantine of one lenient parse, parsing the input once."""
-    parsed = parsed.persist(StorageLevel.DISK_ONLY)
-    try:
-        rows, bad = _split(parsed, row_cols, bad_cols)
-        write_table(rows, rows_path)
-        write_table(bad, quarantine_path)
-    finally:
-        parsed.unpersist()
+def ingest_lenient(parsed: DataFrame, row_cols: list[str], bad_cols: list[str], path: str) -> None:
+    """Write the rows and the quarantine of one lenient parse in a single pass.
 
+    Both go to one table partitioned by ``kind`` (``kind=rows`` and ``kind=quarantine``):
+    each input split is parsed once and no intermediate copy is kept. Columns that do
+    not belong to a kind are null there; read each part with :func:`read_ingested`.
+    """
+    kind = F.when(F.col("ok"), F.lit(ROWS)).when(~F.col("blank"), F.lit(QUARANTINE))
+    tagged = parsed.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    cols = []
+    for c in dict.fromkeys(row_cols + bad_cols):
+        if c in row_cols and c in bad_cols:
+            cols.append(F.col(c))
+        else:
+            owner = ROWS if c in row_cols else QUARANTINE
+            cols.append(F.when(F.col("kind") == owner, F.col(c)).alias(c))
+    tagged.select(*cols, "kind").write.mode("errorifexists").partitionBy("kind").parquet(path)
 
-def ingest_ratings_lenient(lines: DataFrame, rows_path: str, quarantine_path: str) -> None:
-    ingest_lenient(parse_ratings_lenient(lines), RATING_ROW_COLUMNS, ["file", "line_no", "line"],
-                   rows_path, quarantine_path)
 
+def read_ingested(spark, path: str, kind: str, columns: list[str]) -> DataFrame:
+    """The typed rows (``kind="rows"``) or quarantined lines (``kind="quarantine"``) of a
+    lenient ingest; partition pruning reads only that part."""
+    return spark.read.parquet(path).where(F.col("kind") == kind).select(*columns)
 
-def ingest_movies_lenient(lines: DataFrame, rows_path: str, quarantine_path: str) -> None:
-    ingest_lenient(parse_movies_lenient(lines), MOVIE_ROW_COLUMNS, ["line_no", "line"],
-                   rows_path, quarantine_path)
 
+def ingest_ratings_lenient(lines: DataFrame, path: str) -> None:
+    ingest_lenient(parse_ratings_lenient(lines), RATING_ROW_COLUMNS, RATING_BAD_COLUMNS, path)
 
-def ingest_users_lenient(lines: DataFrame, rows_path: str, quarantine_path: str) -> None:
-    ingest_lenient(parse_users_lenient(lines), USER_ROW_COLUMNS, ["line_no", "line"],
-                   rows_path, quarantine_path)
+
+def ingest_movies_lenient(lines: DataFrame, path: str) -> None:
+    ingest_lenient(parse_movies_lenient(lines), MOVIE_ROW_COLUMNS, LISTING_BAD_COLUMNS, path)
+
+
+def ingest_users_lenient(lines: DataFrame, path: str) -> None:
+    ingest_lenient(parse_users_lenient(lines), USER_ROW_COLUMNS, LISTING_BAD_COLUMNS, path)
 
 
 def ingest_reviews(lines: DataFrame, rows_path: str) -> None:

@@ -18,14 +18,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """All lines of the files (or folders) at ``paths`` as one input, with positions.
+def read_lines(spark: SparkSession, paths: str | Sequence[str], positions: bool = True) -> DataFrame:
+    """All lines of the files (or folders) at ``paths`` as one input: ``line`` alone, or
+    with ``positions`` also ``file, _block, _seq`` giving each line's place.
 
+    Leave ``positions`` off for inputs whose line order does not matter (rating files):
+    once requested, the file metadata and the per-task sequence number are built for
+    every row even where no later step reads them.
     A final carriage return before the line feed is consumed by the reader.
     """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.text(list(paths))
+    if not positions:
+        return raw.select(F.col("value").alias("line"))
     return raw.select(F.col("_metadata.file_path").alias("file"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_seq"),
@@ -45,6 +51,7 @@ def number_lines(lines: DataFrame, per_file: bool = True) -> DataFrame:
     spec = Window.partitionBy("file") if per_file else Window.partitionBy()
     before = spec.orderBy("file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    numbered = lines.join(offsets, ["file", "_block"])
+    # One offsets row per file split: its size is bounded by the number of input splits.
+    numbered = lines.join(F.broadcast(offsets), ["file", "_block"])
     line_no = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
     return numbered.select("file", line_no.alias("line_no"), "line")

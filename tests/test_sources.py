@@ -120,3 +120,18 @@ def test_ingest_matches_reference_sql(spark, name, folder_name):
 
     folder = str(data_root() / folder_name)
     assert_same_bag(getattr(runners, name)(spark, folder), folder, getattr(I, name.upper() + "_SQL"))
+
+
+def test_lenient_ingest_writes_rows_and_quarantine_in_one_table(spark):
+    lines = _lines(spark, DIRTY_RATING_LINES)
+    path = os.path.join(tempfile.mkdtemp(prefix="ratelens-test-"), "ratings")
+    I.ingest_ratings_lenient(lines, path)
+    rows = I.read_ingested(spark, path, I.ROWS, I.RATING_ROW_COLUMNS)
+    bad = I.read_ingested(spark, path, I.QUARANTINE, I.RATING_BAD_COLUMNS)
+    want_rows, want_bad = I.rating_rows_lenient(lines)
+    assert Counter(map(tuple, rows.collect())) == Counter(map(tuple, want_rows.collect()))
+    assert Counter(map(tuple, bad.collect())) == Counter(map(tuple, want_bad.collect()))
+    assert sorted(r["line"] for r in bad.collect()) == sorted(["1,x,3.0,9\r", "1,2\r", "1, 3, NaN, 1\r",
+                                                               "1, 99999999999999999999, 1.0, 1\r"])
+    with pytest.raises(Exception):
+        I.ingest_ratings_lenient(lines, path)
