@@ -32,6 +32,7 @@ from ratelens.operators.joins import label_or_default, label_required
 from ratelens.plans import reports as L
 from ratelens.plans.ratings import AGE_PIVOT_COLUMNS, UNKNOWN_MOVIE, genre_pieces
 from ratelens.operators.ranking import top_one
+from ratelens.operators.skew import skew_join
 from ratelens.plans.reviews import (TOKEN_COLUMNS, aspect_sentiment_counts, frequent_words,
                                     review_tokens, reviews_per_aspect, reviews_per_category,
                                     top_category_words, top_sentiment_words)
@@ -149,7 +150,7 @@ def gender_rating_report(spark: SparkSession, rating_paths: Paths, user_path: Pa
     rating), for ratings whose user and film are listed; ordered by the title's bytes."""
     ratings = _lenient_ratings(spark, rating_paths, need_user=True)
     users = _lenient_users(spark, user_path, need_age=False).select("user_id", "gender")
-    per_film = sum_and_count(ratings.join(users, "user_id"), ["movie_id", "gender"])
+    per_film = sum_and_count(skew_join(ratings, users, "user_id"), ["movie_id", "gender"])
     titled = per_film.join(_lenient_titles(spark, movie_path), "movie_id")
     g = F.col("gender")
     stats = titled.groupBy("title").agg(F.coalesce(conditional_mean(g, "M"), F.lit(0.0)).alias("a"),
@@ -166,7 +167,7 @@ def age_band_report(spark: SparkSession, rating_paths: Paths, user_path: Paths,
     ratings = _lenient_ratings(spark, rating_paths, need_user=True)
     users = _lenient_users(spark, user_path, need_age=True).select(
         "user_id", age_band(F.col("age")).alias("band"))
-    per_film = sum_and_count(ratings.join(users, "user_id"), ["movie_id", "band"])
+    per_film = sum_and_count(skew_join(ratings, users, "user_id"), ["movie_id", "band"])
     titled = per_film.join(_lenient_titles(spark, movie_path), "movie_id")
     b = F.col("band")
     stats = titled.groupBy("title").agg(*[conditional_mean(b, label).alias(name)
@@ -228,7 +229,7 @@ def movie_gender_report(spark: SparkSession, rating_paths: Paths, user_path: Pat
     ordered by film id then gender."""
     ratings = _strict_ratings(spark, rating_paths, ("user_id", "movie_id", "rating"))
     users = _strict(parse_users_strict(read_lines(spark, user_path), needs=("gender",)), "user")
-    joined = ratings.join(users.select("user_id", "gender"), "user_id")
+    joined = skew_join(ratings, users.select("user_id", "gender"), "user_id")
     stats = joined.groupBy("movie_id", "gender").agg(F.avg("rating").alias("m"))
     body = _lines(stats, 0, L.fill(L.MOVIE_GENDER_LINE, id=F.col("movie_id"), g=F.col("gender"),
                                    m=L.fixed2_text(F.col("m"))), "movie_id", "gender")
@@ -240,7 +241,7 @@ def movie_age_group_report(spark: SparkSession, rating_paths: Paths, user_path:
     line, ordered by film id then group name."""
     ratings = _strict_ratings(spark, rating_paths, ("user_id", "movie_id", "rating"))
     users = _strict(parse_users_strict(read_lines(spark, user_path), needs=("age",)), "user")
-    joined = ratings.join(users.select("user_id", age_group(F.col("age")).alias("g")), "user_id")
+    joined = skew_join(ratings, users.select("user_id", age_group(F.col("age")).alias("g")), "user_id")
     stats = joined.groupBy("movie_id", "g").agg(F.avg("rating").alias("m"))
     body = _lines(stats, 0, L.fill(L.MOVIE_AGE_GROUP_LINE, id=F.col("movie_id"), g=F.col("g"),
                                    m=L.fixed2_text(F.col("m"))), "movie_id", "g")

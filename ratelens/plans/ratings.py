@@ -16,7 +16,9 @@ Two families of analyses differ on purpose:
 
 Plan shape: wherever the result is grouped coarser than the rating, ratings are reduced
 to (sum, count) per id before any join, so joins and label lookups touch one row per id
-rather than one per rating. Hot ids are absorbed by map-side partial aggregation.
+rather than one per rating; hot ids are absorbed by map-side partial aggregation. Where a
+rating must meet its rater or film row by row, the join splits off hot ids
+(:func:`ratelens.operators.skew.skew_join`) so no task receives a hot id's rows alone.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over tables registered
 under their own names; the tests compare the two.
@@ -34,6 +36,7 @@ from ratelens.operators.aggregates import (best_by_mean, conditional_mean, mean_
                                            merged_mean, sum_and_count)
 from ratelens.operators.dimensions import latest_per_key
 from ratelens.operators.joins import label_or_default, label_required
+from ratelens.operators.skew import hot_keys, skew_join
 
 UNKNOWN_MOVIE = "Unknown Movie"
 
@@ -94,7 +97,7 @@ def rating_genre_facts(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """One row per rating and listed genre of its film's current listing."""
     facts = _rated(ratings, "movie_id").select("user_id", "movie_id", "rating", "ts")
     cur = films_current(films, ["genres"]).select("movie_id", "genres")
-    joined = facts.join(cur, "movie_id")
+    joined = skew_join(facts, cur, "movie_id")
     return joined.select("user_id", "movie_id", "rating", "ts",
                          F.explode(genre_pieces(F.col("genres"))).alias("genre"))
 
@@ -105,7 +108,9 @@ def rating_star_facts(ratings: DataFrame, raters: DataFrame, films: DataFrame) -
     users = raters_current(raters, ["gender", "age", "occupation_id"]).select(
         "user_id", "gender", "age", "occupation_id")
     titles = films_current(films, ["title"]).select("movie_id", "title")
-    joined = facts.join(users, "user_id").join(titles, "movie_id")
+    hot = hot_keys(facts, ["user_id", "movie_id"])
+    joined = skew_join(skew_join(facts, users, "user_id", hot=hot["user_id"]), titles, "movie_id",
+                       hot=hot["movie_id"])
     return joined.select("user_id", "movie_id", "rating", "ts", "title", "gender", "age", "occupation_id")
 
 
@@ -181,7 +186,7 @@ def movie_gender_pivot(ratings: DataFrame, raters: DataFrame, films: DataFrame)
     gender has no rating; other genders keep the title's row."""
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
     users = raters_current(raters, ["gender"]).select("user_id", "gender")
-    per_film = sum_and_count(facts.join(users, "user_id"), ["movie_id", "gender"])
+    per_film = sum_and_count(skew_join(facts, users, "user_id"), ["movie_id", "gender"])
     titled = per_film.join(films_current(films, ["title"]).select("movie_id", "title"), "movie_id")
     g = F.col("gender")
     return titled.groupBy("title").agg(
@@ -198,7 +203,7 @@ def movie_age_pivot(ratings: DataFrame, raters: DataFrame, films: DataFrame) ->
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
     users = raters_current(raters, ["age"]).where(F.col("age").isNotNull()).select(
         "user_id", age_band(F.col("age")).alias("band"))
-    per_film = sum_and_count(facts.join(users, "user_id"), ["movie_id", "band"])
+    per_film = sum_and_count(skew_join(facts, users, "user_id"), ["movie_id", "band"])
     titled = per_film.join(films_current(films, ["title"]).select("movie_id", "title"), "movie_id")
     b = F.col("band")
     return titled.groupBy("title").agg(*[conditional_mean(b, label).alias(name)
@@ -208,7 +213,7 @@ def movie_age_pivot(ratings: DataFrame, raters: DataFrame, films: DataFrame) ->
 def movie_gender_means(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     """Mean per (film id, gender value) over every listing line of the rater."""
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
-    joined = facts.join(raters.select("user_id", "gender"), "user_id")
+    joined = skew_join(facts, raters.select("user_id", "gender"), "user_id")
     return joined.groupBy("movie_id", "gender").agg(F.avg("rating").alias("avg_rating"))
 
 
@@ -217,7 +222,7 @@ def movie_age_group_means(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
     users = raters.where(F.col("age").isNotNull()).select(
         "user_id", age_group(F.col("age")).alias("age_group"))
-    joined = facts.join(users, "user_id")
+    joined = skew_join(facts, users, "user_id")
     return joined.groupBy("movie_id", "age_group").agg(F.avg("rating").alias("avg_rating"))
 
 
