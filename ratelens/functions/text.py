@@ -33,3 +33,28 @@ def tab_field(c: Column) -> Column:
 def tsv_line(*cols: Column) -> Column:
     """Tab-joined fields, each made safe with :func:`tab_field`."""
     return F.concat_ws("\t", *[tab_field(c) for c in cols])
+
+
+# Stepwise cleaning, equivalent to :func:`words` when followed by :func:`space_tokens`.
+# White space here is the ASCII set: space, tab, line feed, vertical tab, form feed, CR.
+_WHITE = r"\t\n\x0b\f\r "
+
+
+def letters_only(text: Column) -> Column:
+    """Each character that is neither a Unicode letter nor white space becomes a space."""
+    return F.regexp_replace(text, rf"[^\p{{L}}{_WHITE}]", " ")
+
+
+def collapse_spaces(text: Column) -> Column:
+    """Each run of white space becomes one space; the ends are not trimmed."""
+    return F.regexp_replace(text, rf"[{_WHITE}]+", " ")
+
+
+def space_tokens(text: Column) -> Column:
+    """The non-empty pieces of a text split at single spaces, repeats kept."""
+    return F.array_remove(F.split(text, " ", -1), "")
+
+
+def cleaned_words(sentence: Column) -> Column:
+    """:func:`words` computed step by step: lower-case, letters only, collapsed spaces, split."""
+    return space_tokens(collapse_spaces(letters_only(F.lower(sentence))))

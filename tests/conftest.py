@@ -37,6 +37,8 @@ def odd_dir() -> str:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
