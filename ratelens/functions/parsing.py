@@ -2,10 +2,10 @@
 
 Two reading conventions occur in the rating files:
 
-* lenient ("Java style"): a final carriage return ends the line, trailing empty fields
+* lenient: a final carriage return ends the line, trailing empty fields
   are dropped, and every field is trimmed of the control and space characters
   U+0000-U+0020 before it is read;
-* strict ("Python style"): fields keep their spacing, but a number may carry white space
+* strict: fields keep their spacing, but a number may carry white space
   around it.
 
 Numbers are read with explicit patterns rather than a bare cast, because a cast also

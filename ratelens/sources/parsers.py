@@ -8,8 +8,8 @@ and a boolean ``ok``. The caller chooses the policy:
 * strict: fail the job when any line is not ``ok`` (:func:`ratelens.operators.checks.assert_none`);
 * nulling (reviews): every non-blank line is kept and unreadable fields become null.
 
-Lenient lines follow the Java conventions (final carriage return dropped, trailing empty
-fields dropped, fields trimmed of U+0000-U+0020). Strict lines keep their fields as they
+Lenient lines drop a final carriage return and trailing empty fields, and trim every
+field of U+0000-U+0020. Strict lines keep their fields as they
 are, but a number may carry white space around it.
 """
 
