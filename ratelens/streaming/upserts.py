@@ -22,25 +22,24 @@ from ratelens.operators.dimensions import latest_per_key
 LOG_SCHEMA = "batch STRING, version BIGINT, path STRING"
 
 
-def _log(spark: SparkSession, table_path: str) -> DataFrame | None:
+def merged_batches(spark: SparkSession, table_path: str) -> list[tuple[str, int, str]]:
+    """The log: ``(batch, version, path)`` for every merged batch, oldest first. It holds
+    one small row per merge, so it is read to the driver whole."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_path}/batches")
+        rows = spark.read.schema(LOG_SCHEMA).parquet(f"{table_path}/batches").collect()
     except AnalysisException:
-        return None
+        return []
+    return sorted(((r["batch"], r["version"], r["path"]) for r in rows), key=lambda r: r[1])
 
 
 def current_version(spark: SparkSession, table_path: str) -> tuple[int, str | None]:
     """(version number, folder) of the newest version; (0, None) for a new table."""
-    log = _log(spark, table_path)
-    if log is None:
-        return 0, None
-    row = log.agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()["v"]
-    return (0, None) if row is None else (row["version"], row["path"])
+    log = merged_batches(spark, table_path)
+    return (log[-1][1], log[-1][2]) if log else (0, None)
 
 
 def is_merged(spark: SparkSession, table_path: str, batch: str) -> bool:
-    log = _log(spark, table_path)
-    return log is not None and log.where(F.col("batch") == batch).limit(1).count() > 0
+    return any(b == batch for b, _, _ in merged_batches(spark, table_path))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -51,9 +50,10 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
 def merge_batch(spark: SparkSession, table_path: str, batch: str, rows: DataFrame,
                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
     """Merge ``rows`` as batch ``batch``; returns False when it was merged before."""
-    if is_merged(spark, table_path, batch):
+    log = merged_batches(spark, table_path)
+    if any(b == batch for b, _, _ in log):
         return False
-    version, path = current_version(spark, table_path)
+    version, path = (log[-1][1], log[-1][2]) if log else (0, None)
     current = None if path is None else spark.read.parquet(path)
     new_path = f"{table_path}/versions/{version + 1}-{uuid.uuid4().hex[:12]}"
     merge(current, rows).write.mode("errorifexists").parquet(new_path)
