@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 def hot_keys(facts: DataFrame, keys: list[str], share: float = 0.01) -> dict[str, list]:
     """Per key column, the values holding more than ``share`` of the rows (a superset,
     at most about ``1/share`` values each), from one pass of the frequent-items sketch
-    over just those columns."""
+    over just those columns. ``facts`` may be a sample: shares survive sampling."""
     row = facts.select(*keys).stat.freqItems(keys, support=share).first()
     return {k: [v for v in row[i] if v is not None] for i, k in enumerate(keys)}
 
