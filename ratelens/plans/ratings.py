@@ -304,12 +304,13 @@ WITH fc AS ({_FILMS_CURRENT}),
 pieces AS (
   SELECT movie_id, regexp_replace(genres, '\\|+$', '') AS body FROM fc WHERE genres IS NOT NULL
 )
-SELECT r.user_id, r.movie_id, r.rating, r.ts,
-       regexp_replace(g.piece, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS genre
-FROM film_ratings r
-JOIN pieces p ON r.movie_id = p.movie_id
-CROSS JOIN LATERAL (SELECT unnest(string_split(p.body, '|')) AS piece) g
-WHERE r.rating IS NOT NULL AND p.body <> ''"""
+SELECT user_id, movie_id, rating, ts,
+       regexp_replace(piece, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS genre
+FROM (
+  SELECT r.user_id, r.movie_id, r.rating, r.ts, unnest(string_split(p.body, '|')) AS piece
+  FROM film_ratings r JOIN pieces p ON r.movie_id = p.movie_id
+  WHERE r.rating IS NOT NULL AND p.body <> ''
+)"""
 
 RATING_STAR_FACTS_SQL = f"""
 SELECT r.user_id, r.movie_id, r.rating, r.ts, f.title, u.gender, u.age, u.occupation_id
@@ -327,8 +328,9 @@ WITH c AS (
   SELECT * FROM ({MOVIE_RATING_STATS_SQL}) WHERE n_ratings >= 5 AND avg_rating > 0
   ORDER BY avg_rating DESC, movie_id ASC LIMIT 1
 )
-SELECT (c.movie_id IS NOT NULL) AS found, c.movie_id, c.title, c.avg_rating, c.n_ratings
-FROM (SELECT 1 AS one) d LEFT JOIN c ON TRUE"""
+SELECT EXISTS (SELECT 1 FROM c) AS found, (SELECT movie_id FROM c) AS movie_id,
+       (SELECT title FROM c) AS title, (SELECT avg_rating FROM c) AS avg_rating,
+       (SELECT n_ratings FROM c) AS n_ratings"""
 
 MOVIES_MIN_RATINGS_SQL = f"""
 SELECT s.movie_id, f.title, s.avg_rating, s.n_ratings
@@ -337,24 +339,23 @@ WHERE s.n_ratings >= 5"""
 
 BEST_MOVIE_MIN50_SQL = f"""
 WITH c AS (
-  SELECT * FROM ({_MOVIE_STATS}) WHERE n_ratings >= 50
-  ORDER BY avg_rating DESC, movie_id ASC LIMIT 1
+  SELECT s.*, f.title FROM ({_MOVIE_STATS}) s LEFT JOIN ({_FILMS_CURRENT}) f ON s.movie_id = f.movie_id
+  WHERE s.n_ratings >= 50 ORDER BY s.avg_rating DESC, s.movie_id ASC LIMIT 1
 )
-SELECT (c.movie_id IS NOT NULL) AS found, c.movie_id, f.title, c.avg_rating, c.n_ratings
-FROM (SELECT 1 AS one) d LEFT JOIN c ON TRUE
-LEFT JOIN ({_FILMS_CURRENT}) f ON c.movie_id = f.movie_id"""
+SELECT EXISTS (SELECT 1 FROM c) AS found, (SELECT movie_id FROM c) AS movie_id,
+       (SELECT title FROM c) AS title, (SELECT avg_rating FROM c) AS avg_rating,
+       (SELECT n_ratings FROM c) AS n_ratings"""
 
 GENRE_RATING_STATS_SQL = f"""
 SELECT genre, avg(rating) AS avg_rating, count(*) AS n_ratings
 FROM ({RATING_GENRE_FACTS_SQL}) GROUP BY genre"""
 
 GENRE_MEAN_RATING_SQL = """
-SELECT g.genre, avg(r.rating) AS avg_rating
-FROM film_ratings r
-JOIN films f ON r.movie_id = f.movie_id
-CROSS JOIN LATERAL (SELECT unnest(string_split(f.genres, '|')) AS genre) g
-WHERE r.rating IS NOT NULL AND f.genres IS NOT NULL
-GROUP BY g.genre"""
+SELECT genre, avg(rating) AS avg_rating FROM (
+  SELECT r.rating, unnest(string_split(f.genres, '|')) AS genre
+  FROM film_ratings r JOIN films f ON r.movie_id = f.movie_id
+  WHERE r.rating IS NOT NULL AND f.genres IS NOT NULL
+) GROUP BY genre"""
 
 MOVIE_GENDER_PIVOT_SQL = f"""
 SELECT title,
