@@ -152,6 +152,17 @@ def best_movie_min50(ratings: DataFrame, films: DataFrame, min_count: int = 50)
     return titled.select("found", "movie_id", "title", "avg_rating", "n_ratings")
 
 
+def rating_count_distribution(ratings: DataFrame) -> DataFrame:
+    """How many films have each rating count: ``n_ratings, n_films``, with ``films_at_least``
+    the number of films with that many ratings or more (the films a ``min_count`` of that
+    value would keep). The distribution has one row per distinct count, so its running
+    sum runs over a small table."""
+    per_film = movie_stats(ratings)
+    dist = per_film.groupBy("n_ratings").agg(F.count(F.lit(1)).alias("n_films"))
+    at_least = Window.orderBy(F.desc("n_ratings")).rowsBetween(Window.unboundedPreceding, 0)
+    return dist.select("n_ratings", "n_films", F.sum("n_films").over(at_least).alias("films_at_least"))
+
+
 # ---------------------------------------------------------------------------
 # Genres
 
@@ -406,3 +417,9 @@ FROM ({_yearly_sql('UTC')})"""
 
 YEARLY_RATING_STATS_LOCAL_SQL = _yearly_sql("America/New_York")
 YEARLY_STATS_UTC_SQL = _yearly_sql("UTC")
+
+RATING_COUNT_DISTRIBUTION_SQL = f"""
+SELECT n_ratings, n_films,
+       sum(n_films) OVER (ORDER BY n_ratings DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS films_at_least
+FROM (SELECT n_ratings, count(*) AS n_films FROM ({_MOVIE_STATS}) GROUP BY n_ratings)"""

@@ -85,6 +85,20 @@ def most_positive_aspect(reviews: DataFrame) -> DataFrame:
     return top_aspect(reviews, "positive")
 
 
+def aspect_negative_share(reviews: DataFrame) -> DataFrame:
+    """Per aspect value: review rows (with an id) labelled exactly 'positive' and exactly
+    'negative', all rows, and the negative share of all rows (null for an aspect whose
+    rows all lack an id). The share complements the count-based top aspect."""
+    counted = F.col("id").isNotNull()
+    s = F.col("sentiment")
+    stats = reviews.groupBy("aspect").agg(
+        F.count(F.when(counted & (s == "positive"), 1)).alias("n_positive"),
+        F.count(F.when(counted & (s == "negative"), 1)).alias("n_negative"),
+        F.count("id").alias("n_rows"))
+    share = F.when(F.col("n_rows") > 0, F.col("n_negative") / F.col("n_rows"))
+    return stats.select("aspect", "n_positive", "n_negative", "n_rows", share.alias("negative_share"))
+
+
 def word_label_counts(tokens: DataFrame) -> DataFrame:
     """Occurrences per (word, category, sentiment) value triple."""
     return count_ids(tokens, ["word", "category", "sentiment"], "num")
@@ -171,3 +185,14 @@ SELECT category, word, num FROM (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY num DESC, word ASC) AS rn
   FROM (SELECT category, word, count(id) AS num FROM ({REVIEW_TOKENS_SQL}) GROUP BY category, word)
 ) WHERE rn <= 5"""
+
+ASPECT_NEGATIVE_SHARE_SQL = """
+SELECT aspect, n_positive, n_negative, n_rows,
+       CASE WHEN n_rows > 0 THEN n_negative / n_rows END AS negative_share
+FROM (
+  SELECT aspect,
+         count(CASE WHEN id IS NOT NULL AND sentiment = 'positive' THEN 1 END) AS n_positive,
+         count(CASE WHEN id IS NOT NULL AND sentiment = 'negative' THEN 1 END) AS n_negative,
+         count(id) AS n_rows
+  FROM hotel_reviews GROUP BY aspect
+)"""

@@ -120,6 +120,10 @@ def yearly_rating_stats_local(spark, folder):
     return R.yearly_rating_stats_local(_t(spark, folder, "film_ratings"), "America/New_York")
 
 
+def rating_count_distribution(spark, folder):
+    return R.rating_count_distribution(_t(spark, folder, "film_ratings"))
+
+
 # ---------------------------------------------------------------------------
 # Review analyses
 
@@ -156,6 +160,10 @@ def aspect_sentiment_counts(spark, folder):
     return V.aspect_sentiment_counts(_t(spark, folder, "hotel_reviews"))
 
 
+def aspect_negative_share(spark, folder):
+    return V.aspect_negative_share(_t(spark, folder, "hotel_reviews"))
+
+
 def most_negative_aspect(spark, folder):
     return V.most_negative_aspect(_t(spark, folder, "hotel_reviews"))
 

@@ -41,6 +41,8 @@ CASES = {
     "yearly_rating_stats": (lambda t: R.yearly_rating_stats(t("film_ratings")), R.YEARLY_RATING_STATS_SQL),
     "yearly_rating_stats_local": (lambda t: R.yearly_rating_stats_local(t("film_ratings")),
                                   R.YEARLY_RATING_STATS_LOCAL_SQL),
+    "rating_count_distribution": (lambda t: R.rating_count_distribution(t("film_ratings")),
+                                  R.RATING_COUNT_DISTRIBUTION_SQL),
 }
 
 

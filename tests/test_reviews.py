@@ -31,6 +31,7 @@ CASES = {
     "top_positive_words": (lambda t: V.top_positive_words(_tok(t)), V.TOP_POSITIVE_WORDS_SQL),
     "top_negative_words": (lambda t: V.top_negative_words(_tok(t)), V.TOP_NEGATIVE_WORDS_SQL),
     "top_category_words": (lambda t: V.top_category_words(_tok(t)), V.TOP_CATEGORY_WORDS_SQL),
+    "aspect_negative_share": (lambda t: V.aspect_negative_share(t("hotel_reviews")), V.ASPECT_NEGATIVE_SHARE_SQL),
 }
 
 
