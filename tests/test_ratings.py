@@ -177,3 +177,23 @@ def test_year_in_named_zone(spark):
     ratings = spark.createDataFrame([(1, 1, 4.0, 1577836800, 1)], RATING)
     assert R.yearly_rating_stats(ratings).collect()[0]["year"] == 2020
     assert R.yearly_rating_stats_local(ratings, "America/New_York").collect()[0]["year"] == 2019
+
+
+def test_unlisted_and_relisted_films_across_analyses(spark):
+    films = _films(spark, [(1, "Old", "Drama", 1), (1, "New", "Drama|Comedy", 2)])
+    raters = spark.createDataFrame([(10, "M", 30, 1, None, 1)], RATER)
+    rows = [(10, 7, 4.0, 0, 1)] * 5 + [(10, 1, 2.0, 0, 1)]
+    ratings = spark.createDataFrame(rows, RATING)
+    stats = {r["movie_id"]: r["title"] for r in R.movie_rating_stats(ratings, films).collect()}
+    assert stats == {7: "Unknown Movie", 1: "New"}
+    assert {r["genre"] for r in R.genre_rating_stats(ratings, films).collect()} == {"Drama", "Comedy"}
+    assert [r["title"] for r in R.movie_gender_pivot(ratings, raters, films).collect()] == ["New"]
+    assert [r["title"] for r in R.movie_age_pivot(ratings, raters, films).collect()] == ["New"]
+    with pytest.raises(Exception, match="has no row"):
+        R.movies_min_ratings(ratings, films).collect()
+    assert {r["movie_id"] for r in R.movie_gender_means(ratings, raters).collect()} == {1, 7}
+    # Every listing line joins: film 1 is listed twice, so its rating counts twice.
+    means = {r["genre"]: r["avg_rating"] for r in R.genre_mean_rating(ratings, films).collect()}
+    assert means == {"Drama": 2.0, "Comedy": 2.0}
+    facts = R.rating_genre_facts(ratings, films).collect()
+    assert sorted(r["genre"] for r in facts) == ["Comedy", "Drama"]
