@@ -32,6 +32,7 @@ def root():
 
 
 def test_movie_rating_report_lines_and_closing_sentence(spark, root):
+    # Made-up rating and film lines, some deliberately unreadable.
     r1 = _write(root, "r1.txt", ["1, 10, 4.0, 5", "2, 10, 4.5", "3, 10, bad", "", "9, 11, 2.0, 1"])
     r2 = _write(root, "r2.txt", ["4, 10, 4.0, 5", "5, 12, 3.0, 1"] + [f"{u}, 10, 4.0, 1" for u in range(6, 8)])
     movies = _write(root, "m.txt", ["10,Old Title,Drama", "10,New Title,Drama", "11,Eleven,Comedy", "zz,Broken"])
@@ -51,6 +52,7 @@ def test_movie_rating_report_lines_and_closing_sentence(spark, root):
 
 
 def test_age_band_report_prints_na(spark, root):
+    # Made-up lines; the last user line has an unreadable age on purpose.
     r = _write(root, "r.txt", ["1, 10, 3.0", "2, 10, 4.0", "3, 10, 5.0"])
     users = _write(root, "u.txt", ["1, M, 35, 1, 00001", "2, F, 51, 1", "3, F, 40", "3, F, x"])
     movies = _write(root, "m.txt", ["10,T,Drama"])
@@ -63,6 +65,7 @@ def test_age_band_report_prints_na(spark, root):
 
 
 def test_strict_report_fails_and_writes_nothing(spark, root):
+    # A made-up rating file with one deliberately unreadable rating.
     r = _write(root, "r.txt", ["1,10,4.0,0", "2,10,x,0"])
     movies = _write(root, "m.txt", ["10,T,Drama"])
     out = os.path.join(root, "out")

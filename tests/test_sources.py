@@ -18,7 +18,7 @@ from ratelens.sources.parsers import (parse_movies_lenient, parse_ratings_lenien
 from ratelens.sources.sinks import read_tsv, write_tsv
 from ratelens.plans.jobs import TOKEN_SCHEMA
 
-# Rating lines with every kind of damage the lenient reader must survive.
+# Rating lines made up for the tests, with every kind of damage the lenient reader must survive.
 DIRTY_RATING_LINES = ["1, 2, 4.0, 9\r", "1,2,3.5\r", "1,2,3.0,bad\r", "1,x,3.0,9\r", "1,2,2.0,9,extra\r", "",
                       "1,2\r", "\t1 ,\t2, 3.0 , 7,\r", ", 3, 2.5, 10\r", "1, 3, NaN, 1\r", "1, 3, 4,5\r",
                       "1, 99999999999999999999, 1.0, 1\r", "+4, -3, .5, 12\r", "   \r"]

@@ -25,6 +25,7 @@ def _base():
 
 def test_line_ingest_exactly_once_across_restarts(spark):
     base = _base()
+    # Made-up rating lines, including a deliberately unreadable one and a blank one.
     texts = ["1, 2, 4.0, 9\r", "bad line\r", "", "3, 4, 2.5\r", "5, x, 1.0, 1\r", "6, 7, 3.0, 2\r"]
     lines = spark.createDataFrame([("r.txt", i + 1, t) for i, t in enumerate(texts)], LINES)
     for i, (lo, hi) in enumerate([(1, 2), (3, 4), (5, 6)]):
