@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ratelens.functions.bands import age_band, age_group
 from ratelens.functions.calendar import epoch_year
+from ratelens.functions.formats import fixed2_text, float_text
 from ratelens.functions.parsing import split_keep_all
 from ratelens.functions.text import tsv_line
 from ratelens.operators.aggregates import (best_by_mean, conditional_mean, mean_and_count,
@@ -130,11 +131,11 @@ def movie_rating_report(spark: SparkSession, rating_paths: Paths, movie_path: Pa
     titled = label_or_default(stats, _lenient_titles(spark, movie_path), "movie_id", "title",
                               UNKNOWN_MOVIE).select("movie_id", "title", "avg_rating", "n_ratings")
     body = _lines(titled, 0, L.fill("{t}\tAverageRating: {m} (TotalRatings: {n})", t=F.col("title"),
-                                    m=L.float_text(F.col("avg_rating")), n=F.col("n_ratings")),
+                                    m=float_text(F.col("avg_rating")), n=F.col("n_ratings")),
                   "movie_id")
     best = best_by_mean(titled, min_count, positive_only=True)
     found = L.fill("{t}\t" + L.BEST_MOVIE_SENTENCE.replace("{k}", str(min_count)), t=F.col("title"),
-                   m=L.float_text(F.col("avg_rating")))
+                   m=float_text(F.col("avg_rating")))
     none = F.lit(L.NO_MOVIE_TITLE + "\t" + L.NO_MOVIE_SENTENCE.format(k=min_count))
     closing = _lines(best, 1, F.when(F.col("found"), found).otherwise(none), F.lit(0).cast("bigint"))
     write_ordered_lines(body.unionByName(closing), "line", [F.col("_sec"), F.col("_k0")], out_path)
@@ -150,7 +151,7 @@ def genre_rating_report(spark: SparkSession, rating_paths: Paths, movie_path: Pa
         "_sum", "_n", F.explode(genre_pieces(F.col("genres"))).alias("genre"))
     stats = pieces.groupBy("genre").agg(merged_mean().alias("m"), F.sum("_n").alias("n"))
     line = L.fill("{g}\tAverageRating: {m} (TotalRatings: {n})", g=F.col("genre"),
-                  m=L.float_text(F.col("m")), n=F.col("n"))
+                  m=float_text(F.col("m")), n=F.col("n"))
     write_ordered_lines(stats.select("genre", line.alias("line")), "line", [F.col("genre")], out_path)
 
 
@@ -174,7 +175,7 @@ def gender_rating_report(spark: SparkSession, rating_paths: Paths, user_path: Pa
     stats = titled.groupBy("title").agg(F.coalesce(conditional_mean(g, "M"), F.lit(0.0)).alias("a"),
                                         F.coalesce(conditional_mean(g, "F"), F.lit(0.0)).alias("b"))
     line = L.fill("{t}\tMale_Avg: {a}, Female_Avg: {b}", t=F.col("title"),
-                  a=L.float_text(F.col("a")), b=L.float_text(F.col("b")))
+                  a=float_text(F.col("a")), b=float_text(F.col("b")))
     write_ordered_lines(stats.select("title", line.alias("line")), "line", [F.col("title")], out_path)
 
 
@@ -213,12 +214,12 @@ def movie_min_ratings_report(spark: SparkSession, rating_paths: Paths, movie_pat
     listed = label_required(stats.where(F.col("n_ratings") >= min_count), titles, "movie_id", "title",
                             "film")
     body = _lines(listed, 1, L.fill(L.MIN_RATINGS_LINE, id=F.col("movie_id"), title=F.col("title"),
-                                    m=L.fixed2_text(F.col("avg_rating")), n=F.col("n_ratings")),
+                                    m=fixed2_text(F.col("avg_rating")), n=F.col("n_ratings")),
                   "movie_id", F.lit(0))
     best = best_by_mean(stats, best_min_count, positive_only=False)
     best = label_required(best, titles, "movie_id", "title", "film", only_when=F.col("found"))
     winner = L.fill(L.WINNER_LINE.replace("{k}", str(best_min_count)), title=F.col("title"),
-                    m=L.fixed2_text(F.col("avg_rating")), n=F.col("n_ratings"))
+                    m=fixed2_text(F.col("avg_rating")), n=F.col("n_ratings"))
     tail = F.when(F.col("found"), F.array(F.lit(""), winner)).otherwise(
         F.array(F.lit(L.NO_WINNER_SENTENCE.format(k=best_min_count))))
     closing = best.select(F.posexplode(tail).alias("i", "line")).select(
@@ -238,7 +239,7 @@ def genre_mean_report(spark: SparkSession, rating_paths: Paths, movie_path: Path
     pieces = per_film.join(films.select("movie_id", "genres"), "movie_id").select(
         "_sum", "_n", F.explode(split_keep_all(F.col("genres"), "|")).alias("genre"))
     stats = pieces.groupBy("genre").agg(merged_mean().alias("m"))
-    body = _lines(stats, 0, L.fill(L.GENRE_MEAN_LINE, genre=F.col("genre"), m=L.fixed2_text(F.col("m"))),
+    body = _lines(stats, 0, L.fill(L.GENRE_MEAN_LINE, genre=F.col("genre"), m=fixed2_text(F.col("m"))),
                   "genre")
     _write_report(body, out_path)
 
@@ -253,7 +254,7 @@ def movie_gender_report(spark: SparkSession, rating_paths: Paths, user_path: Pat
     joined = skew_join(ratings, users.select("user_id", "gender"), "user_id", hot=hot)
     stats = joined.groupBy("movie_id", "gender").agg(F.avg("rating").alias("m"))
     body = _lines(stats, 0, L.fill(L.MOVIE_GENDER_LINE, id=F.col("movie_id"), g=F.col("gender"),
-                                   m=L.fixed2_text(F.col("m"))), "movie_id", "gender")
+                                   m=fixed2_text(F.col("m"))), "movie_id", "gender")
     _write_report(body, out_path)
 
 
@@ -268,7 +269,7 @@ def movie_age_group_report(spark: SparkSession, rating_paths: Paths, user_path:
                        hot=hot)
     stats = joined.groupBy("movie_id", "g").agg(F.avg("rating").alias("m"))
     body = _lines(stats, 0, L.fill(L.MOVIE_AGE_GROUP_LINE, id=F.col("movie_id"), g=F.col("g"),
-                                   m=L.fixed2_text(F.col("m"))), "movie_id", "g")
+                                   m=fixed2_text(F.col("m"))), "movie_id", "g")
     _write_report(body, out_path)
 
 
@@ -285,7 +286,7 @@ def occupation_report(spark: SparkSession, rating_paths: Paths, user_path: Paths
     stats = joined.groupBy("occupation_id").agg(merged_mean().alias("m"), F.sum("_n").alias("n"))
     named = label_required(stats, names, "occupation_id", "occupation", "occupation")
     body = _lines(named, 0, L.fill(L.OCCUPATION_LINE, name=F.col("occupation"),
-                                   m=L.fixed2_text(F.col("m")), n=F.col("n")), "occupation_id")
+                                   m=fixed2_text(F.col("m")), n=F.col("n")), "occupation_id")
     _write_report(body, out_path)
 
 
@@ -293,7 +294,7 @@ def yearly_report(spark: SparkSession, rating_paths: Paths, out_path: str, tz: s
     """``Năm YEAR: Điểm TB = M, Số lượt = N`` per calendar year in ``tz``, ascending."""
     ratings = _strict_ratings(spark, rating_paths, ("rating", "ts"))
     stats = mean_and_count(ratings.select(epoch_year(F.col("ts"), tz).alias("year"), "rating"), ["year"])
-    body = _lines(stats, 0, L.fill(L.YEAR_LINE, year=F.col("year"), m=L.fixed2_text(F.col("avg_rating")),
+    body = _lines(stats, 0, L.fill(L.YEAR_LINE, year=F.col("year"), m=fixed2_text(F.col("avg_rating")),
                                    n=F.col("n_ratings")), "year")
     _write_report(body, out_path)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratelens.functions.formats import fixed2_text, float_text
+from ratelens.functions.formats import float_text
 
 # Lenient (English) report wording.
 BEST_MOVIE_SENTENCE = "is the highest rated movie with an average rating of {m} among movies with at least {k} ratings."
