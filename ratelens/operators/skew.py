@@ -4,17 +4,19 @@ A rating table may give one film or one rater a third of all rows. In a shuffle
 every row of that key lands in one task. Adaptive execution can split such a partition
 only when both join inputs are plain shuffles, which is not the case when the dimension
 side comes out of its own aggregation (the latest listing row per id is already
-partitioned by id). So hot keys are handled explicitly:
+partitioned by id). So hot keys are salted explicitly:
 
 1. one pass over the key column with Spark's frequent-items sketch
    (``DataFrame.stat.freqItems``) returns every key holding more than ``share`` of the
    rows, plus possibly a few others: at most about ``1/share`` keys in all;
-2. facts with a hot key join a broadcast of only those keys' dimension rows;
-3. all other facts take the ordinary join, which Spark plans by size;
-4. the two results are unioned.
-
-Both paths are exact, so the result does not depend on which keys are deemed hot; the
-broadcast holds the dimension rows of at most ``1/share`` keys.
+2. each fact row of a hot key gets a salt from 0 to ``salts - 1``, a hash of the whole
+   row (so a retried task computes the same salt); other rows get salt 0;
+3. the dimension rows of hot keys are repeated once per salt, other rows once with salt 0;
+4. the join runs on (key, salt), in one pass over the facts.
+
+Every fact row meets exactly the dimension rows it would meet on the key alone, so the
+result is the plain join's; a hot key's rows are spread over up to ``salts`` tasks, and
+the dimension grows by at most ``(1/share) * salts`` rows per dimension row of a key.
 """
 
 from __future__ import annotations
@@ -32,10 +34,10 @@ def hot_keys(facts: DataFrame, keys: list[str], share: float = 0.01) -> dict[str
 
 
 def skew_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-              share: float = 0.01, hot: list | None = None) -> DataFrame:
-    """``facts.join(dim, key, how)`` for ``how`` in (inner, left), with hot keys joined
-    against a broadcast of their own dimension rows. ``hot`` may be given when it was
-    found together with other keys (see :func:`hot_keys`)."""
+              share: float = 0.01, hot: list | None = None, salts: int = 64) -> DataFrame:
+    """``facts.join(dim, key, how)`` for ``how`` in (inner, left), with the rows of hot
+    keys spread over ``salts`` join partitions. ``hot`` may be given when it was found
+    together with other keys (see :func:`hot_keys`)."""
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     if hot is None:
@@ -43,6 +45,8 @@ def skew_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     if not hot:
         return facts.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dim, key, how)
-    return hot_part.unionByName(cold_part)
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = facts.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""Hot-key joins: same rows as a plain join, with the hot keys broadcast."""
+"""Hot-key joins: same rows as a plain join, with the hot keys spread by a salt."""
 
 from __future__ import annotations
 
@@ -28,13 +28,22 @@ def test_hot_key_found_and_join_unchanged(spark):
         assert got == want
 
 
-def test_hot_keys_broadcast_when_sizes_say_shuffle(spark):
+def test_hot_key_rows_spread_over_partitions_in_one_pass(spark):
+    from pyspark.sql import functions as F
+
     facts = spark.createDataFrame([(1 if i % 2 else i, i) for i in range(4000)], "k BIGINT, v BIGINT")
     dim = spark.createDataFrame([(k, f"d{k}") for k in range(4000)], "k BIGINT, label STRING")
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Keep the small shuffle's partitions apart so the spread is visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        plan = _explain(skew_join(facts, dim, "k", share=0.1))
+        joined = skew_join(facts, dim, "k", share=0.1, salts=16)
+        plan = _explain(joined)
+        parts = joined.where(F.col("k") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert "SortMergeJoin" in plan and "_salt" in plan
+    assert plan.split("\n\n")[0].count("Scan ExistingRDD") == 2  # each side read once
+    assert parts > 1
