@@ -96,10 +96,11 @@ def genre_pieces(genres) -> F.Column:
 def rating_genre_facts(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """One row per rating and listed genre of its film's current listing."""
     facts = _rated(ratings, "movie_id").select("user_id", "movie_id", "rating", "ts")
-    cur = films_current(films, ["genres"]).select("movie_id", "genres")
-    joined = skew_join(facts, cur, "movie_id")
-    return joined.select("user_id", "movie_id", "rating", "ts",
-                         F.explode(genre_pieces(F.col("genres"))).alias("genre"))
+    # Split each film's genres once, on the listing side, then fan ratings out by join.
+    cur = films_current(films, ["genres"])
+    film_genres = cur.select("movie_id", F.explode(genre_pieces(F.col("genres"))).alias("genre"))
+    joined = skew_join(facts, film_genres, "movie_id")
+    return joined.select("user_id", "movie_id", "rating", "ts", "genre")
 
 
 def rating_star_facts(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
