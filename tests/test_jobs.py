@@ -122,3 +122,14 @@ def test_review_jobs_round_trip(spark, root):
 def _read_file(folder, name):
     with open(os.path.join(folder, name), encoding="utf-8") as f:
         return f.read().splitlines()
+
+
+def test_multi_folder_job_refuses_an_existing_output(spark, root):
+    # Made-up review lines for the test.
+    reviews = _write(root, "reviews.csv", ["1;tốt;GENERAL;HOTEL;positive", "2;bẩn;GENERAL;ROOMS;negative"], end="\n")
+    out = os.path.join(root, "tops")
+    jobs.aspect_sentiment_top_job(spark, reviews, out)
+    assert _read(os.path.join(out, "output=neg_top")) == ["1\tROOMS\tnegative\t1"]
+    assert _read(os.path.join(out, "output=pos_top")) == ["1\tHOTEL\tpositive\t1"]
+    with pytest.raises(Exception):
+        jobs.aspect_sentiment_top_job(spark, reviews, out)

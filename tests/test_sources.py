@@ -135,3 +135,14 @@ def test_lenient_ingest_writes_rows_and_quarantine_in_one_table(spark):
                                                                "1, 99999999999999999999, 1.0, 1\r"])
     with pytest.raises(Exception):
         I.ingest_ratings_lenient(lines, path)
+
+
+def test_strict_occupation_ingest_fails_on_a_blank_line(spark):
+    # Made-up occupation lines; the blank one must fail the whole ingest.
+    out = os.path.join(tempfile.mkdtemp(prefix="ratelens-test-"), "codes")
+    with pytest.raises(BadInputError):
+        I.ingest_occupations_strict(_lines(spark, ["0,other\r", "", "1, student\r"]), out)
+    assert not os.path.exists(out)
+    I.ingest_occupations_strict(_lines(spark, ["0,other\r", " 1 ,student,extra\r"]), out)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 0, "other"), (2, 1, "student")]
