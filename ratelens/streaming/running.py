@@ -6,10 +6,16 @@ micro-batch, so no row is counted twice. In update mode each micro-batch emits o
 keys it changed; they are appended to an upsert log, one folder per micro-batch id,
 written with overwrite so that a replayed micro-batch rewrites the same folder. The
 current table is the newest log row per key.
+
+The log grows with every micro-batch, so :func:`compact` writes the current table as a
+snapshot (``<log>_snapshots/upto=<batch id>``); readers then start from the newest
+snapshot and read only the log folders after it (partition pruning), however long the
+log has grown. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,11 +38,45 @@ def _start_upsert_log(totals: DataFrame, log_path: str, checkpoint: str, availab
     return writer.start()
 
 
+def _snapshot_root(log_path: str) -> str:
+    return log_path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, log_path: str):
+    """(batch id it covers, its rows) of the newest snapshot, or (None, None)."""
+    try:
+        snaps = spark.read.parquet(_snapshot_root(log_path))
+    except AnalysisException:
+        return None, None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
 def current_totals(spark: SparkSession, log_path: str, key: str) -> DataFrame:
-    """The newest logged row per key (columns as logged, without the batch id)."""
+    """The newest row per key (columns as logged, without the batch id): from the newest
+    snapshot and the log folders written after it."""
     log = spark.read.parquet(log_path)
     cols = [c for c in log.columns if c != "batch_id"]
-    return latest_per_key(log.select(*cols, "batch_id"), key, "batch_id").select(*cols)
+    rows = log.select(*cols, "batch_id")
+    upto, base = _latest_snapshot(spark, log_path)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") > upto).unionByName(
+            base.select(*cols, F.lit(upto).cast(log.schema["batch_id"].dataType).alias("batch_id")))
+    return latest_per_key(rows, key, "batch_id").select(*cols)
+
+
+def compact(spark: SparkSession, log_path: str, key: str) -> int | None:
+    """Write the current table as a snapshot covering every logged micro-batch; returns
+    the last batch id it covers (None for an empty log). Repeating it without new
+    micro-batches does nothing."""
+    last = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    upto, _ = _latest_snapshot(spark, log_path)
+    if upto != last:
+        current_totals(spark, log_path, key).write.mode("errorifexists").parquet(
+            f"{_snapshot_root(log_path)}/upto={last}")
+    return last
 
 
 def start_yearly_stats(spark: SparkSession, landing: str, log_path: str, checkpoint: str, tz: str = "UTC",

@@ -88,3 +88,20 @@ def test_film_listing_upsert_keeps_latest_line(spark):
     upserts.merge_batch(spark, path, "b1-again", films.where("line_no <= 2"), upserts.merge_film_listing)
     got = sorted(map(tuple, upserts.read_current(spark, path).collect()))
     assert got == [(1, "A2", "y", 3), (2, "B", None, 2)]
+
+
+def test_compacted_log_reads_the_same(spark):
+    base = _base()
+    rows = [(1, 1, 4.0, 1577836800, 1), (1, 1, 2.0, 1546300800, 1), (1, 1, 3.0, 1546300900, 2),
+            (1, 1, 5.0, 1577836800, 2), (1, 1, 1.0, 946684800, 2)]
+    df = spark.createDataFrame(rows, RATING)
+    for i, chunk in enumerate([rows[:2], rows[2:3], rows[3:]]):
+        spark.createDataFrame(chunk, RATING).write.parquet(f"{base}/landing/c{i}")
+        running.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/log", f"{base}/ck").awaitTermination()
+        if i == 1:
+            upto = running.compact(spark, f"{base}/log", "year")
+            assert running.compact(spark, f"{base}/log", "year") == upto
+    got = sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect()))
+    want = sorted(map(tuple, R.yearly_rating_stats(df).select("year", "avg_rating", "n_ratings").collect()))
+    assert got == want
+    assert os.path.isdir(f"{base}/log_snapshots")
