@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratelens.catalog import raw_file_lines, table
 from ratelens.functions.calendar import epoch_year
-from ratelens.functions.formats import fixed2_text, float_text
+from ratelens.functions.formats import fixed2_text, float_text, float_text_sql
 from ratelens.functions.text import (cleaned_words, collapse_spaces, letters_only, space_tokens,
                                      tsv_line)
 from ratelens.operators.checks import fail_where
@@ -303,3 +303,8 @@ FORMAT_REPORT_FIXED_SQL = f"""
 SELECT movie_id, CAST(movie_id AS VARCHAR) || ', ' || title || ', Điểm TB = ' || printf('%.2f', avg_rating)
        || ', Số lượt = ' || CAST(n_ratings AS VARCHAR) AS line
 FROM ({R.MOVIE_RATING_STATS_SQL})"""
+
+FORMAT_REPORT_FLOAT_SQL = f"""
+SELECT movie_id, title || chr(9) || 'AverageRating: ' || {float_text_sql('avg_rating')}
+       || ' (TotalRatings: ' || CAST(n_ratings AS VARCHAR) || ')' AS line
+FROM ({R.MOVIE_RATING_STATS_SQL})"""

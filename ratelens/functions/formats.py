@@ -18,3 +18,15 @@ def float_text(x: Column) -> Column:
 
 def fixed2_text(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.00"))
+
+
+def float_text_sql(x: str) -> str:
+    """DuckDB SQL for :func:`float_text` of the expression ``x``: the first of 1 to 10
+    decimals whose text reads back to the same 32-bit float. Covers the plain-notation
+    range of report means (0.001 and above in size); elsewhere it is null."""
+    f = f"CAST(CAST({x} AS FLOAT) AS DOUBLE)"
+    cases = []
+    for d in range(1, 11):
+        text = f"printf('%.{d}f', {f})"
+        cases.append(f"WHEN CAST(CAST({text} AS DOUBLE) AS FLOAT) = CAST({x} AS FLOAT) THEN {text}")
+    return "CASE " + " ".join(cases) + " END"

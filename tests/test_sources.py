@@ -146,3 +146,18 @@ def test_strict_occupation_ingest_fails_on_a_blank_line(spark):
     I.ingest_occupations_strict(_lines(spark, ["0,other\r", " 1 ,student,extra\r"]), out)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(1, 0, "other"), (2, 1, "student")]
+
+
+def test_float_text_sql_matches_spark(spark):
+    import duckdb
+
+    from ratelens.functions.formats import float_text_sql
+
+    means = [(s / 2) / n for n in range(1, 300) for s in range(0, 10 * n + 1, 7)] + [0.0, -0.5, 4.1666665]
+    df = spark.createDataFrame([(m,) for m in means], "m DOUBLE")
+    spark_text = {r["m"]: r["t"] for r in df.select("m", float_text(F.col("m")).alias("t")).collect()}
+    con = duckdb.connect()
+    con.execute("CREATE TABLE v (m DOUBLE)")
+    con.executemany("INSERT INTO v VALUES (?)", [(m,) for m in means])
+    duck_text = dict(con.execute(f"SELECT m, {float_text_sql('m')} FROM v").fetchall())
+    assert duck_text == spark_text
