@@ -32,3 +32,27 @@ def age_band(age: Column) -> Column:
 def age_group(age: Column) -> Column:
     """'Teen', 'Young Adult', 'Adult' or 'Senior'."""
     return _banded(age, AGE_GROUPS)
+
+
+# Lower bounds (inclusive) of the rater activity bands, in ratings given; each band ends
+# one below the next bound and the last is open-ended.
+ACTIVITY_BAND_LOWS = (1, 20, 50, 100, 200, 500, 1000)
+
+
+def activity_band_low(n: Column, lows=ACTIVITY_BAND_LOWS) -> Column:
+    """The lower bound of the activity band holding a count ``n`` (null below the first)."""
+    expr = None
+    for low in reversed(lows):
+        cond = n >= low
+        expr = F.when(cond, F.lit(low)) if expr is None else expr.when(cond, F.lit(low))
+    return expr.cast("bigint")
+
+
+def activity_band_label(low: Column, lows=ACTIVITY_BAND_LOWS) -> Column:
+    """'1-19', '20-49', ... or '1000+' for a band's lower bound."""
+    expr = None
+    for here, nxt in zip(lows, list(lows[1:]) + [None]):
+        label = f"{here}+" if nxt is None else f"{here}-{nxt - 1}"
+        cond = low == here
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr

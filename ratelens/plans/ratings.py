@@ -29,7 +29,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions.bands import age_band, age_group
+from ratelens.functions.bands import (ACTIVITY_BAND_LOWS, activity_band_label, activity_band_low,
+                                     age_band, age_group)
 from ratelens.functions.calendar import epoch_year
 from ratelens.functions.parsing import split_drop_trailing, split_keep_all, trim_control
 from ratelens.operators.aggregates import (best_by_mean, conditional_mean, mean_and_count,
@@ -164,6 +165,27 @@ def rating_count_distribution(ratings: DataFrame) -> DataFrame:
     return dist.select("n_ratings", "n_films", F.sum("n_films").over(at_least).alias("films_at_least"))
 
 
+
+def rater_activity_bands(ratings: DataFrame, lows=ACTIVITY_BAND_LOWS) -> DataFrame:
+    """Raters grouped by how many ratings they gave, to see whether heavy raters rate
+    differently: per band ``band, band_low, n_raters, n_ratings``, the mean over all of the
+    band's ratings (``avg_rating``) and the mean of its raters' own means
+    (``avg_rater_mean``). Rows without a user id or a rating are left out.
+
+    Ratings are reduced to (sum, count) per user first (map-side partial aggregation, so a
+    user holding a third of all rows costs one partial row per task); the second grouping
+    runs over one row per user into a handful of bands."""
+    per_user = sum_and_count(_rated(ratings, "user_id").select("user_id", "rating"), ["user_id"])
+    banded = per_user.select(activity_band_low(F.col("_n"), lows).alias("band_low"), "_sum", "_n")
+    stats = banded.groupBy("band_low").agg(
+        F.count(F.lit(1)).alias("n_raters"),
+        F.sum("_n").cast("bigint").alias("n_ratings"),
+        merged_mean().alias("avg_rating"),
+        F.avg(F.col("_sum") / F.col("_n")).alias("avg_rater_mean"))
+    return stats.select(activity_band_label(F.col("band_low"), lows).alias("band"), "band_low",
+                        "n_raters", "n_ratings", "avg_rating", "avg_rater_mean")
+
+
 # ---------------------------------------------------------------------------
 # Genres
 
@@ -424,3 +446,20 @@ SELECT n_ratings, n_films,
        sum(n_films) OVER (ORDER BY n_ratings DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          AS films_at_least
 FROM (SELECT n_ratings, count(*) AS n_films FROM ({_MOVIE_STATS}) GROUP BY n_ratings)"""
+
+RATER_ACTIVITY_BANDS_SQL = """
+WITH per_user AS (
+  SELECT user_id, sum(rating) AS s, count(*) AS n
+  FROM film_ratings WHERE user_id IS NOT NULL AND rating IS NOT NULL GROUP BY user_id
+), banded AS (
+  SELECT CASE WHEN n >= 1000 THEN 1000 WHEN n >= 500 THEN 500 WHEN n >= 200 THEN 200
+              WHEN n >= 100 THEN 100 WHEN n >= 50 THEN 50 WHEN n >= 20 THEN 20
+              WHEN n >= 1 THEN 1 END::BIGINT AS band_low, s, n
+  FROM per_user
+)
+SELECT CASE band_low WHEN 1 THEN '1-19' WHEN 20 THEN '20-49' WHEN 50 THEN '50-99'
+            WHEN 100 THEN '100-199' WHEN 200 THEN '200-499' WHEN 500 THEN '500-999'
+            WHEN 1000 THEN '1000+' END AS band,
+       band_low, count(*) AS n_raters, sum(n)::BIGINT AS n_ratings,
+       sum(s) / sum(n) AS avg_rating, avg(s / n) AS avg_rater_mean
+FROM banded GROUP BY band_low"""

@@ -124,6 +124,10 @@ def rating_count_distribution(spark, folder):
     return R.rating_count_distribution(_t(spark, folder, "film_ratings"))
 
 
+def rater_activity_bands(spark, folder):
+    return R.rater_activity_bands(_t(spark, folder, "film_ratings"))
+
+
 # ---------------------------------------------------------------------------
 # Review analyses
 

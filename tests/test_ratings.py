@@ -43,6 +43,8 @@ CASES = {
                                   R.YEARLY_RATING_STATS_LOCAL_SQL),
     "rating_count_distribution": (lambda t: R.rating_count_distribution(t("film_ratings")),
                                   R.RATING_COUNT_DISTRIBUTION_SQL),
+    "rater_activity_bands": (lambda t: R.rater_activity_bands(t("film_ratings")),
+                             R.RATER_ACTIVITY_BANDS_SQL),
 }
 
 
@@ -197,3 +199,18 @@ def test_unlisted_and_relisted_films_across_analyses(spark):
     assert means == {"Drama": 2.0, "Comedy": 2.0}
     facts = R.rating_genre_facts(ratings, films).collect()
     assert sorted(r["genre"] for r in facts) == ["Comedy", "Drama"]
+
+
+def test_activity_bands_split_at_lower_bounds_and_weigh_raters_equally(spark):
+    # user 1: 19 ratings of 1.0; user 2: exactly 20 ratings of 5.0; user 3: 20 ratings of
+    # 3.0 with repeated rows; a null user and a null rating are left out.
+    rows = [(1, m, 1.0, 0, 1) for m in range(19)]
+    rows += [(2, m, 5.0, 0, 1) for m in range(20)]
+    rows += [(3, 7, 3.0, 0, 1)] * 20
+    rows += [(None, 1, 4.0, 0, 1), (1, 99, None, 0, 1)]
+    got = {r["band"]: tuple(r)[1:] for r in R.rater_activity_bands(spark.createDataFrame(rows, RATING)).collect()}
+    assert got == {"1-19": (1, 1, 19, 1.0, 1.0), "20-49": (20, 2, 40, 4.0, 4.0)}
+    heavy = [(9, m % 5, 2.0, 0, 1) for m in range(1000)] + [(8, 1, 4.0, 0, 1)]
+    got = {r["band"]: (r["n_raters"], r["avg_rating"]) for r in
+           R.rater_activity_bands(spark.createDataFrame(heavy, RATING)).collect()}
+    assert got == {"1000+": (1, 2.0), "1-19": (1, 4.0)}
