@@ -99,6 +99,26 @@ def aspect_negative_share(reviews: DataFrame) -> DataFrame:
     return stats.select("aspect", "n_positive", "n_negative", "n_rows", share.alias("negative_share"))
 
 
+
+# Sentiment labels counted in their own columns of the co-occurrence table, compared exactly.
+COOCCURRENCE_SENTIMENTS = ("positive", "negative", "neutral")
+
+
+def review_label_cooccurrence(reviews: DataFrame) -> DataFrame:
+    """Per (category, aspect) value pair: review rows (with an id) labelled exactly
+    'positive', 'negative' and 'neutral', the remaining rows under any other or no
+    sentiment (``n_other``) and all rows, the table behind per-aspect review dashboards.
+    Pairs whose rows all lack an id keep a row of zeros. One partial hash aggregate over
+    the review rows; the pair count is bounded by the label vocabularies."""
+    counted = F.col("id").isNotNull()
+    s = F.col("sentiment")
+    named = [F.count(F.when(counted & (s == label), 1)).alias(f"n_{label}")
+             for label in COOCCURRENCE_SENTIMENTS]
+    known = s.isin(*COOCCURRENCE_SENTIMENTS)
+    other = F.count(F.when(counted & (s.isNull() | ~known), 1)).alias("n_other")
+    return reviews.groupBy("category", "aspect").agg(*named, other, F.count("id").alias("n_rows"))
+
+
 def word_label_counts(tokens: DataFrame) -> DataFrame:
     """Occurrences per (word, category, sentiment) value triple."""
     return count_ids(tokens, ["word", "category", "sentiment"], "num")
@@ -196,3 +216,13 @@ FROM (
          count(id) AS n_rows
   FROM hotel_reviews GROUP BY aspect
 )"""
+
+REVIEW_LABEL_COOCCURRENCE_SQL = """
+SELECT category, aspect,
+       count(CASE WHEN id IS NOT NULL AND sentiment = 'positive' THEN 1 END) AS n_positive,
+       count(CASE WHEN id IS NOT NULL AND sentiment = 'negative' THEN 1 END) AS n_negative,
+       count(CASE WHEN id IS NOT NULL AND sentiment = 'neutral' THEN 1 END) AS n_neutral,
+       count(CASE WHEN id IS NOT NULL AND (sentiment IS NULL
+                  OR sentiment NOT IN ('positive', 'negative', 'neutral')) THEN 1 END) AS n_other,
+       count(id) AS n_rows
+FROM hotel_reviews GROUP BY category, aspect"""

@@ -168,6 +168,10 @@ def aspect_negative_share(spark, folder):
     return V.aspect_negative_share(_t(spark, folder, "hotel_reviews"))
 
 
+def review_label_cooccurrence(spark, folder):
+    return V.review_label_cooccurrence(_t(spark, folder, "hotel_reviews"))
+
+
 def most_negative_aspect(spark, folder):
     return V.most_negative_aspect(_t(spark, folder, "hotel_reviews"))
 

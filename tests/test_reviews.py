@@ -32,6 +32,8 @@ CASES = {
     "top_negative_words": (lambda t: V.top_negative_words(_tok(t)), V.TOP_NEGATIVE_WORDS_SQL),
     "top_category_words": (lambda t: V.top_category_words(_tok(t)), V.TOP_CATEGORY_WORDS_SQL),
     "aspect_negative_share": (lambda t: V.aspect_negative_share(t("hotel_reviews")), V.ASPECT_NEGATIVE_SHARE_SQL),
+    "review_label_cooccurrence": (lambda t: V.review_label_cooccurrence(t("hotel_reviews")),
+                                  V.REVIEW_LABEL_COOCCURRENCE_SQL),
 }
 
 
@@ -131,3 +133,14 @@ def test_approximate_frequent_words_within_bounds(spark, sf001):
                 assert w not in got
         for w, f in got.items():
             assert abs(f - exact[w]) <= 0.1 * exact[w]
+
+
+def test_label_cooccurrence_compares_labels_exactly(spark):
+    rows = [(1, "good room", "hotel", "room", "positive"), (2, "bad room", "hotel", "room", "negative"),
+            (3, "ok room", "hotel", "room", "neutral"), (4, "fine", "hotel", "room", "Positive"),
+            (5, "fine", "hotel", "room", None), (None, "no id", "hotel", "room", "positive"),
+            (6, "staff", None, "service", "positive"), (None, "lost", "food", "taste", "negative")]
+    got = {(r["category"], r["aspect"]): tuple(r)[2:] for r in
+           V.review_label_cooccurrence(_reviews(spark, rows)).collect()}
+    assert got == {("hotel", "room"): (1, 1, 1, 2, 5), (None, "service"): (1, 0, 0, 0, 1),
+                   ("food", "taste"): (0, 0, 0, 0, 0)}
