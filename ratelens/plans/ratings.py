@@ -201,6 +201,22 @@ def genre_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
                                        F.sum("_n").cast("bigint").alias("n_ratings"))
 
 
+def genre_yearly_stats(ratings: DataFrame, films: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Mean and count per (genre of the current listing, calendar year in ``tz``), each
+    dated rating counted once per listed genre: how each genre's reception moves over
+    time. Ratings are reduced per (film, year) before the listing is joined, so the join
+    and the genre fan-out touch one row per film and year, not one per rating."""
+    dated = _rated(ratings, "movie_id", "ts").select(
+        "movie_id", epoch_year(F.col("ts"), tz).alias("year"), "rating")
+    per_film_year = sum_and_count(dated, ["movie_id", "year"])
+    cur = films_current(films, ["genres"]).select("movie_id", "genres")
+    pieces = per_film_year.join(cur, "movie_id").select(
+        "year", "_sum", "_n", F.explode(genre_pieces(F.col("genres"))).alias("genre"))
+    stats = pieces.groupBy("genre", "year").agg(merged_mean().alias("avg_rating"),
+                                                F.sum("_n").cast("bigint").alias("n_ratings"))
+    return stats.select("genre", "year", "avg_rating", "n_ratings")
+
+
 def genre_mean_rating(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Mean per genre over every listing line of a film: no trimming, empty pieces kept,
     a film listed twice counting twice. Ratings are reduced per film first."""
@@ -463,3 +479,8 @@ SELECT CASE band_low WHEN 1 THEN '1-19' WHEN 20 THEN '20-49' WHEN 50 THEN '50-99
        band_low, count(*) AS n_raters, sum(n)::BIGINT AS n_ratings,
        sum(s) / sum(n) AS avg_rating, avg(s / n) AS avg_rater_mean
 FROM banded GROUP BY band_low"""
+
+GENRE_YEARLY_STATS_SQL = f"""
+SELECT genre, CAST(year(to_timestamp(ts) AT TIME ZONE 'UTC') AS BIGINT) AS year,
+       avg(rating) AS avg_rating, count(*) AS n_ratings
+FROM ({RATING_GENRE_FACTS_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2"""

@@ -128,6 +128,10 @@ def rater_activity_bands(spark, folder):
     return R.rater_activity_bands(_t(spark, folder, "film_ratings"))
 
 
+def genre_yearly_stats(spark, folder):
+    return R.genre_yearly_stats(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
+
+
 # ---------------------------------------------------------------------------
 # Review analyses
 

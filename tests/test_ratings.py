@@ -45,6 +45,8 @@ CASES = {
                                   R.RATING_COUNT_DISTRIBUTION_SQL),
     "rater_activity_bands": (lambda t: R.rater_activity_bands(t("film_ratings")),
                              R.RATER_ACTIVITY_BANDS_SQL),
+    "genre_yearly_stats": (lambda t: R.genre_yearly_stats(t("film_ratings"), t("films")),
+                           R.GENRE_YEARLY_STATS_SQL),
 }
 
 
@@ -214,3 +216,14 @@ def test_activity_bands_split_at_lower_bounds_and_weigh_raters_equally(spark):
     got = {r["band"]: (r["n_raters"], r["avg_rating"]) for r in
            R.rater_activity_bands(spark.createDataFrame(heavy, RATING)).collect()}
     assert got == {"1000+": (1, 2.0), "1-19": (1, 4.0)}
+
+
+def test_genre_yearly_stats_use_current_genres_and_utc_years(spark):
+    films = _films(spark, [(1, "A", "Horror", 1), (1, "A", "Drama| Comedy||", 2), (2, "B", None, 3)])
+    end_2000 = 978307199  # 2000-12-31 23:59:59 UTC
+    ratings = spark.createDataFrame([(1, 1, 4.0, end_2000, 1), (2, 1, 2.0, end_2000 + 1, 1),
+                                     (3, 1, 5.0, None, 1), (4, 2, 3.0, 0, 1), (5, 7, 1.0, 0, 1)], RATING)
+    got = {(r["genre"], r["year"]): (r["avg_rating"], r["n_ratings"])
+           for r in R.genre_yearly_stats(ratings, films).collect()}
+    assert got == {("Drama", 2000): (4.0, 1), ("Comedy", 2000): (4.0, 1),
+                   ("Drama", 2001): (2.0, 1), ("Comedy", 2001): (2.0, 1)}
