@@ -132,6 +132,25 @@ def movie_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
     return titled.select("movie_id", "title", "avg_rating", "n_ratings")
 
 
+def film_rating_dispersion(ratings: DataFrame, films: DataFrame, low: float = 2.0,
+                           high: float = 4.0) -> DataFrame:
+    """How divided opinion on each rated film is: count, mean, sample standard deviation
+    (null for a single rating) and the shares of ratings at or below ``low`` and at or
+    above ``high``; a film with large shares at both ends is polarising. Titled from the
+    current listing or 'Unknown Movie'. All five statistics combine map-side per film, so
+    the listing join sees one row per film."""
+    r = F.col("rating")
+    stats = _rated(ratings, "movie_id").select("movie_id", "rating").groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg(r).alias("avg_rating"),
+        F.stddev_samp(r).alias("stddev_rating"),
+        F.avg(F.when(r <= low, 1.0).otherwise(0.0)).alias("low_share"),
+        F.avg(F.when(r >= high, 1.0).otherwise(0.0)).alias("high_share"))
+    titled = label_or_default(stats, films_current(films, ["title"]), "movie_id", "title", UNKNOWN_MOVIE)
+    return titled.select("movie_id", "title", "n_ratings", "avg_rating", "stddev_rating",
+                         "low_share", "high_share")
+
+
 def best_movie_min5(ratings: DataFrame, films: DataFrame, min_count: int = 5) -> DataFrame:
     """The best film with at least ``min_count`` ratings and a mean above 0, or found=false."""
     return best_by_mean(movie_rating_stats(ratings, films), min_count, positive_only=True)
@@ -484,3 +503,15 @@ GENRE_YEARLY_STATS_SQL = f"""
 SELECT genre, CAST(year(to_timestamp(ts) AT TIME ZONE 'UTC') AS BIGINT) AS year,
        avg(rating) AS avg_rating, count(*) AS n_ratings
 FROM ({RATING_GENRE_FACTS_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+FILM_RATING_DISPERSION_SQL = f"""
+WITH s AS (
+  SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating,
+         stddev_samp(rating) AS stddev_rating,
+         avg(CASE WHEN rating <= 2.0 THEN 1.0 ELSE 0.0 END) AS low_share,
+         avg(CASE WHEN rating >= 4.0 THEN 1.0 ELSE 0.0 END) AS high_share
+  FROM film_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id
+)
+SELECT s.movie_id, coalesce(f.title, 'Unknown Movie') AS title, s.n_ratings, s.avg_rating,
+       s.stddev_rating, s.low_share, s.high_share
+FROM s LEFT JOIN ({_FILMS_CURRENT}) f ON s.movie_id = f.movie_id"""

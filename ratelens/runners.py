@@ -132,6 +132,10 @@ def genre_yearly_stats(spark, folder):
     return R.genre_yearly_stats(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
 
 
+def film_rating_dispersion(spark, folder):
+    return R.film_rating_dispersion(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
+
+
 # ---------------------------------------------------------------------------
 # Review analyses
 

@@ -47,6 +47,8 @@ CASES = {
                              R.RATER_ACTIVITY_BANDS_SQL),
     "genre_yearly_stats": (lambda t: R.genre_yearly_stats(t("film_ratings"), t("films")),
                            R.GENRE_YEARLY_STATS_SQL),
+    "film_rating_dispersion": (lambda t: R.film_rating_dispersion(t("film_ratings"), t("films")),
+                               R.FILM_RATING_DISPERSION_SQL),
 }
 
 
@@ -227,3 +229,15 @@ def test_genre_yearly_stats_use_current_genres_and_utc_years(spark):
            for r in R.genre_yearly_stats(ratings, films).collect()}
     assert got == {("Drama", 2000): (4.0, 1), ("Comedy", 2000): (4.0, 1),
                    ("Drama", 2001): (2.0, 1), ("Comedy", 2001): (2.0, 1)}
+
+
+def test_dispersion_marks_polarising_films(spark):
+    films = _films(spark, [(1, "Split", None, 1), (2, "Calm", None, 2)])
+    rows = [(u, 1, 1.0, 0, 1) for u in range(2)] + [(u, 1, 5.0, 0, 1) for u in range(2)]
+    rows += [(u, 2, 3.0, 0, 1) for u in range(4)] + [(9, 3, 4.0, 0, 1), (9, 2, None, 0, 1)]
+    got = {r["movie_id"]: tuple(r)[1:] for r in
+           R.film_rating_dispersion(spark.createDataFrame(rows, RATING), films).collect()}
+    assert got[1][:3] == ("Split", 4, 3.0) and abs(got[1][3] - (16 / 3) ** 0.5) < 1e-12
+    assert got[1][4:] == (0.5, 0.5)
+    assert got[2] == ("Calm", 4, 3.0, 0.0, 0.0, 0.0)
+    assert got[3] == ("Unknown Movie", 1, 4.0, None, 0.0, 1.0)
