@@ -15,10 +15,9 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
-
 from ratelens import building_blocks, runners
 from ratelens.plans import jobs
+from ratelens.session import submitted_session
 
 JOBS = {name: fn for name, fn in vars(jobs).items()
         if callable(fn) and not name.startswith("_") and name.endswith(("_report", "_job"))
@@ -28,15 +27,6 @@ QUERIES = {name: fn for module in (runners, building_blocks) for name, fn in var
            and list(inspect.signature(fn).parameters) == ["spark", "folder"]}
 
 
-def _session() -> SparkSession:
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    from ratelens.session import local_session
-
-    return local_session()
-
-
 def _job_parser(sub, name, fn) -> None:
     p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else None)
     for param in list(inspect.signature(fn).parameters.values())[1:]:
@@ -64,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         _job_parser(sub, name, fn)
     args = vars(parser.parse_args(argv))
 
-    spark = _session()
+    spark = submitted_session()
     if args.pop("kind") == "query":
         QUERIES[args["name"]](spark, args["tables"]).write.mode("errorifexists").parquet(args["out"])
     else:

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelens.session import ensure_checkpoint_dir
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "_rank") -> DataFrame:
@@ -35,8 +37,9 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "pos") -> Data
 
     The sorted rows are materialised once with a reliable checkpoint, so the per-partition
     counts and the numbered rows come from the same layout even if tasks are retried.
-    The offsets table has one row per partition and is the only thing broadcast.
+    The offsets table has one row per partition; Spark's size check decides how it is joined.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = (df.orderBy(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_seq", F.monotonically_increasing_id()))
@@ -44,6 +47,6 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "pos") -> Data
     sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_seq").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    numbered = staged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
+    numbered = staged.join(offsets.select("_part", "_first", "_offset"), "_part")
     pos = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
     return numbered.select(pos.alias(name), *df.columns)

@@ -83,7 +83,7 @@ def _lenient_ratings(spark: SparkSession, paths: Paths, need_user: bool = False,
     return parsed.select("user_id", "movie_id", "rating")
 
 
-def _hot_users(ratings_sample: DataFrame) -> list:
+def _hot_users(ratings_sample: DataFrame) -> dict:
     """Hot user ids from a sample of rating lines, so the full input is parsed once."""
     return hot_keys(ratings_sample, ["user_id"])["user_id"]
 

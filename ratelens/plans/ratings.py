@@ -104,6 +104,18 @@ def rating_genre_facts(ratings: DataFrame, films: DataFrame) -> DataFrame:
     return joined.select("user_id", "movie_id", "rating", "ts", "genre")
 
 
+def rater_genre_affinity(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Per rater and genre, how far the rater's mean rating in the genre lies from their mean
+    over all films they rated, listed or not."""
+    facts = _rated(ratings, "user_id", "movie_id")
+    overall = facts.groupBy("user_id").agg(F.avg("rating").alias("overall_mean"))
+    genres = (rating_genre_facts(facts, films).groupBy("user_id", "genre")
+              .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("genre_mean")))
+    return genres.join(overall, "user_id").select(
+        "user_id", "genre", "n_ratings", "genre_mean", "overall_mean",
+        (F.col("genre_mean") - F.col("overall_mean")).alias("affinity"))
+
+
 def rating_star_facts(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
     """Each rating with its rater's and film's current attributes; both must exist."""
     facts = _rated(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating", "ts")

@@ -15,7 +15,7 @@ from a range-partitioned sort instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.text import words
@@ -47,6 +47,34 @@ def frequent_words(tokens: DataFrame, threshold: int = 500) -> DataFrame:
     return word_frequencies(tokens).where(F.col("freq") > threshold)
 
 
+def category_characteristic_words(tokens: DataFrame, k: int = 5, min_count: int = 5) -> DataFrame:
+    """The ``k`` words most characteristic of each category and of its positive and negative
+    reviews: ``category, contrast, rank, word, num, lift``.
+
+    ``lift`` is a word's share of the tokens in question over its share of the tokens compared
+    with: those of all categories, or for a sentiment those of its category. Words with fewer
+    than ``min_count`` tokens are left out; ties go to the larger count, then to the word.
+    """
+    kinds = {"category": F.lit(1), "positive": F.when(F.col("sentiment") == "positive", 1),
+             "negative": F.when(F.col("sentiment") == "negative", 1)}
+    counts = (tokens.where(F.col("id").isNotNull()).groupBy("category", "word")
+              .agg(*[F.count(c).alias(f"n_{name}") for name, c in kinds.items()]))
+    sizes = counts.groupBy(F.col("category").alias("of")).agg(*[F.sum(f"n_{name}").alias(f"all_{name}") for name in kinds])
+    sizes = sizes.withColumn("total", F.sum("all_category").over(Window.partitionBy()))  # one row per category
+    everywhere = counts.groupBy("word").agg(F.sum("n_category").alias("everywhere"))
+    joined = counts.join(everywhere, "word").join(sizes, F.col("category").eqNullSafe(F.col("of")))
+    contrasts = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("contrast"), F.col(f"n_{name}").alias("num"), F.col(f"all_{name}").alias("size"),
+                 F.col("everywhere" if name == "category" else "n_category").alias("in_all"),
+                 F.col("total" if name == "category" else "all_category").alias("all_size")) for name in kinds]))
+    rows = joined.select("category", "word", contrasts.alias("c")).select("category", "word", "c.*").where(F.col("num") >= min_count)
+    order = [F.desc(F.col("num") / F.col("in_all")), F.desc("num"), F.asc("word")]
+    rank = F.row_number().over(Window.partitionBy("category", "contrast").orderBy(*order))
+    lift = (F.col("num") / F.col("size")) / (F.col("in_all") / F.col("all_size"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "category", "contrast", F.col("rank").cast("bigint").alias("rank"), "word", "num", lift.alias("lift"))
+
+
 def word_frequency_ranking(tokens: DataFrame) -> DataFrame:
     """Every word with its count and its 1-based rank by descending count, ties by the
     word's UTF-8 bytes (ranks never repeat)."""

@@ -262,6 +262,14 @@ def ingest_stopword_lines(spark, folder):
 
 
 def frequent_words_approx(spark, folder):
-    from ratelens.plans.approx import frequent_words_approx as approx
+    """Frequent words where an error is allowed: exact counts meet any, in one pass, and Spark's
+    aggregation spills, so memory stays bounded whatever the vocabulary."""
+    return V.frequent_words(_tokens(spark, folder))
+
+
+def category_characteristic_words(spark, folder):
+    return V.category_characteristic_words(_tokens(spark, folder))
+
 
-    return approx(_tokens(spark, folder))
+def rater_genre_affinity(spark, folder):
+    return R.rater_genre_affinity(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -20,8 +21,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    base = configured or tempfile.mkdtemp(prefix="ratelens-checkpoints-")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="ratelens-checkpoints-")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
 
@@ -32,6 +36,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/ratelens-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def submitted_session(app: str = "ratelens") -> SparkSession:
+    """The session of a submitted application, on the master it was submitted to; a local one
+    only where no master was given."""
+    if SparkSession.getActiveSession() is None and "spark.master" not in dict(SparkConf().getAll()):
+        return local_session(app=app)
+    return SparkSession.builder.appName(app).getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratelens") -> SparkSession:
     """A local session for command-line runs and tests (UI off, adaptive execution on)."""
     spark = (SparkSession.builder.master(f"local[{cores}]").appName(app)

@@ -27,7 +27,9 @@ def merged_batches(spark: SparkSession, table_path: str) -> list[tuple[str, int,
     one small row per merge, so it is read to the driver whole."""
     try:
         rows = spark.read.schema(LOG_SCHEMA).parquet(f"{table_path}/batches").collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(((r["batch"], r["version"], r["path"]) for r in rows), key=lambda r: r[1])
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from conftest import assert_same_bag, data_root
 from ratelens.catalog import table
 from ratelens.plans import reviews as V
-from ratelens.plans.approx import frequent_words_approx
 
 REVIEW = "id BIGINT, sentence STRING, category STRING, aspect STRING, sentiment STRING"
 
@@ -121,18 +120,19 @@ def test_word_ranking_is_total_and_spread_over_partitions(spark):
     assert sorted(r["rank"] for r in ranked) == list(range(1, len(ranked) + 1))
 
 
-def test_approximate_frequent_words_within_bounds(spark, sf001):
-    tokens = V.review_tokens(table(spark, sf001, "hotel_reviews"), table(spark, sf001, "stop_words"))
-    exact = {r["word"]: r["freq"] for r in V.word_frequencies(tokens).collect()}
-    for counters in (100_000, 40):
-        got = {r["word"]: r["freq"] for r in frequent_words_approx(tokens, counters=counters).collect()}
-        for w, f in exact.items():
-            if f > 550:
-                assert w in got
-            if f <= 450:
-                assert w not in got
-        for w, f in got.items():
-            assert abs(f - exact[w]) <= 0.1 * exact[w]
+def test_frequent_words_keeps_every_word_above_the_threshold(spark):
+    # Far more frequent words than rare ones, each just above or at the threshold.
+    tokens = spark.range(300 * 41).selectExpr("id", "concat('w', id % 300) AS word").where("id % 300 < 200 OR id < 12000")
+    got = {r["word"]: r["freq"] for r in V.frequent_words(tokens, threshold=40).collect()}
+    assert got == {f"w{i}": 41 for i in range(200)}
+
+
+def test_characteristic_words_by_share(spark):
+    rows = [(1, "good", "food", "positive")] * 6 + [(1, "room", "food", None)] * 6 + [(2, "room", None, "negative")] * 18 + [(None, "good", "food", "positive")]
+    tokens = spark.createDataFrame(rows, "id bigint, word string, category string, sentiment string")
+    got = {tuple(r)[:5]: r["lift"] for r in V.category_characteristic_words(tokens).collect()}
+    assert got == {("food", "category", 1, "good", 6): 2.5, ("food", "category", 2, "room", 6): 0.625,
+                   ("food", "positive", 1, "good", 6): 2.0, (None, "category", 1, "room", 18): 1.25, (None, "negative", 1, "room", 18): 1.0}
 
 
 def test_label_cooccurrence_compares_labels_exactly(spark):

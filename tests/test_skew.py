@@ -21,9 +21,9 @@ def test_hot_key_found_and_join_unchanged(spark):
     facts = spark.createDataFrame([(1 if i % 2 else i, i) for i in range(4000)] + [(None, -1)], "k BIGINT, v BIGINT")
     dim = spark.createDataFrame([(k, f"d{k}") for k in range(0, 4000, 3)] + [(1, "one"), (1, "uno")],
                                 "k BIGINT, label STRING")
-    assert 1 in hot_keys(facts, ["k"], 0.1)["k"]
+    assert list(hot_keys(facts, ["k"])["k"]) == [1]
     for how in ("inner", "left"):
-        got = Counter(map(tuple, skew_join(facts, dim, "k", how, share=0.1).collect()))
+        got = Counter(map(tuple, skew_join(facts, dim, "k", how).collect()))
         want = Counter(map(tuple, facts.join(dim, "k", how).collect()))
         assert got == want
 
@@ -38,7 +38,7 @@ def test_hot_key_rows_spread_over_partitions_in_one_pass(spark):
     # Keep the small shuffle's partitions apart so the spread is visible.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = skew_join(facts, dim, "k", share=0.1, salts=16)
+        joined = skew_join(facts, dim, "k", hot=None)
         plan = _explain(joined)
         parts = joined.where(F.col("k") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
