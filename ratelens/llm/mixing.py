@@ -7,7 +7,7 @@ that fraction each document draws an exponential key divided by its quality weig
 smallest keys are taken until their words reach the rest (Efraimidis-Spirakis sampling).
 
 Keys are hashes of the document, so runs agree. The prefix sum over a source's sorted keys
-is taken in two steps, sums of key ranges first and then single documents in the one range
+is taken in steps, sums of key ranges first and then single documents in the one small range
 that reaches the target, so no task sorts a whole source.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.tables import stored
 
-#: Ranges of keys whose words are summed before single documents are looked at.
-RANGES = 1 << 16
+#: Ranges of keys whose words are summed first; the one that reaches the target is cut again.
+RANGES = 1 << 10
 
 
 def n_words(text: Column) -> Column:
@@ -83,17 +83,16 @@ def plan_mix(spark: SparkSession, docs: DataFrame, weights=rotating_weights, max
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     planned = stored(spark, planned.select("source", "source_size", "target", "epochs", rest.alias("rest")), "mix-targets")
 
-    piece = F.floor(F.col("key") * RANGES).alias("range")
-    sums = keyed.groupBy("source", piece).agg(F.sum("size").alias("words"))
-    upto = Window.partitionBy("source").orderBy("range")
-    sums = sums.withColumn("before", F.sum("words").over(upto) - F.col("words"))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    edge = (sums.join(planned, same(sums, planned))
-            .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest")))
-            .select(sums["source"], "range", "before", "rest"))
-    inside = (keyed.withColumn("range", piece).alias("k").join(F.broadcast(edge.alias("e")),
-              F.col("k.source").eqNullSafe(F.col("e.source")) & (F.col("k.range") == F.col("e.range")))
-              .select("k.source", "key", "size", "before", "rest"))
+    inside = keyed.join(planned.select(F.col("source").alias("of"), "rest", F.lit(0.0).alias("before")),
+                        F.col("source").eqNullSafe(F.col("of")))
+    for level in (1, 2):  # each level looks into the one range where the last one reached the target
+        piece = F.floor(F.col("key") * RANGES ** level)
+        sums = inside.groupBy("source", "rest", "before", piece.alias("range")).agg(F.sum("size").alias("words"))
+        upto = F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy("range"))
+        edge = (sums.withColumn("upto", upto).where((F.col("upto") - F.col("words") < F.col("rest")) & (F.col("upto") >= F.col("rest")))
+                .select(F.col("source").alias("of"), "range", "rest", (F.col("upto") - F.col("words")).alias("before")))
+        edge = stored(spark, edge, "mix-edges")
+        inside = keyed.join(edge, F.col("source").eqNullSafe(F.col("of")) & (piece == F.col("range")))
     running = F.sum("size").over(Window.partitionBy("source").orderBy("key"))
     taken = F.col("before") + running - F.col("size") / 2 <= F.col("rest")
     last = (inside.withColumn("taken", taken).groupBy("source")
