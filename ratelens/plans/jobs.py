@@ -43,7 +43,7 @@ from ratelens.sources.parsers import (REVIEW_SCHEMA, parse_movies_lenient, parse
                                       parse_occupations_strict, parse_ratings_lenient,
                                       parse_ratings_strict, parse_reviews, parse_stopwords,
                                       parse_users_lenient, parse_users_strict)
-from ratelens.sources.sinks import read_tsv, write_lines, write_ordered_lines
+from ratelens.sources.sinks import read_tsv, write_lines, write_named_lines, write_ordered_lines
 
 TOKEN_SCHEMA = StructType([StructField("id", LongType())] +
                           [StructField(c, StringType()) for c in TOKEN_COLUMNS[1:]])
@@ -329,37 +329,36 @@ def _tagged(df: DataFrame, output: str, *cols: str) -> DataFrame:
 
 def review_count_job(spark: SparkSession, tokens_path: Paths, reviews_path: Paths, out_path: str,
                      threshold: int = 500) -> None:
-    """Sub-folders ``output=word_top`` (words above ``threshold`` occurrences),
-    ``output=category_count`` and ``output=aspect_count`` (review rows per label)."""
+    """Folders ``word_top`` (words above ``threshold`` occurrences),
+    ``category_count`` and ``aspect_count`` (review rows per label)."""
     tokens = read_tokens(spark, tokens_path)
     reviews = read_reviews(spark, reviews_path)
     out = (_tagged(frequent_words(tokens, threshold), "word_top", "word", "freq")
            .unionByName(_tagged(reviews_per_category(reviews), "category_count", "category", "num_comments"))
            .unionByName(_tagged(reviews_per_aspect(reviews), "aspect_count", "aspect", "num_comments")))
-    write_lines(out, "line", out_path, by="output")
+    write_named_lines(out, ["word_top", "category_count", "aspect_count"], out_path)
 
 
 def aspect_sentiment_top_job(spark: SparkSession, reviews_path: Paths, out_path: str) -> None:
-    """Sub-folders ``output=neg_top`` and ``output=pos_top``: ``1<TAB>ASPECT<TAB>label<TAB>N``
+    """Folders ``neg_top`` and ``pos_top``: ``1<TAB>ASPECT<TAB>label<TAB>N``
     for the aspect with the most rows of that exact label (empty when there is none)."""
     counts = aspect_sentiment_counts(read_reviews(spark, reviews_path))
     order = [F.desc("num_comments"), F.asc_nulls_last("aspect")]
     neg = top_one(counts.where(F.col("sentiment") == "negative"), order)
     pos = top_one(counts.where(F.col("sentiment") == "positive"), order)
     cols = ("rank", "aspect", "sentiment", "num_comments")
-    write_lines(_tagged(neg, "neg_top", *cols).unionByName(_tagged(pos, "pos_top", *cols)), "line",
-                out_path, by="output")
+    write_named_lines(_tagged(neg, "neg_top", *cols).unionByName(_tagged(pos, "pos_top", *cols)), ["neg_top", "pos_top"], out_path)
 
 
 def sentiment_top_words_job(spark: SparkSession, reviews_path: Paths, stopwords_path: Paths, out_path: str,
                             k: int = 5) -> None:
-    """Sub-folders ``output=top5_pos`` and ``output=top5_neg``: ``WORD<TAB>CATEGORY<TAB>label<TAB>N``
+    """Folders ``top5_pos`` and ``top5_neg``: ``WORD<TAB>CATEGORY<TAB>label<TAB>N``
     for the ``k`` most frequent words per category among rows of that exact label."""
     tokens = review_tokens(read_reviews(spark, reviews_path), read_stopwords(spark, stopwords_path))
     cols = ("word", "category", "sentiment", "num")
     out = (_tagged(top_sentiment_words(tokens, "positive", k), "top5_pos", *cols)
            .unionByName(_tagged(top_sentiment_words(tokens, "negative", k), "top5_neg", *cols)))
-    write_lines(out, "line", out_path, by="output")
+    write_named_lines(out, ["top5_pos", "top5_neg"], out_path)
 
 
 def category_top_words_job(spark: SparkSession, reviews_path: Paths, stopwords_path: Paths, out_path: str,

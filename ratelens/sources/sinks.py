@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelens.functions.parsing import empty_to_null, split_keep_all
 from ratelens.functions.text import tsv_line
+from ratelens.session import work_folder
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -28,15 +30,35 @@ def write_ordered_lines(df: DataFrame, line: Column | str, order: Sequence[Colum
     df.orderBy(*order).select(line_col.alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_lines(df: DataFrame, line: Column | str, path: str, by: str | None = None) -> None:
-    """Write one text line per row (a bag) to a new folder; ``by`` splits the lines into
-    sub-folders ``by=<value>`` in the same single write."""
+def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
+    """Write one text line per row (a bag) to a new folder."""
     line_col = F.col(line) if isinstance(line, str) else line
-    cols = [line_col.alias("value")] + ([F.col(by)] if by else [])
-    writer = df.select(*cols).write.mode("errorifexists")
-    if by:
-        writer = writer.partitionBy(by)
-    writer.text(path)
+    df.select(line_col.alias("value")).write.mode("errorifexists").text(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def write_named_lines(df: DataFrame, names: Sequence[str], path: str) -> None:
+    """Write the column ``line`` of ``df`` to one folder per name below ``path``, by its column
+    ``output``. A name without rows gets an empty folder. Nothing is written if one of the
+    folders exists. The rows are computed once."""
+    spark = df.sparkSession
+    taken = [name for name in names if _exists(spark, f"{path}/{name}")]
+    if taken:
+        raise FileExistsError(f"{path} already holds {', '.join(taken)}")
+    staged = work_folder(spark, "named-lines")
+    df.select("output", "line").write.parquet(staged)
+    rows = spark.read.schema("output string, line string").parquet(staged)
+    for name in names:
+        write_lines(rows.where(F.col("output") == name), "line", f"{path}/{name}")
 
 
 def write_tsv(df: DataFrame, columns: Sequence[str], path: str) -> None:

@@ -112,8 +112,8 @@ def test_review_jobs_round_trip(spark, root):
                           "\tbẩn\tGENERAL\tROOMS\tnegative", "2\tend\tPRICES\tHOTEL\tpositive"])
     counts = os.path.join(root, "counts")
     jobs.review_count_job(spark, tokens, reviews, counts, threshold=1)
-    assert sorted(_read(os.path.join(counts, "output=word_top"))) == ["phòng\t2"]
-    assert sorted(_read(os.path.join(counts, "output=category_count"))) == ["GENERAL\t1", "PRICES\t1"]
+    assert sorted(_read(os.path.join(counts, "word_top"))) == ["phòng\t2"]
+    assert sorted(_read(os.path.join(counts, "category_count"))) == ["GENERAL\t1", "PRICES\t1"]
     top = os.path.join(root, "top")
     jobs.category_top_words_job(spark, reviews, stops, top, k=1)
     assert sorted(_read(top)) == ["GENERAL\tphòng\tGENERAL\t2", "PRICES\tend\tPRICES\t1"]
@@ -124,12 +124,21 @@ def _read_file(folder, name):
         return f.read().splitlines()
 
 
+def test_a_label_without_rows_gets_an_empty_folder(spark, root):
+    # Made-up review lines for the test.
+    reviews = _write(root, "good.csv", ["1;tốt;GENERAL;HOTEL;positive"], end="\n")
+    out = os.path.join(root, "good-tops")
+    jobs.aspect_sentiment_top_job(spark, reviews, out)
+    assert spark.read.text(os.path.join(out, "neg_top")).count() == 0
+    assert spark.read.text(os.path.join(out, "pos_top")).count() == 1
+
+
 def test_multi_folder_job_refuses_an_existing_output(spark, root):
     # Made-up review lines for the test.
     reviews = _write(root, "reviews.csv", ["1;tốt;GENERAL;HOTEL;positive", "2;bẩn;GENERAL;ROOMS;negative"], end="\n")
     out = os.path.join(root, "tops")
     jobs.aspect_sentiment_top_job(spark, reviews, out)
-    assert _read(os.path.join(out, "output=neg_top")) == ["1\tROOMS\tnegative\t1"]
-    assert _read(os.path.join(out, "output=pos_top")) == ["1\tHOTEL\tpositive\t1"]
+    assert _read(os.path.join(out, "neg_top")) == ["1\tROOMS\tnegative\t1"]
+    assert _read(os.path.join(out, "pos_top")) == ["1\tHOTEL\tpositive\t1"]
     with pytest.raises(Exception):
         jobs.aspect_sentiment_top_job(spark, reviews, out)
