@@ -77,7 +77,7 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, containment: float = 0.9
     # Beyond ASCII, lower() changes no word that could equal a word of a phrase or template.
     low = F.lower(F.coalesce("text", F.lit("")))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), low.alias("low"))
-    known = lambda line: F.array_distinct(F.filter(_words(line), lambda w: w.isin(vocabulary)))
+    known = lambda line: F.array_distinct(F.filter(_words(line), lambda w: w.isin(vocabulary)))
     lines = F.filter(F.transform(F.split("low", "\n"), lambda line, i: F.struct(i.alias("line"), known(line).alias("known"))),
                      lambda x: F.size(x["known"]) >= fewest)
     joined = _let(_words(F.col("low")), lambda w: F.struct(F.size(w).cast("bigint").alias("n_words"), *[

@@ -118,8 +118,8 @@ def patterns(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit_repeats(counts: np.ndarray, a: np.ndarray, k: np.ndarray, b: np.ndarray, steps: int = 3000) -> np.ndarray:
     """Non-negative repeats x of the patterns with the least squared distance between what
     they use and ``counts``, by projected gradient steps with momentum."""
-    use = lambda x: np.bincount(a, k * x, len(counts)) + np.bincount(b, x, len(counts))
-    back = lambda r: k * r[a] + r[b]
+    use = lambda x: np.bincount(a, k * x, len(counts)) + np.bincount(b, x, len(counts))
+    back = lambda r: k * r[a] + r[b]
     v = np.ones(len(a))
     for _ in range(30):  # the largest eigenvalue bounds the step
         v = back(use(v))

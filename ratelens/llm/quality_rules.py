@@ -30,7 +30,7 @@ def repeated_words(words: Column, window: int = 5) -> Column:
     def covered(hashes: Column) -> Column:
         def of_sorted(ranked: Column) -> Column:
             # Windows with the same hash are neighbours; keep the places of those with a twin.
-            twin = lambda i: F.get(ranked, i)["h"]
+            twin = lambda i: F.get(ranked, i)["h"]
             places = F.filter(ranked, lambda x, i: (x["h"] == twin(i + 1)) | (x["h"] == twin(i - 1)))
             return _let(F.array_sort(F.transform(places, lambda x: x["i"])), lambda p: F.aggregate(
                 F.transform(p, lambda x, k: F.least(F.lit(window), F.coalesce(F.get(p, k + 1) - x, F.lit(window)))),

@@ -167,7 +167,7 @@ def test_viterbi_equals_trying_all_labellings():
     rng = np.random.default_rng(5)
     for _ in range(60):
         scores = rng.normal(0, 3, (6, 3))
-        value = lambda p: sum(scores[i, k] for i, k in enumerate(p)) - 2.5 * sum(a != b for a, b in zip(p, p[1:]))
+        value = lambda p: sum(scores[i, k] for i, k in enumerate(p)) - 2.5 * sum(a != b for a, b in zip(p, p[1:]))
         assert value(languages.viterbi(scores, 2.5)) == pytest.approx(max(map(value, product(range(3), repeat=6))))
 
 
