@@ -118,11 +118,12 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> n
 
 
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 16384,
-                    block_rows: int = 2048, beam: int = BEAM) -> DataFrame:
+                    block_rows: int = 2048, beam: int = 160) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each of ``queries`` the ``k`` vectors found with the
     largest inner product, the query's own id left out, ties to the smaller vec_id.
 
-    Both tables have ``vec_id`` and ``embedding``. Rows with a null id or vector, a zero vector,
+    A wider ``beam`` finds more of the true neighbours and takes longer. Both tables have
+    ``vec_id`` and ``embedding``. Rows with a null id or vector, a zero vector,
     or a component that is null or not finite take no part; nor do vectors whose length differs
     from most. Of equal vectors the graph holds one, with its ``k + 1`` smallest ids, which is
     all that a result can need.
@@ -144,7 +145,7 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         x = np.stack(group["embedding"].to_numpy())
-        graph = build_graph(level(x), beam=beam).astype("<i4")
+        graph = build_graph(level(x)).astype("<i4")
         return pd.DataFrame({"shard": [group["shard"].iloc[0]], "vectors": [x.astype("<f8").tobytes()], "graph": [graph.tobytes()],
                              "ids": [[list(map(int, i)) for i in group["ids"]]]})
 
