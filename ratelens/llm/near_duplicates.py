@@ -11,7 +11,10 @@ A document is its set of word shingles. The steps:
    Within a block, signatures are compared with each other at once, and the most similar
    pairs that connect the block (its maximum spanning forest) become candidates. Pairs of a
    block that the forest leaves out are connected through more similar ones, so candidates
-   grow with a group's size, not with its square.
+   grow with a group's size, not with its square. Where a candidate may turn out too
+   dissimilar, further forests without a pair in common give other ways to connect.
+   Nodes of a band that fills several blocks are ordered by another band, which keeps
+   similar ones together.
 4. Candidates are confirmed on the full shingle sets.
 5. Confirmed links are grouped by union-find, first within parts of the links, then between
    the groups that share a node.
@@ -37,6 +40,10 @@ BLOCK = 4096
 LINKS_A_TASK = 2_000_000
 #: Estimated similarity may fall short of the threshold by so much (over four deviations).
 SLACK = 0.14
+#: An estimate this far above the threshold (about three deviations) counts as certain.
+SURE = 0.1
+#: Spanning forests of a block whose candidates are not all sure.
+FORESTS = 3
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -122,24 +129,43 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out.astype({"doc_id": "Int64"})
 
 
-def _forest(sigs: np.ndarray, least: float) -> list[tuple[int, int]]:
+def _forest(sigs: np.ndarray, least: float, used: dict[int, list[int]]) -> list[tuple[int, int, float]]:
     """The maximum spanning forest over pairs of signatures that agree in a share ``least`` of
-    their positions (Prim's algorithm; each step compares one signature with all others)."""
+    their positions, without pairs in ``used`` (Prim's algorithm; each step compares one
+    signature with all others). Gives each pair with its share."""
     n = len(sigs)
     best, parent = np.full(n, -1.0), np.zeros(n, np.int64)
     left, edges = np.ones(n, bool), []
+    same = np.empty(n)
     at = 0
     while True:
         left[at] = False
         rest = np.flatnonzero(left)
         if not len(rest):
             return edges
-        same = (sigs[rest] == sigs[at]).mean(axis=1)
-        closer = same > best[rest]
-        best[rest[closer]], parent[rest[closer]] = same[closer], at
+        same[rest] = (sigs[rest] == sigs[at]).mean(axis=1)
+        same[used.get(at, [])] = -1
+        closer = rest[same[rest] > best[rest]]
+        best[closer], parent[closer] = same[closer], at
         at = int(rest[best[rest].argmax()])
         if best[at] >= least:
-            edges.append((int(parent[at]), at))
+            edges.append((int(parent[at]), at, float(best[at])))
+
+
+def connecting_pairs(sigs: np.ndarray, threshold: float, forests: int = FORESTS) -> list[tuple[int, int]]:
+    """Pairs of signatures to confirm: a maximum spanning forest and, while it holds pairs that
+    may fail, further ones over the remaining pairs."""
+    pairs: list[tuple[int, int]] = []
+    used: dict[int, list[int]] = {}
+    for _ in range(forests):
+        edges = _forest(sigs, threshold - SLACK, used)
+        pairs += [(x, y) for x, y, _ in edges]
+        if len(pairs) == len(sigs) * (len(sigs) - 1) // 2 or all(share >= threshold + SURE for _, _, share in edges):
+            break
+        for x, y, _ in edges:
+            used.setdefault(x, []).append(y)
+            used.setdefault(y, []).append(x)
+    return pairs
 
 
 def _candidates(threshold: float):
@@ -154,7 +180,7 @@ def _candidates(threshold: float):
                 for c in range(a, b, BLOCK):
                     d = min(b, c + BLOCK)
                     if d - c > 1:
-                        edges += [(x + c, y + c) for x, y in _forest(sigs[c:d], threshold - SLACK)]
+                        edges += [(x + c, y + c) for x, y in connecting_pairs(sigs[c:d], threshold)]
             if edges:
                 node = group["node"].to_numpy()
                 both = [sorted((bytes(node[x]), bytes(node[y]))) for x, y in edges]
@@ -250,8 +276,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
              .agg(F.first("bands").alias("bands"), F.first("sig").alias("sig"), F.min("n_shingles").alias("n"),
                   F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("one")))
     nodes = stored(spark, nodes, "shingle-sets")
-    # Range partitions split a band that very many share; the second key spreads it at random.
-    banded = nodes.select(F.explode("bands").alias("key"), "node", "sig").withColumn("spread", F.xxhash64("key", "node"))
+    # Range partitions split a band that very many share. The second key orders its nodes by
+    # the next band and, where that is the same too, at random.
+    following = F.get("bands", (F.col("band") + 1) % BANDS)
+    at_random = F.xxhash64("key", "node").bitwiseAND((1 << 20) - 1)
+    banded = (nodes.select("bands", "node", "sig", F.posexplode("bands").alias("band", "key"))
+              .select("key", "node", "sig", following.bitwiseAND(-1 << 20).bitwiseOR(at_random).alias("spread")))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_bands = banded.repartitionByRange(tasks, "key", "spread").sortWithinPartitions("key", "spread")
     pairs = sorted_bands.mapInPandas(_candidates(threshold), "a binary, b binary").distinct()

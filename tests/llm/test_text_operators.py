@@ -64,6 +64,27 @@ def test_near_duplicates_follow_links_and_keep_one_of_each_group(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 10, 14, 15, 16]
 
 
+def test_pairs_to_confirm_leave_other_ways_to_connect():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 100, 127).astype(np.uint8)
+    unsure = np.stack([np.where(rng.random(127) < 0.08, 200 + i, base) for i in range(9)])
+    pairs = near_duplicates.connecting_pairs(unsure, 0.8, forests=3)
+    assert len({tuple(sorted(p)) for p in pairs}) == len(pairs) > 16
+    parts = {i: sum(i in p for p in pairs) for i in range(9)}
+    assert min(parts.values()) >= 3  # no single failing pair cuts a signature off
+    assert len(near_duplicates.connecting_pairs(np.stack([base] * 9), 0.8)) == 8
+    assert near_duplicates.connecting_pairs(rng.integers(0, 250, (9, 127)), 0.8) == []
+
+
+def test_links_survive_in_a_band_of_many_blocks(spark, monkeypatch):
+    """Pairs of near copies among many texts that share a common part of a third."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    common = sentence(1, 80)
+    rows = [(2 * i + j, f"{common} {sentence(1000 + i, 160)}{' end' * j}", None, None) for i in range(150) for j in (0, 1)]
+    found = near_duplicates.near_duplicates(spark, documents(spark, rows), 0.85).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_links_grouped_by_many_tasks_equal_one_group(spark):
     ids = [i.to_bytes(4, "big") for i in range(300)]
     links = [(bytearray(ids[i]), bytearray(ids[i + 1])) for i in range(299) if i % 100 != 99]
