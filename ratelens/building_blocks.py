@@ -23,12 +23,13 @@ from ratelens.operators.skew import skew_join
 from ratelens.plans import ratings as R
 from ratelens.plans import reports as L
 from ratelens.plans import reviews as V
-from ratelens.runners import (LENIENT_RATING_FILES, LENIENT_USER_FILE, REVIEW_FILE,
-                              STOPWORD_FILE, STRICT_RATING_FILES)
+from ratelens.runners import (LENIENT_MOVIE_FILE, LENIENT_RATING_FILES, LENIENT_USER_FILE, OCCUPATION_FILE,
+                              REVIEW_FILE, STOPWORD_FILE, STRICT_MOVIE_FILE, STRICT_RATING_FILES, STRICT_USER_FILE)
 from ratelens.session import work_folder
 from ratelens.sources import ingest as I
 from ratelens.sources.lines import number_lines, read_lines
-from ratelens.sources.parsers import parse_ratings_strict
+from ratelens.sources.parsers import (parse_movies_strict, parse_occupations_strict, parse_ratings_strict,
+                                      parse_users_strict)
 from ratelens.sources.sinks import write_lines, write_ordered_lines
 
 RATING_FIELDS = ["user_id", "movie_id", "rating", "ts"]
@@ -62,6 +63,34 @@ def scan_dimension(spark, folder):
     return rows.select("user_id", "gender", "age", "occupation_id", "zip")
 
 
+def _strict_scan(spark, folder, file, parse, columns):
+    parsed = parse(raw_file_lines(spark, folder, file))
+    msg = F.concat(F.lit("unreadable line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
+    return fail_where(parsed, ~F.col("ok"), msg).select(*columns)
+
+
+def scan_films_lenient(spark, folder):
+    """The film listing read by position, lenient: lines without an integer id skipped."""
+    rows, _ = I.movie_rows_lenient(raw_file_lines(spark, folder, LENIENT_MOVIE_FILE))
+    return rows.select("movie_id", "title", "genres")
+
+
+def scan_films_strict(spark, folder):
+    """The film listing read by position, strict: an unreadable line fails the query."""
+    return _strict_scan(spark, folder, STRICT_MOVIE_FILE, parse_movies_strict, ["movie_id", "title", "genres"])
+
+
+def scan_raters_strict(spark, folder):
+    """The user listing read by position, strict: an unreadable line fails the query."""
+    return _strict_scan(spark, folder, STRICT_USER_FILE, parse_users_strict,
+                        ["user_id", "gender", "age", "occupation_id", "zip"])
+
+
+def scan_occupations_strict(spark, folder):
+    """The occupation listing read by position, strict: an unreadable line fails the query."""
+    return _strict_scan(spark, folder, OCCUPATION_FILE, parse_occupations_strict, ["occupation_id", "occupation"])
+
+
 def scan_reviews(spark, folder):
     """Review lines read into the declared five-field schema."""
     return I.review_rows(raw_file_lines(spark, folder, REVIEW_FILE)).select(*REVIEW_FIELDS)
@@ -231,6 +260,15 @@ _TOKENS = f"list_filter(string_split({_COLLAPSED}, ' '), lambda t: t <> '')"
 SCAN_RATINGS_LENIENT_SQL = f"SELECT {_RATING_FIELDS} FROM ({I.INGEST_RATING_LINES_LENIENT_SQL})"
 SCAN_RATINGS_STRICT_SQL = f"SELECT {_RATING_FIELDS} FROM ({I.INGEST_RATING_LINES_STRICT_SQL})"
 SCAN_DIMENSION_SQL = f"SELECT user_id, gender, age, occupation_id, zip FROM ({I.INGEST_USER_LINES_SQL})"
+SCAN_FILMS_LENIENT_SQL = f"SELECT movie_id, title, genres FROM ({I.INGEST_MOVIE_LINES_SQL})"
+SCAN_FILMS_STRICT_SQL = f"""
+SELECT {I.int_sql(I.trimmed_sql(1))} AS movie_id, f[2] AS title, f[3] AS genres
+FROM (SELECT {I.STRICT_FIELDS_SQL} AS f FROM raw_lines WHERE file = 'b/movies.txt')"""
+SCAN_RATERS_STRICT_SQL = f"""
+SELECT {I.int_sql(I.trimmed_sql(1))} AS user_id, f[2] AS gender, {I.int_sql(I.trimmed_sql(3), 32)} AS age,
+       {I.int_sql(I.trimmed_sql(4), 32)} AS occupation_id, f[5] AS zip
+FROM (SELECT {I.STRICT_FIELDS_SQL} AS f FROM raw_lines WHERE file = 'b/users.txt')"""
+SCAN_OCCUPATIONS_STRICT_SQL = f"SELECT occupation_id, occupation FROM ({I.INGEST_OCCUPATION_LINES_SQL})"
 SCAN_REVIEWS_SQL = f"SELECT id, sentence, category, aspect, sentiment FROM ({I.INGEST_REVIEW_LINES_SQL})"
 SCAN_STOPWORDS_SQL = f"SELECT sw FROM ({I.INGEST_STOPWORD_LINES_SQL})"
 

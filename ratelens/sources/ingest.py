@@ -31,6 +31,10 @@ STOPWORD_ROW_COLUMNS = ["line_no", "sw"]
 RATING_BAD_COLUMNS = ["file", "line_no", "line"]
 LISTING_BAD_COLUMNS = ["line_no", "line"]
 ROWS, QUARANTINE = "rows", "quarantine"
+#: Types of all columns that an ingested table can have.
+COLUMN_TYPES = {"file": "string", "line_no": "bigint", "line": "string", "user_id": "bigint", "movie_id": "bigint",
+                "rating": "double", "ts": "bigint", "title": "string", "genres": "string", "gender": "string",
+                "age": "int", "occupation_id": "int", "zip": "string"}
 
 
 def _split(parsed: DataFrame, row_cols: list[str], bad_cols: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -69,13 +73,9 @@ def stopword_rows(lines: DataFrame) -> DataFrame:
     return parse_stopwords(lines).select(*STOPWORD_ROW_COLUMNS)
 
 
-def ingest_lenient(parsed: DataFrame, row_cols: list[str], bad_cols: list[str], path: str) -> None:
-    """Write the rows and the quarantine of one lenient parse in a single pass.
-
-    Both go to one table partitioned by ``kind`` (``kind=rows`` and ``kind=quarantine``):
-    each input split is parsed once and no intermediate copy is kept. Columns that do
-    not belong to a kind are null there; read each part with :func:`read_ingested`.
-    """
+def rows_and_quarantine(parsed: DataFrame, row_cols: list[str], bad_cols: list[str]) -> DataFrame:
+    """The usable rows and the quarantined lines of one lenient parse, told apart by ``kind``.
+    Columns that do not belong to a kind are null there; blank lines are left out."""
     kind = F.when(F.col("ok"), F.lit(ROWS)).when(~F.col("blank"), F.lit(QUARANTINE))
     tagged = parsed.withColumn("kind", kind).where(F.col("kind").isNotNull())
     cols = []
@@ -85,13 +85,25 @@ def ingest_lenient(parsed: DataFrame, row_cols: list[str], bad_cols: list[str],
         else:
             owner = ROWS if c in row_cols else QUARANTINE
             cols.append(F.when(F.col("kind") == owner, F.col(c)).alias(c))
-    tagged.select(*cols, "kind").write.mode("errorifexists").partitionBy("kind").parquet(path)
+    return tagged.select(*cols, "kind")
+
+
+def ingest_lenient(parsed: DataFrame, row_cols: list[str], bad_cols: list[str], path: str) -> None:
+    """Write the rows and the quarantine of one lenient parse in a single pass.
+
+    Both go to one table partitioned by ``kind`` (``kind=rows`` and ``kind=quarantine``):
+    each input split is parsed once and no intermediate copy is kept. Read each part with
+    :func:`read_ingested`.
+    """
+    rows_and_quarantine(parsed, row_cols, bad_cols).write.mode("errorifexists").partitionBy("kind").parquet(path)
 
 
 def read_ingested(spark, path: str, kind: str, columns: list[str]) -> DataFrame:
     """The typed rows (``kind="rows"``) or quarantined lines (``kind="quarantine"``) of a
-    lenient ingest; partition pruning reads only that part."""
-    return spark.read.parquet(path).where(F.col("kind") == kind).select(*columns)
+    lenient ingest; partition pruning reads only that part. Input without a single such line
+    gives an empty table."""
+    schema = ", ".join(f"{c} {COLUMN_TYPES[c]}" for c in columns) + ", kind string"
+    return spark.read.schema(schema).parquet(path).where(F.col("kind") == kind).select(*columns)
 
 
 def ingest_ratings_lenient(lines: DataFrame, path: str) -> None:

@@ -8,13 +8,16 @@ written with overwrite so that a replayed micro-batch rewrites the same folder.
 current table is the newest log row per key.
 
 The log grows with every micro-batch, so :func:`compact` writes the current table as a
-snapshot (``<log>_snapshots/upto=<batch id>``); readers then start from the newest
-snapshot and read only the log folders after it (partition pruning), however long the
-log has grown. Nothing is overwritten or deleted.
+snapshot below ``<log>_snapshots`` and, once that is complete, a record of it; readers then
+start from the newest recorded snapshot and read only the log folders after it (partition
+pruning), however long the log has grown. A snapshot whose writing stopped half-way has no
+record and is never read. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from ratelens.plans.reviews import review_tokens
 
 RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, shard INT"
 REVIEW_SCHEMA = "id BIGINT, sentence STRING, category STRING, aspect STRING, sentiment STRING"
+SNAPSHOT_SCHEMA = "upto BIGINT, path STRING"
 
 
 def _start_upsert_log(totals: DataFrame, log_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -43,13 +47,15 @@ def _snapshot_root(log_path: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, log_path: str):
-    """(batch id it covers, its rows) of the newest snapshot, or (None, None)."""
+    """(batch id it covers, its rows) of the newest complete snapshot, or (None, None)."""
     try:
-        snaps = spark.read.parquet(_snapshot_root(log_path))
-    except AnalysisException:
+        records = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{_snapshot_root(log_path)}/complete")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, None
-    upto = snaps.agg(F.max("upto")).first()[0]
-    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+    newest = records.orderBy(F.desc("upto")).first()
+    return (newest["upto"], spark.read.parquet(newest["path"])) if newest else (None, None)
 
 
 def current_totals(spark: SparkSession, log_path: str, key: str) -> DataFrame:
@@ -74,8 +80,10 @@ def compact(spark: SparkSession, log_path: str, key: str) -> int | None:
         return None
     upto, _ = _latest_snapshot(spark, log_path)
     if upto != last:
-        current_totals(spark, log_path, key).write.mode("errorifexists").parquet(
-            f"{_snapshot_root(log_path)}/upto={last}")
+        path = f"{_snapshot_root(log_path)}/tables/{last}-{uuid.uuid4().hex[:12]}"
+        current_totals(spark, log_path, key).write.mode("errorifexists").parquet(path)
+        record = spark.createDataFrame([(last, path)], SNAPSHOT_SCHEMA)
+        record.write.mode("append").parquet(f"{_snapshot_root(log_path)}/complete")
     return last
 
 

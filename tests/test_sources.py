@@ -137,6 +137,42 @@ def test_lenient_ingest_writes_rows_and_quarantine_in_one_table(spark):
         I.ingest_ratings_lenient(lines, path)
 
 
+def test_ingest_of_blank_lines_gives_empty_tables(spark):
+    for ingest, rows, bad in ((I.ingest_ratings_lenient, I.RATING_ROW_COLUMNS, I.RATING_BAD_COLUMNS),
+                              (I.ingest_movies_lenient, I.MOVIE_ROW_COLUMNS, I.LISTING_BAD_COLUMNS),
+                              (I.ingest_users_lenient, I.USER_ROW_COLUMNS, I.LISTING_BAD_COLUMNS)):
+        path = os.path.join(tempfile.mkdtemp(prefix="ratelens-test-"), "blank")
+        ingest(_lines(spark, ["", "  \r"]), path)
+        found = I.read_ingested(spark, path, I.ROWS, rows)
+        assert found.columns == rows and found.count() == 0
+        assert I.read_ingested(spark, path, I.QUARANTINE, bad).count() == 0
+
+
+def test_listings_read_leniently_and_strictly(spark):
+    from ratelens import building_blocks as B
+
+    # Made-up listing lines, one of them deliberately broken in each lenient file and in the last folder.
+    good = {"a/movies.txt": ["1,Red (1990),Drama|War\r", "x,Blue,War\r"], "b/movies.txt": ["1,Red (1990),Drama\r", " 2 ,Blue,War\r"],
+            "a/users.txt": ["7, M, 30, 2, 01234\r", "bad\r"], "b/users.txt": ["7,F,30,2,01234\r"], "b/occupation.txt": ["0,other\r", "1,student\r"]}
+    want = {B.scan_films_lenient: [(1, "Red (1990)", "Drama|War")], B.scan_films_strict: [(1, "Red (1990)", "Drama"), (2, "Blue", "War")],
+            B.scan_dimension: [(7, "M", 30, 2, "01234")], B.scan_raters_strict: [(7, "F", 30, 2, "01234")],
+            B.scan_occupations_strict: [(0, "other"), (1, "student")]}
+
+    def folder(files):
+        path = tempfile.mkdtemp(prefix="ratelens-test-")
+        rows = [(f, i + 1, t) for f, texts in files.items() for i, t in enumerate(texts)]
+        spark.createDataFrame(rows, "file STRING, line_no BIGINT, line STRING").write.parquet(f"{path}/raw_lines.parquet")
+        return path
+
+    for scan, rows in want.items():
+        assert sorted(map(tuple, scan(spark, folder(good)).collect())) == rows
+    broken = folder({f: [*texts, "oops"] for f, texts in good.items()})
+    for scan in (B.scan_films_strict, B.scan_raters_strict, B.scan_occupations_strict):
+        with pytest.raises(Exception, match="unreadable line b/"):
+            scan(spark, broken).collect()
+    assert len(B.scan_films_lenient(spark, broken).collect()) == 1
+
+
 def test_strict_occupation_ingest_fails_on_a_blank_line(spark):
     # Made-up occupation lines; the blank one must fail the whole ingest.
     out = os.path.join(tempfile.mkdtemp(prefix="ratelens-test-"), "codes")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
-from ratelens.sources.ingest import rating_rows_lenient
+from ratelens.sources import ingest as I
 from ratelens.streaming import running, upserts
 from ratelens.streaming.ingest import start_rating_line_ingest
 
@@ -30,15 +30,13 @@ def test_line_ingest_exactly_once_across_restarts(spark):
     lines = spark.createDataFrame([("r.txt", i + 1, t) for i, t in enumerate(texts)], LINES)
     for i, (lo, hi) in enumerate([(1, 2), (3, 4), (5, 6)]):
         lines.where(F.col("line_no").between(lo, hi)).write.parquet(f"{base}/landing/c{i}")
-        for q in start_rating_line_ingest(spark, f"{base}/landing/*", f"{base}/rows", f"{base}/bad", f"{base}/ck"):
-            q.awaitTermination()
+        start_rating_line_ingest(spark, f"{base}/landing/*", f"{base}/table", f"{base}/ck").awaitTermination()
     # A run with nothing new must not write anything twice.
-    for q in start_rating_line_ingest(spark, f"{base}/landing/*", f"{base}/rows", f"{base}/bad", f"{base}/ck"):
-        q.awaitTermination()
-    want_rows, want_bad = rating_rows_lenient(lines)
-    got = sorted(map(tuple, spark.read.parquet(f"{base}/rows").collect()), key=str)
+    start_rating_line_ingest(spark, f"{base}/landing/*", f"{base}/table", f"{base}/ck").awaitTermination()
+    want_rows, want_bad = I.rating_rows_lenient(lines)
+    got = sorted(map(tuple, I.read_ingested(spark, f"{base}/table", I.ROWS, I.RATING_ROW_COLUMNS).collect()), key=str)
     assert got == sorted(map(tuple, want_rows.collect()), key=str)
-    got_bad = sorted(map(tuple, spark.read.parquet(f"{base}/bad").collect()), key=str)
+    got_bad = sorted(map(tuple, I.read_ingested(spark, f"{base}/table", I.QUARANTINE, I.RATING_BAD_COLUMNS).collect()), key=str)
     assert got_bad == sorted(map(tuple, want_bad.collect()), key=str)
 
 
@@ -104,4 +102,18 @@ def test_compacted_log_reads_the_same(spark):
     got = sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect()))
     want = sorted(map(tuple, R.yearly_rating_stats(df).select("year", "avg_rating", "n_ratings").collect()))
     assert got == want
-    assert os.path.isdir(f"{base}/log_snapshots")
+    assert os.path.isdir(f"{base}/log_snapshots/complete")
+
+
+def test_half_written_snapshot_is_never_read(spark):
+    base = _base()
+    spark.createDataFrame([(1, 1, 4.0, 1577836800, 1), (1, 1, 2.0, 1546300800, 1)], RATING).write.parquet(f"{base}/landing/c0")
+    running.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/log", f"{base}/ck").awaitTermination()
+    want = sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect()))
+    assert want == [(2019, 2.0, 1), (2020, 4.0, 1)]
+    # What a compaction leaves that stopped after the first of its files.
+    part = running.current_totals(spark, f"{base}/log", "year").where("year = 2019")
+    part.write.parquet(f"{base}/log_snapshots/tables/0-stopped")
+    assert sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect())) == want
+    assert running.compact(spark, f"{base}/log", "year") == 0
+    assert sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect())) == want
