@@ -12,7 +12,8 @@ A document is its set of word shingles. The steps:
    pairs that connect the block (its maximum spanning forest) become candidates. Pairs of a
    block that the forest leaves out are connected through more similar ones, so candidates
    grow with a group's size, not with its square. Where a candidate may turn out too
-   dissimilar, further forests without a pair in common give other ways to connect.
+   dissimilar, further forests without a pair in common give other ways to connect, and so do
+   pairs with the most central nodes: variants of one original may each be close to it alone.
    Nodes of a band that fills several blocks are ordered by another band, which keeps
    similar ones together.
 4. Candidates are confirmed on the full shingle sets.
@@ -44,6 +45,8 @@ SLACK = 0.14
 SURE = 0.1
 #: Spanning forests of a block whose candidates are not all sure.
 FORESTS = 3
+#: Central signatures that all others of such a group are paired with.
+CENTRES = 2
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -152,20 +155,43 @@ def _forest(sigs: np.ndarray, least: float, used: dict[int, list[int]]) -> list[
             edges.append((int(parent[at]), at, float(best[at])))
 
 
+def _central(sigs: np.ndarray, least: float, edges: list[tuple[int, int, float]]) -> list[tuple[int, int]]:
+    """Pairs of each signature with the ``CENTRES`` most central ones of its tree in ``edges``:
+    those that agree with most others, summed over the positions."""
+    trees: dict[int, list[int]] = {}
+    for x, y, _ in edges:  # a parent comes before its children
+        tree = trees.setdefault(x, [x])
+        tree.append(y)
+        trees[y] = tree
+    pairs = []
+    for members in {id(t): np.array(t) for t in trees.values()}.values():
+        own = sigs[members]
+        agree = sum(np.bincount(column, minlength=256)[column] for column in own.T)
+        for centre in np.argsort(-agree, kind="stable")[:CENTRES]:
+            near = (own == own[centre]).mean(axis=1) >= least
+            near[centre] = False
+            pairs += [(int(members[centre]), int(x)) for x in members[near]]
+    return pairs
+
+
 def connecting_pairs(sigs: np.ndarray, threshold: float, forests: int = FORESTS) -> list[tuple[int, int]]:
     """Pairs of signatures to confirm: a maximum spanning forest and, while it holds pairs that
-    may fail, further ones over the remaining pairs."""
+    may fail, pairs with central signatures and further forests over the remaining pairs."""
     pairs: list[tuple[int, int]] = []
     used: dict[int, list[int]] = {}
+    first = None
     for _ in range(forests):
         edges = _forest(sigs, threshold - SLACK, used)
+        first = first or edges
         pairs += [(x, y) for x, y, _ in edges]
         if len(pairs) == len(sigs) * (len(sigs) - 1) // 2 or all(share >= threshold + SURE for _, _, share in edges):
             break
         for x, y, _ in edges:
             used.setdefault(x, []).append(y)
             used.setdefault(y, []).append(x)
-    return pairs
+    else:
+        pairs += _central(sigs, threshold - SLACK, first)
+    return list({(min(p), max(p)): None for p in pairs})
 
 
 def _candidates(threshold: float):

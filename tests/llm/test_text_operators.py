@@ -76,6 +76,25 @@ def test_pairs_to_confirm_leave_other_ways_to_connect():
     assert near_duplicates.connecting_pairs(rng.integers(0, 250, (9, 127)), 0.8) == []
 
 
+def test_variants_close_to_their_original_alone_are_linked():
+    """Made-up variants: each differs from the original in words of its own, and from every
+    other variant in twice as many."""
+    rng = np.random.default_rng(3)
+    base = sentence(5, 400).split()
+    texts = [" ".join(base)]
+    for i in range(1500):
+        own = list(base)
+        for at in rng.choice(len(own), 5, replace=False):
+            own[at] = f"v{i}x{at}"
+        texts.append(" ".join(own))
+    sets = [near_duplicates.shingles(t) for t in texts]
+    sigs = np.stack([(near_duplicates._mix(near_duplicates.signature(s)) >> np.uint64(56)).astype(np.uint8) for s in sets])
+    paired = {b for a, b in near_duplicates.connecting_pairs(sigs, 0.85) if a == 0}
+    common = [len(np.intersect1d(sets[0], s)) for s in sets]
+    linked = {i for i, c in enumerate(common) if i and c >= 0.85 * (len(sets[0]) + len(sets[i]) - c)}
+    assert len(linked) == 1500 and linked <= paired
+
+
 def test_links_survive_in_a_band_of_many_blocks(spark, monkeypatch):
     """Pairs of near copies among many texts that share a common part of a third."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
