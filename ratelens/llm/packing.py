@@ -68,7 +68,8 @@ class ByteTokenizer(dict):
         return b"".join(map(self.__getitem__, RUNS.findall(text)))
 
 
-_tokenizers: dict[int, ByteTokenizer] = {}
+#: The tokenizer a worker used last, by its vocabulary.
+_tokenizers: dict[str, ByteTokenizer] = {}
 
 
 def token_pieces(spark: SparkSession, docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,
@@ -80,10 +81,11 @@ def token_pieces(spark: SparkSession, docs: DataFrame, vocabulary: str, length:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizers.get(shared.id) if hasattr(shared, "id") else None
-        if tokenizer is None:
+        vocabulary = shared.value
+        if vocabulary not in _tokenizers:
             _tokenizers.clear()
-            tokenizer = _tokenizers[getattr(shared, "id", 0)] = ByteTokenizer(shared.value)
+            _tokenizers[vocabulary] = ByteTokenizer(vocabulary)
+        tokenizer = _tokenizers[vocabulary]
         task, seen, end = TaskContext.get().partitionId(), defaultdict(int), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
