@@ -75,6 +75,30 @@ def category_characteristic_words(tokens: DataFrame, k: int = 5, min_count: int
         "category", "contrast", F.col("rank").cast("bigint").alias("rank"), "word", "num", lift.alias("lift"))
 
 
+def review_compound_words(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Pairs of words that stand side by side: ``first_word, second_word, freq, lift``.
+
+    Vietnamese writes many words as two syllables, which counts of single tokens split. Only
+    white space may lie between the two, and neither may be a stop word. ``lift`` is how much
+    more often they meet than by chance, given how often each is first or second in a pair.
+    """
+    runs = reviews.where(F.col("id").isNotNull()).select(
+        F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit(r"[\p{L}\x09-\x0D ]+"), 0)).alias("run"))
+    in_run = runs.select(words(F.col("run")).alias("w")).where(F.size("w") > 1)
+    neighbours = F.transform(F.slice("w", F.lit(1), F.size("w") - 1),
+                             lambda x, i: F.struct(x.alias("first_word"), F.get("w", i + 1).alias("second_word")))
+    counts = (in_run.select(F.explode(neighbours).alias("p")).select("p.*")
+              .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("freq")))
+    for side in ("first_word", "second_word"):
+        counts = counts.join(stop_words.select(F.col("sw").alias(side)), side, "left_anti")
+    firsts = counts.groupBy("first_word").agg(F.sum("freq").alias("as_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("freq").alias("as_second"))
+    total = counts.agg(F.sum("freq").cast("double")).scalar()
+    lift = F.col("freq") * total / F.col("as_first") / F.col("as_second")
+    return (counts.join(firsts, "first_word").join(seconds, "second_word")
+            .select("first_word", "second_word", "freq", lift.alias("lift")))
+
+
 def word_frequency_ranking(tokens: DataFrame) -> DataFrame:
     """Every word with its count and its 1-based rank by descending count, ties by the
     word's UTF-8 bytes (ranks never repeat)."""
@@ -254,3 +278,18 @@ SELECT category, aspect,
                   OR sentiment NOT IN ('positive', 'negative', 'neutral')) THEN 1 END) AS n_other,
        count(id) AS n_rows
 FROM hotel_reviews GROUP BY category, aspect"""
+
+REVIEW_COMPOUND_WORDS_SQL = r"""
+WITH runs AS (
+  SELECT regexp_extract_all(unnest(regexp_extract_all(lower(sentence), '[\p{L}\x09-\x0D ]+')), '\p{L}+') AS w
+  FROM hotel_reviews WHERE id IS NOT NULL
+), places AS (SELECT w, unnest(range(1, len(w))) AS i FROM runs),
+pairs AS (
+  SELECT w[i] AS first_word, w[i + 1] AS second_word, count(*) AS freq FROM places
+  WHERE w[i] NOT IN (SELECT sw FROM stop_words) AND w[i + 1] NOT IN (SELECT sw FROM stop_words) GROUP BY ALL
+)
+SELECT first_word, second_word, freq,
+       freq * (sum(freq) OVER ())::DOUBLE / sum(freq) OVER (PARTITION BY first_word)
+       / sum(freq) OVER (PARTITION BY second_word) AS lift
+FROM pairs
+"""

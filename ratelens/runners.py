@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelens.catalog import raw_file_lines, table
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
+from ratelens.plans import taste
 from ratelens.session import work_folder
 from ratelens.sources import ingest as I
+from ratelens.sources.audit import rating_file_audit
 from ratelens.sources.sinks import read_tsv, write_tsv
 
 LENIENT_RATING_FILES = ("a/ratings_1.txt", "a/ratings_2.txt")
@@ -273,3 +275,16 @@ def category_characteristic_words(spark, folder):
 
 def rater_genre_affinity(spark, folder):
     return R.rater_genre_affinity(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
+
+
+def rating_file_audit_job(spark, folder):
+    files = [f"{part}/{name}.txt" for part in "ab" for name in ("ratings_1", "ratings_2", "users", "movies")]
+    return rating_file_audit(raw_file_lines(spark, folder, *files))
+
+
+def review_compound_words(spark, folder):
+    return V.review_compound_words(_t(spark, folder, "hotel_reviews"), _t(spark, folder, "stop_words"))
+
+
+def similar_films(spark, folder):
+    return taste.similar_films(_t(spark, folder, "film_ratings"))
