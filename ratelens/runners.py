@@ -288,3 +288,15 @@ def review_compound_words(spark, folder):
 
 def similar_films(spark, folder):
     return taste.similar_films(_t(spark, folder, "film_ratings"))
+
+
+def adjusted_film_scores(spark, folder):
+    return taste.adjusted_film_scores(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
+
+
+def film_recommendation_job(spark, folder):
+    """Writes the recommendations as a table below the work root and returns it read back."""
+    found = taste.recommend_films(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
+    path = work_folder(spark, "film-recommendations")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)

@@ -1,8 +1,10 @@
-"""Similar films, compound words and the rating-file audit: reference SQL and small cases."""
+"""Similar films, film scores, recommendations, compound words and the rating-file audit: reference SQL and small cases."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_bag
 from ratelens import runners
@@ -42,3 +44,62 @@ def test_audit_names_every_problem(spark):
     found = {(r.line_no, r.problem) for r in audit.rating_file_audit(lines).collect()}
     assert found == {(2, "blank"), (3, "unknown user"), (4, "malformed"), (4, "unknown film"), (5, "malformed"),
                      (5, "unknown film"), (5, "repeated"), (7, "malformed")}
+
+
+def _ratings(spark, seed=4, users=40, films=30, rows=500):
+    """Made-up ratings, each a rater's number plus a film's number; one rater rated every film."""
+    rng = np.random.default_rng(seed)
+    u, f = rng.normal(0, 0.8, users), rng.normal(0, 0.8, films)
+    pairs = [(int(a), int(b)) for a, b in zip(rng.integers(0, users, rows), rng.integers(0, films, rows))] + [(1, b) for b in range(films)]
+    data = [(a, b, float(3 + u[a] + f[b])) for a, b in pairs]
+    return data, spark.createDataFrame(data + [(None, 1, 9.0), (1, None, 9.0), (1, 1, None)], "user_id long, movie_id long, rating double")
+
+
+def test_adjusted_scores_solve_the_least_squares(spark):
+    data, ratings = _ratings(spark)
+    films = spark.createDataFrame([(2, "Old", 1), (2, "New", 2)], "movie_id long, title string, line_no long")
+    a, y = np.zeros((len(data) + 70, 70)), np.zeros(len(data) + 70)
+    mean = np.mean([r for *_, r in data])
+    for i, (user, film, rating) in enumerate(data):
+        a[i, user] = a[i, 40 + film] = 1
+        y[i] = rating - mean
+    a[len(data):] = np.eye(70) * 5 ** 0.5
+    want = mean + np.linalg.lstsq(a, y, rcond=None)[0][40:]
+    found = {r.movie_id: r for r in taste.adjusted_film_scores(ratings, films).collect()}
+    assert len(found) == 30 and max(abs(found[i].score - want[i]) for i in range(30)) < 1e-4
+    assert found[2].title == "New" and found[3].title == "Unknown Movie"
+    assert taste.adjusted_film_scores(ratings.limit(0), films).collect() == []
+
+
+def test_recommendations_are_the_best_unseen_films(spark):
+    data, ratings = _ratings(spark)
+    films = spark.createDataFrame([(i, "t", i) for i in range(33)], "movie_id long, title string, line_no long")
+    rows = taste.recommend_films(ratings, films).collect()
+    seen = {(u, f) for u, f, _ in data}
+    users = {u for u, _ in seen}
+    best = {(r.user_id, r.rank): r for r in rows if r.rank}
+    for u in users:
+        unseen = [i for i in range(33) if (u, i) not in seen]
+        own = [best[u, k] for k in range(1, min(10, len(unseen)) + 1)]
+        assert (u, len(own) + 1) not in best and all(r.movie_id in unseen for r in own)
+        assert [(-r.predicted, r.movie_id) for r in own] == sorted((-r.predicted, r.movie_id) for r in own)
+    held = [r for r in rows if r.rank is None]
+    assert {(r.user_id, r.movie_id) for r in held} == {p for p in seen if sum(p) % 10 == 0}
+    error = np.sqrt(np.mean([(r.predicted - r.rating) ** 2 for r in held]))
+    assert error < 0.5 * np.std([r for *_, r in data])
+
+
+def test_recommendations_fill_up_to_ten_and_beat_the_mean(spark, sf001):
+    found = runners.film_recommendation_job(spark, sf001).cache()
+    films = {r[0] for r in spark.read.parquet(f"{sf001}/films.parquet").select("movie_id").distinct().collect()}
+    known = spark.read.parquet(f"{sf001}/film_ratings.parquet").dropna(subset=["user_id", "movie_id", "rating"])
+    seen: dict[int, set[int]] = {}
+    for user, film in known.select("user_id", "movie_id").distinct().collect():
+        seen.setdefault(user, set()).add(film)
+    given = {r["user_id"]: r["n"] for r in found.where("rank is not null").groupBy("user_id").agg(F.max("rank").alias("n")).collect()}
+    assert given == {u: min(10, len(films - own)) for u, own in seen.items() if films - own}
+    assert found.where("predicted is null or isnan(predicted)").isEmpty()
+    held = found.where("rank is null").toPandas()
+    plain = known.where("(user_id + movie_id) % 10 <> 0").agg(F.avg("rating")).first()[0]
+    rms = lambda error: float(np.sqrt((error ** 2).mean()))
+    assert rms(held["predicted"] - held["rating"]) < 1.05 * rms(held["rating"] - plain)
