@@ -19,6 +19,10 @@ A document is its set of word shingles. The steps:
 4. Candidates are confirmed on the full shingle sets.
 5. Confirmed links are grouped by union-find, first within parts of the links, then between
    the groups that share a node.
+6. Pairs that meet in a band but are still in different groups are looked for in all blocks of
+   the band: first between nodes with many links and all others, which joins the variants of
+   one original however many there are; then between all that are left. Every such pair that
+   may be similar enough is confirmed, so no link between two nodes of a band is missing.
 """
 
 from __future__ import annotations
@@ -47,6 +51,8 @@ SURE = 0.1
 FORESTS = 3
 #: Central signatures that all others of such a group are paired with.
 CENTRES = 2
+#: A node is central to its group from this share of a block in links.
+HUB = 1 / 32
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -236,6 +242,38 @@ def _candidates(threshold: float):
     return pairs
 
 
+def _pairs_between(threshold: float):
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Pairs of travelling nodes with nodes of other groups at home in a block, from a
+        stream sorted by key, block and whether the node travels."""
+        at, home = None, []
+        for batch in batches:
+            sigs = np.frombuffer(b"".join(batch["sig"]), np.uint8).reshape(len(batch), -1)
+            node, group = batch["node"].to_numpy(), batch["group"].to_numpy()
+            place = batch[["key", "block", "travels"]].astype("int64").to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1, [len(place)]])
+            found: list[list[bytes]] = []
+            for a, b in zip(cuts, cuts[1:]):
+                if a == b:
+                    continue
+                if at != (here := tuple(place[a, :2])):
+                    at, home = here, []
+                if not place[a, 2]:
+                    home.append((sigs[a:b], node[a:b], group[a:b]))
+                    continue
+                if len(home) > 1:
+                    home = [tuple(np.concatenate(x) for x in zip(*home))]
+                for own, names, groups in home:
+                    for i in range(a, b):
+                        others = np.flatnonzero(groups != group[i])
+                        near = others[(own[others] == sigs[i]).mean(axis=1) >= threshold - SLACK]
+                        found += [sorted((bytes(node[i]), bytes(x))) for x in names[near]]
+            if found:
+                yield pd.DataFrame(found, columns=["a", "b"])
+
+    return pairs
+
+
 def _union(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Union-find over the links of one task: every node with the smallest of its group."""
     parent: dict[bytes, bytes] = {}
@@ -285,33 +323,8 @@ def group_links(spark: SparkSession, links: DataFrame, links_a_task: int = LINKS
     return nodes.join(merged, "least", "left").select("node", F.coalesce("top", "least").alias("root"))
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id, kept, group`` for every row of ``docs``.
-
-    Documents whose sets of five-word shingles have a Jaccard similarity of ``threshold`` or
-    more are linked; ``component_id`` is the smallest doc_id that can be reached over links
-    and ``kept`` is true for its document. ``group`` identifies the group (null without
-    words). Texts without words are linked with nothing. Rows with a null doc_id take part
-    and never give the component_id unless all of a group are null.
-    """
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    features = stored(spark, rows.mapInPandas(
-        _features, "doc_id bigint, text_hash bigint, n_shingles bigint, node binary, bands array<bigint>, sig binary"),
-        "shingle-signatures")
-    nodes = (features.where("node is not null").groupBy("node")
-             .agg(F.first("bands").alias("bands"), F.first("sig").alias("sig"), F.min("n_shingles").alias("n"),
-                  F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("one")))
-    nodes = stored(spark, nodes, "shingle-sets")
-    # Range partitions split a band that very many share. The second key orders its nodes by
-    # the next band and, where that is the same too, at random.
-    following = F.get("bands", (F.col("band") + 1) % BANDS)
-    at_random = F.xxhash64("key", "node").bitwiseAND((1 << 20) - 1)
-    banded = (nodes.select("bands", "node", "sig", F.posexplode("bands").alias("band", "key"))
-              .select("key", "node", "sig", following.bitwiseAND(-1 << 20).bitwiseOR(at_random).alias("spread")))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_bands = banded.repartitionByRange(tasks, "key", "spread").sortWithinPartitions("key", "spread")
-    pairs = sorted_bands.mapInPandas(_candidates(threshold), "a binary, b binary").distinct()
-    pairs = stored(spark, pairs, "candidate-pairs")
+def _confirmed(spark: SparkSession, rows: DataFrame, nodes: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough."""
 
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
@@ -337,7 +350,86 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     links = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
              .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
              .where(linked("x", "y")).select("a", "b"))
-    groups = group_links(spark, stored(spark, links, "links"))
+    return stored(spark, links, "links")
+
+
+def _pairs_left(spark: SparkSession, nodes: DataFrame, groups: DataFrame, large: DataFrame, tried: DataFrame,
+                links: DataFrame, threshold: float, hubs_only: bool) -> DataFrame | None:
+    """Pairs not ``tried`` that share a band, may be similar enough and are in different groups;
+    with ``hubs_only`` those of ``large`` bands with a node that has many links. None if no band
+    can hold any.
+
+    A band in one block was connected as far as its candidates were confirmed, so it can only
+    hold such a pair if it holds a candidate that failed and whose nodes are still apart.
+    """
+    grouped = nodes.join(groups, "node", "left").select("node", "bands", "sig", F.xxhash64(F.coalesce("root", "node")).alias("group"))
+    keys = large
+    if not hubs_only:
+        ends = grouped.select("node", "group")
+        apart = (tried.join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b").where("of_a <> of_b")
+                 .select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        keys = keys.unionByName(nodes.join(apart, "node").select(F.explode("bands").alias("key"))).distinct()
+    banded = grouped.select("node", "sig", "group", F.explode("bands").alias("key")).join(keys, "key", "left_semi")
+    sizes = banded.groupBy("key", "group").count().groupBy("key").agg(
+        F.sum("count").alias("n"), F.count(F.lit(1)).alias("groups"), F.max_by("group", "count").alias("largest"))
+    sizes = stored(spark, sizes.where("groups > 1").select("key", "largest", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-bands")
+    if sizes.isEmpty():
+        return None
+    banded = banded.join(sizes, "key")
+    if hubs_only:
+        hubs = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+                .where(F.col("count") >= HUB * BLOCK).select("node"))
+        travelling = banded.join(hubs, "node", "left_semi")
+    else:  # of two groups, one is not the largest
+        travelling = banded.where("group <> largest")
+    home = banded.select("key", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(False).alias("travels"), "node", "sig", "group")
+    away = travelling.select("key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
+                             F.lit(True).alias("travels"), "node", "sig", "group")
+    met = home.unionByName(away).repartition("key", "block").sortWithinPartitions("key", "block", "travels")
+    found = met.mapInPandas(_pairs_between(threshold), "a binary, b binary").distinct()
+    return stored(spark, found.join(tried, ["a", "b"], "left_anti"), "pairs-left")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id, kept, group`` for every row of ``docs``.
+
+    Documents whose sets of five-word shingles have a Jaccard similarity of ``threshold`` or
+    more are linked; ``component_id`` is the smallest doc_id that can be reached over links
+    and ``kept`` is true for its document. ``group`` identifies the group (null without
+    words). Texts without words are linked with nothing. Rows with a null doc_id take part
+    and never give the component_id unless all of a group are null.
+    """
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    features = stored(spark, rows.mapInPandas(
+        _features, "doc_id bigint, text_hash bigint, n_shingles bigint, node binary, bands array<bigint>, sig binary"),
+        "shingle-signatures")
+    nodes = (features.where("node is not null").groupBy("node")
+             .agg(F.first("bands").alias("bands"), F.first("sig").alias("sig"), F.min("n_shingles").alias("n"),
+                  F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("one")))
+    nodes = stored(spark, nodes, "shingle-sets")
+    banded = nodes.select("bands", "node", "sig", F.posexplode("bands").alias("band", "key"))
+    large = stored(spark, banded.groupBy("key").count().where(F.col("count") > BLOCK).select("key"), "large-bands")
+    # Range partitions split a band that fills several blocks, and no other. The second key orders
+    # its nodes by the next band and, where that is the same too, at random.
+    following = F.get("bands", (F.col("band") + 1) % BANDS)
+    at_random = F.xxhash64("key", "node").bitwiseAND((1 << 20) - 1)
+    spread = F.when(F.col("large"), following.bitwiseAND(-1 << 20).bitwiseOR(at_random)).otherwise(0)
+    banded = banded.join(large.withColumn("large", F.lit(True)), "key", "left").select("key", "node", "sig", spread.alias("spread"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_bands = banded.repartitionByRange(tasks, "key", "spread").sortWithinPartitions("key", "spread")
+    pairs = sorted_bands.mapInPandas(_candidates(threshold), "a binary, b binary").distinct()
+    pairs = stored(spark, pairs, "candidate-pairs")
+    links = _confirmed(spark, rows, nodes, pairs, threshold)
+    groups = group_links(spark, links)
+    for hubs_only in (True, False):
+        more = _pairs_left(spark, nodes, groups, large, pairs, links, threshold, hubs_only)
+        if more is None or more.isEmpty():
+            continue
+        new = _confirmed(spark, rows, nodes, more, threshold)
+        pairs = pairs.unionByName(more)
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            groups = group_links(spark, links)
     rooted = (nodes.select("node", "one.doc_id").join(groups, "node", "left")
               .select("node", "doc_id", F.coalesce("root", "node").alias("group")))
     least = rooted.groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -104,6 +104,21 @@ def test_links_survive_in_a_band_of_many_blocks(spark, monkeypatch):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
 
 
+def test_variants_are_linked_to_an_original_in_another_block(spark, monkeypatch):
+    """Made-up variants, many times more than a block holds, each close to the original alone."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    r = random.Random(4)
+    base = sentence(6, 400).split()
+    rows = [(0, " ".join(base), None, None)]
+    for i in range(1, 400):
+        own = list(base)
+        for at in r.sample(range(0, 400, 8), 6):
+            own[at] = f"v{i}x{at}"
+        rows.append((i, " ".join(own), None, None))
+    found = near_duplicates.near_duplicates(spark, documents(spark, rows), 0.85).collect()
+    assert {x.component_id for x in found} == {0}
+
+
 def test_links_grouped_by_many_tasks_equal_one_group(spark):
     ids = [i.to_bytes(4, "big") for i in range(300)]
     links = [(bytearray(ids[i]), bytearray(ids[i + 1])) for i in range(299) if i % 100 != 99]
