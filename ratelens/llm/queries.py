@@ -19,8 +19,8 @@ from ratelens.llm.packing import pack
 from ratelens.llm.page_text import extract_pages
 from ratelens.llm.quality_rules import judge
 from ratelens.llm.repeated_lines import drop_repeated_lines
-from ratelens.llm.repeated_passages import find_repeated_passages
-from ratelens.llm.tables import table
+from ratelens.llm.repeated_passages import cut_passages, find_repeated_passages
+from ratelens.llm.tables import stored, table
 from ratelens.llm.vector_graph import nearest_vectors as find_nearest_vectors
 
 
@@ -91,8 +91,14 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of a document that another document holds too."""
-    return find_repeated_passages(spark, table(spark, folder, "documents"))
+    """Every passage of a document that another document holds too, with the length and a digest
+    of what the document keeps once passages of earlier documents are cut out."""
+    docs = table(spark, folder, "documents")
+    passages = stored(spark, find_repeated_passages(spark, docs), "passages")
+    listed = docs.join(passages.select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = cut_passages(listed, passages).select(
+        "doc_id", "text_hash", F.length("text").cast("bigint").alias("kept_chars"), F.sha2("text", 256).alias("kept_sha256")).distinct()
+    return passages.join(kept, ["doc_id", "text_hash"]).drop("text_hash")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,9 +87,11 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def find_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``doc_id, start, end, n_words, first_doc_id`` for each passage that another document
-    holds too. ``start`` and ``end`` are character positions; ``first_doc_id`` is the smallest
-    doc_id that holds a part of it, which may be the document itself.
+    """``doc_id, text_hash, start, end, n_words, first_doc_id`` for each passage that another
+    document holds too. ``start`` and ``end`` are character positions; ``first_doc_id`` is the
+    smallest doc_id that holds a part of it, which may be the document itself. A passage of
+    ``min_words`` is split where the document starts or ceases to be the first that holds it, so
+    every part is either first found here or wholly in documents before.
 
     Documents without such a passage do not appear. Repeats within one document do not count.
     Null and empty texts have no passages, and rows with a null doc_id are passed over.
@@ -102,20 +104,30 @@ def find_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
     shared = stored(spark, shared, "shared-chunks")
     found = chunks.join(shared, "digest").distinct()
     order = Window.partitionBy("doc_id", "text_hash").orderBy("chunk")
-    runs = found.withColumn("run", F.col("chunk") - F.row_number().over(order))
-    return (runs.groupBy("doc_id", "text_hash", "run")
+    own = found.withColumns({"run": F.col("chunk") - F.row_number().over(order), "own": F.col("first") == F.col("doc_id")})
+    alike = Window.partitionBy("doc_id", "text_hash", "own").orderBy("chunk")
+    whole = Window.partitionBy("doc_id", "text_hash", "run")
+    parts = own.withColumns({"part": F.col("chunk") - F.row_number().over(alike), "run_words": F.sum("words").over(whole)})
+    return (parts.where(F.col("run_words") >= min_words).groupBy("doc_id", "text_hash", "own", "part")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
                  F.min("first").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words).select("doc_id", "start", "end", "n_words", "first_doc_id"))
+            .select("doc_id", "text_hash", "start", "end", "n_words", "first_doc_id"))
 
 
-def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``doc_id, text`` with each repeated passage cut out of all documents but the first."""
-    gone = (find_repeated_passages(spark, docs, min_words).where("first_doc_id < doc_id")
-            .groupBy(F.col("doc_id").alias("d")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("gone")))
+def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, text`` of every row of ``docs`` without those ``passages`` that an earlier
+    document holds; ``text_hash`` is that of the whole text."""
+    gone = (passages.where("first_doc_id < doc_id").groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
+            .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("gone")))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at"))
     kept = F.aggregate("gone", start, lambda a, x: F.struct(
         F.concat(a["text"], F.substring(F.col("text"), a["at"] + 1, x["start"] - a["at"])).alias("text"), x["end"].alias("at")),
         lambda a: F.concat(a["text"], F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
-    return (docs.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("d"), "left")
-            .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return (rows.join(gone, (F.col("doc_id") == F.col("d")) & (F.col("text_hash") == F.col("h")), "left")
+            .select("doc_id", "text_hash", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")))
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """``doc_id, text`` with each repeated passage cut out of all documents but the first."""
+    return cut_passages(docs, find_repeated_passages(spark, docs, min_words)).select("doc_id", "text")

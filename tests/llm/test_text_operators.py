@@ -279,6 +279,16 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert left[1] == text[1] and left[3] == text[3] and len(left[2]) < len(text[2]) - 150 and left[4] is None
 
 
+def test_overlapping_passages_stay_in_their_own_first_documents(spark):
+    a, b, c = (sentence(i, 70) for i in (81, 82, 83))
+    rows = {3: f"{a} {b}", 5: f"{a} {b} {c}", 9: f"{b} {c}"}
+    left = {r.doc_id: r.text for r in repeated_passages.without_repeated_passages(
+        spark, documents(spark, [(i, t, None, None) for i, t in rows.items()])).collect()}
+    middle = " ".join(c.split()[20:50])
+    assert left[3] == rows[3] and middle in left[5] and middle not in left[9]
+    assert " ".join(a.split()[20:50]) not in left[5]
+
+
 # Licenses
 
 def test_license_phrases_and_notices(spark):
