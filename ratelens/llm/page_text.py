@@ -5,8 +5,9 @@ Pages of one host share a layout, so they can tell each other where the article
 1. every page scores its containers by the text they hold directly, less link text;
 2. it votes for the path to its best one: tags and classes, with digits taken out;
 3. votes are summed per host and path, and the path with the most wins;
-4. every page is read again, and the text below the winning path is its main text. A page
-   that has no such container uses its own best one.
+4. every page is read again, and the text below the winning path is its main text, or below the
+   nearest article or main around it, where heading and lead often stand. A page that has no
+   such container uses its own best one.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
 left out by tag and by class or id.
@@ -41,6 +42,9 @@ NO_ARTICLE = re.compile(
     r"site-?header|page-?header|masthead|topbar|share|sharing|social|related|recommend\w*|newsletter|subscribe|login|"
     r"search|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
 
+#: Class words that say what stands inside an element, not what it is.
+HOLDS = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|with|without|no)[_-]\S*", re.I)
+
 
 def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     """The blocks of text in page order: (path of containers, text, characters in links)."""
@@ -89,7 +93,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[4])} if "=" in m[4] else {}
             inside = any(t in ("article", "main") for t, _, _ in stack)
             out = (tag in LEFT_OUT or tag == "header" and not inside
-                   or tag not in ("html", "body", "main", "article") and any(NO_ARTICLE.search(v) for v in names.values()))
+                   or tag not in ("html", "body", "main", "article") and any(NO_ARTICLE.search(v) and NO_ARTICLE.search(HOLDS.sub("", v)) for v in names.values()))
             if not m[4].rstrip().endswith("/"):
                 classes = re.sub(r"\d+", "", names.get("class", "")).split()
                 stack.append((tag, ".".join([tag, *sorted(classes)]), out))
@@ -113,11 +117,18 @@ def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]
     return max(scores, key=lambda p: (scores[p], p)) if scores else None
 
 
+def article_around(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the nearest article or main that holds ``path``; ``path`` itself without one."""
+    ends = [i for i, step in enumerate(path, 1) if step.split(".")[0] in ("article", "main")]
+    return path[: ends[-1]] if ends else path
+
+
 def main_text(html: str | None, winner: str | None) -> str:
-    """The text below the path ``winner``, or below the page's own best path without it."""
+    """The text of the article at the path ``winner``, or at the page's own best path without it."""
     found = blocks(html)
     for path in (tuple(winner.split(">")) if winner else None, best_path(found)):
         if path is not None:
+            path = article_around(path)
             text = "\n".join(t for p, t, _ in found if p[: len(path)] == path)
             if text:
                 return text

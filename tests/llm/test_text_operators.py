@@ -265,6 +265,18 @@ def test_pages_of_a_host_agree_on_the_article(spark):
     assert (found[10], found[11], found[12], found[13]) == ("", "plain text < 5 < 6", "", "a\nb")
 
 
+def test_text_beside_the_winning_container_belongs_to_the_article():
+    page = "<body><article><h1>Title</h1><p>Lead</p><div class='entry-content'><p>{}</p></div></article><div><p>Else</p></div></body>"
+    text = sentence(5, 40)
+    found = page_text.blocks(page.format(text))
+    assert page_text.main_text(page.format(text), ">".join(page_text.best_path(found))) == f"Title\nLead\n{text}"
+
+
+def test_a_wrapper_with_a_sidebar_is_no_sidebar():
+    page = "<div class='layout has-sidebar'><article><p>Text</p></article><div class='left-sidebar'><p>Else</p></div></div>"
+    assert [t for _, t, _ in page_text.blocks(page)] == ["Text"]
+
+
 # Passages
 
 def test_passages_are_found_wherever_they_stand(spark):
