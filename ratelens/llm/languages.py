@@ -157,13 +157,14 @@ def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The labels, one per row of ``scores``, with the largest sum of scores less
     ``penalty`` for every change of label.
 
-    The best constant labelling is optimal when no stretch of rows gains more than one
-    penalty by any other label; this is tested first, for all rows at once.
+    The best constant labelling is optimal when no stretch of rows gains more than half a
+    penalty by any other label, as two stretches need one change at least; this is tested
+    first, for all rows at once.
     """
     best = int(scores.sum(axis=0).argmax())
     gain = np.cumsum(scores - scores[:, best: best + 1], axis=0, dtype=np.float64)
     before = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), gain[:-1]]), axis=0)
-    if (gain - before).max() <= penalty:
+    if (gain - before).max() <= penalty / 2:
         return np.full(len(scores), best)
     value, came = scores[0].astype(float).tolist(), []
     for row in scores[1:].tolist():

@@ -226,6 +226,11 @@ def test_viterbi_equals_trying_all_labellings():
         assert value(languages.viterbi(scores, 2.5)) == pytest.approx(max(map(value, product(range(3), repeat=6))))
 
 
+def test_viterbi_prefers_two_languages_to_the_second_best_of_both():
+    scores = np.array([[0.0, -20, -9], [-20, 0, -9]])
+    assert languages.viterbi(scores, 10).tolist() == [0, 1]
+
+
 # Quality rules
 
 def test_text_statistics_and_adaptive_limits(spark):
