@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.tables import stored
 
-#: Statistic: the smallest distance between quartiles that is assumed.
-SHARES = {"symbol_share": 0.01, "dup_line_share": 0.1, "repeat_share": 0.05, "word_length": 0.5}
+#: Statistic: the smallest distance between quartiles that is assumed. Times the spread it has to
+#: stay well below what the base rules reject, or the limit could never act.
+SHARES = {"symbol_share": 0.01, "dup_line_share": 0.05, "repeat_share": 0.01, "word_length": 0.5}
 
 
 def _let(value: Column, body) -> Column:

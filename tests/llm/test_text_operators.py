@@ -243,6 +243,19 @@ def test_text_statistics_and_adaptive_limits(spark):
     assert found[1].n_words == 0 and found[1].base_failed and found[5].n_symbols == 3
 
 
+def test_each_adaptive_limit_rejects_an_outlier_by_itself(spark):
+    rows = [(i, "\n".join(sentence(100 * i + k, 12) for k in range(10)), "en", "a") for i in range(10, 90)]
+    again = sentence(9001, 12)
+    rows += [(100, sentence(9002, 60).replace(" ", "# "), "en", "a"),
+             (101, "\n".join(x for k in range(8) for x in (sentence(9100 + k, 30), "one")), "en", "a"),
+             (102, f"{again} {sentence(9003, 100)} {again} {sentence(9004, 100)}", "en", "a"),
+             (103, " ".join(w * 3 for w in sentence(9005, 60).split()), "en", "a")]
+    found = {r.doc_id: r for r in quality_rules.judge(spark, documents(spark, rows)).collect()}
+    assert all(found[i].kept for i in range(10, 90))
+    assert not any(found[i].kept or found[i].base_failed for i in range(100, 104))
+    assert [found[i].n_dup_lines for i in (100, 102, 103)] == [0, 0, 0] and found[101].n_repeat_words == 0
+
+
 def test_repeated_words_equal_a_plain_count(spark):
     r = random.Random(3)
     texts = [[r.choice("abc") for _ in range(n)] for n in range(0, 60, 3)]
