@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.llm.fingerprints import simhash_groups
 from ratelens.llm.languages import UNDETERMINED, identify_languages, train
 from ratelens.llm.licenses import scan_licenses
 from ratelens.llm.mixing import mix_sources
@@ -105,3 +106,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector, searched among all."""
     vectors = table(spark, folder, "embeddings")
     return find_nearest_vectors(spark, vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of documents close to it."""
+    found = simhash_groups(spark, table(spark, folder, "documents"))
+    shown = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", shown.alias("fingerprint"), "component_id")
