@@ -19,6 +19,7 @@ from ratelens.llm.near_duplicates import near_duplicates as find_near_duplicates
 from ratelens.llm.packing import pack
 from ratelens.llm.page_text import extract_pages
 from ratelens.llm.quality_rules import judge
+from ratelens.llm.ranked_search import ranked_search
 from ratelens.llm.repeated_lines import drop_repeated_lines
 from ratelens.llm.repeated_passages import cut_passages, find_repeated_passages
 from ratelens.llm.tables import stored, table
@@ -113,3 +114,8 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash_groups(spark, table(spark, folder, "documents"))
     shown = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", shown.alias("fingerprint"), "component_id")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its terms."""
+    return ranked_search(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
