@@ -18,6 +18,7 @@ from ratelens.llm.mixing import mix_sources
 from ratelens.llm.near_duplicates import near_duplicates as find_near_duplicates
 from ratelens.llm.packing import pack
 from ratelens.llm.page_text import extract_pages
+from ratelens.llm.phrases import characteristic_phrases
 from ratelens.llm.quality_rules import judge
 from ratelens.llm.ranked_search import ranked_search
 from ratelens.llm.repeated_lines import drop_repeated_lines
@@ -119,3 +120,8 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by its terms."""
     return ranked_search(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return characteristic_phrases(spark, table(spark, folder, "documents"))
