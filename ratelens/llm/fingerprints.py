@@ -136,6 +136,8 @@ def _links_of_visitors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             if not place[a, 2]:
                 home.append((prints[a:b], pivot_distances(prints[a:b]), group[a:b].copy()))
                 continue
+            if not home:  # a block may have no node of its own
+                continue
             if len(home) > 1:
                 home = [tuple(np.concatenate(x) for x in zip(*home))]
             own, table, of = home[0]  # groups of residents, kept up to date with the links found
