@@ -36,8 +36,12 @@ from ratelens.operators.ranking import positions
 LONGEST = 5
 #: Phrases in one trie.
 NODES = 4_000_000
-#: Positions whose candidates are counted together.
-COUNTED = 1 << 22
+#: Candidates that a task counts together.
+COUNTED = 1 << 21
+#: Different words that a task counts together.
+COUNTED_WORDS = 300_000
+#: Positions that take their steps at once.
+SPAN = 1 << 19
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z in lower case; a tab is a blank, and every break a full stop.
 _FOLDED = bytes(bytes(range(256)).lower().translate(bytes.maketrans(b"\t" + _BREAKS, b" " + b"." * len(_BREAKS))))
@@ -66,7 +70,7 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = counts.setdefault(lang, Counter())
             for part in word_lists((text or b"").translate(_BLANKED)):
                 found.update(part)
-        if sum(map(len, counts.values())) > COUNTED // 4:
+        if sum(map(len, counts.values())) > COUNTED_WORDS:
             yield from rows()
     yield from rows()
 
@@ -179,11 +183,9 @@ def _counted(spark: SparkSession, numbered: DataFrame, shorter: DataFrame, n_sho
 
             held: list[np.ndarray] = []
             for batch in batches:
-                ends = np.cumsum(batch["ids"].map(len).to_numpy()) // (4 * COUNTED)
-                for _, some in batch["ids"].groupby(ends):
-                    ids = np.frombuffer(b"".join(some), "<i4")
-                    if len(ids) >= size:
-                        held.append(candidates(ids))
+                ids = np.frombuffer(b"".join(batch["ids"]), "<i4")
+                for start in range(0, len(ids) - size + 1, SPAN):
+                    held.append(candidates(ids[start: start + SPAN + size - 1]))
                     if sum(map(len, held)) > COUNTED:
                         yield summed(held)
                         held = []
@@ -202,6 +204,7 @@ def _counted(spark: SparkSession, numbered: DataFrame, shorter: DataFrame, n_sho
 
         counts = numbered.mapInPandas(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         counts = stored(spark, counts.select(path_of("code").alias("path"), "n"), "phrases")
+        shared.unpersist()
         found = counts if found is None else found.unionByName(counts)
     return found
 

@@ -52,6 +52,7 @@ def rows():
 def test_phrases_equal_those_of_a_plain_count(spark, rows, monkeypatch, nodes, counted, k):
     monkeypatch.setattr(phrases, "NODES", nodes)
     monkeypatch.setattr(phrases, "COUNTED", counted)
+    monkeypatch.setattr(phrases, "SPAN", counted)
     docs = spark.createDataFrame([(t, lang, "x", "y", "z") for t, lang in rows + rows[:20]], SCHEMA).repartition(3)
     found = sorted(tuple(r) for r in phrases.characteristic_phrases(spark, docs, min_count=12, k=k).collect())
     assert found == plain(rows + rows[:20], 12, k)
