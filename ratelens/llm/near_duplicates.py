@@ -7,52 +7,43 @@ A document is its set of word shingles. The steps:
    order, and a position keeps the smallest (rank + fraction) any shingle gives it. Ranks are
    handed out in rounds; once every position holds a value below the next rank, no further
    round can change anything and the document is done.
-3. Nodes that agree on all rows of a band meet in a sorted stream, in blocks of bounded size.
-   Within a block, signatures are compared with each other at once, and the most similar
-   pairs that connect the block (its maximum spanning forest) become candidates. Pairs of a
-   block that the forest leaves out are connected through more similar ones, so candidates
-   grow with a group's size, not with its square. Where a candidate may turn out too
-   dissimilar, further forests without a pair in common give other ways to connect, and so do
-   pairs with the most central nodes: variants of one original may each be close to it alone.
-   Nodes of a band that fills several blocks are ordered by another band, which keeps
-   similar ones together.
-4. Candidates are confirmed on the full shingle sets.
+3. Nodes that agree on all rows of a band share a key. Only keys with several nodes go on, and
+   of keys with the same nodes only one. Where nodes meet, their signatures say which may be
+   similar enough; those are clusters of candidates.
+4. The full shingle sets of a cluster's nodes come together once, and are compared there.
 5. Confirmed links are grouped by union-find, first within parts of the links, then between
    the groups that share a node.
-6. Pairs that meet in a band but are still in different groups are looked for in all blocks of
-   the band: first between nodes with many links and all others, which joins the variants of
-   one original however many there are; then between all that are left. Every such pair that
-   may be similar enough is confirmed, so no link between two nodes of a band is missing.
+
+Steps 3 and 4 connect nodes in the same way. A key's or cluster's nodes are dealt over blocks of
+bounded size. Within a block, only links that join two groups are passed on, so links grow with
+the nodes and not with their pairs. Where there are several blocks, the node with most links of
+each then visits all others, which joins the variants of one original, and after that every
+node that is not in the largest group does. So each pair is compared, unless it is in one
+group already.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelens.llm.grouping import Groups, group_links
 from ratelens.llm.tables import stored
 
 POSITIONS = 127  # a prime, so that steps of any size visit all positions
 BANDS, ROWS = 25, 5
 #: Signatures compared with each other at once.
 BLOCK = 4096
-#: Links grouped by one task.
-LINKS_A_TASK = 2_000_000
+#: Shingles of the full sets compared with each other at once.
+BLOCK_ITEMS = 1_000_000
 #: Estimated similarity may fall short of the threshold by so much (over four deviations).
 SLACK = 0.14
-#: An estimate this far above the threshold (about three deviations) counts as certain.
-SURE = 0.1
-#: Spanning forests of a block whose candidates are not all sure.
-FORESTS = 3
-#: Central signatures that all others of such a group are paired with.
-CENTRES = 2
-#: A node is central to its group from this share of a block in links.
-HUB = 1 / 32
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -138,256 +129,162 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out.astype({"doc_id": "Int64"})
 
 
-def _forest(sigs: np.ndarray, least: float, used: dict[int, list[int]]) -> list[tuple[int, int, float]]:
-    """The maximum spanning forest over pairs of signatures that agree in a share ``least`` of
-    their positions, without pairs in ``used`` (Prim's algorithm; each step compares one
-    signature with all others). Gives each pair with its share."""
-    n = len(sigs)
-    best, parent = np.full(n, -1.0), np.zeros(n, np.int64)
-    left, edges = np.ones(n, bool), []
-    same = np.empty(n)
-    at = 0
-    while True:
-        left[at] = False
-        rest = np.flatnonzero(left)
-        if not len(rest):
-            return edges
-        same[rest] = (sigs[rest] == sigs[at]).mean(axis=1)
-        same[used.get(at, [])] = -1
-        closer = rest[same[rest] > best[rest]]
-        best[closer], parent[closer] = same[closer], at
-        at = int(rest[best[rest].argmax()])
-        if best[at] >= least:
-            edges.append((int(parent[at]), at, float(best[at])))
-
-
-def _central(sigs: np.ndarray, least: float, edges: list[tuple[int, int, float]]) -> list[tuple[int, int]]:
-    """Pairs of each signature with the ``CENTRES`` most central ones of its tree in ``edges``:
-    those that agree with most others, summed over the positions."""
-    trees: dict[int, list[int]] = {}
-    for x, y, _ in edges:  # a parent comes before its children
-        tree = trees.setdefault(x, [x])
-        tree.append(y)
-        trees[y] = tree
-    pairs = []
-    for members in {id(t): np.array(t) for t in trees.values()}.values():
-        own = sigs[members]
-        agree = sum(np.bincount(column, minlength=256)[column] for column in own.T)
-        for centre in np.argsort(-agree, kind="stable")[:CENTRES]:
-            near = (own == own[centre]).mean(axis=1) >= least
-            near[centre] = False
-            pairs += [(int(members[centre]), int(x)) for x in members[near]]
-    return pairs
-
-
-def connecting_pairs(sigs: np.ndarray, threshold: float, forests: int = FORESTS) -> list[tuple[int, int]]:
-    """Pairs of signatures to confirm: a maximum spanning forest and, while it holds pairs that
-    may fail, pairs with central signatures and further forests over the remaining pairs."""
-    pairs: list[tuple[int, int]] = []
-    used: dict[int, list[int]] = {}
-    first = None
-    for _ in range(forests):
-        edges = _forest(sigs, threshold - SLACK, used)
-        first = first or edges
-        pairs += [(x, y) for x, y, _ in edges]
-        if len(pairs) == len(sigs) * (len(sigs) - 1) // 2 or all(share >= threshold + SURE for _, _, share in edges):
-            break
-        for x, y, _ in edges:
-            used.setdefault(x, []).append(y)
-            used.setdefault(y, []).append(x)
-    else:
-        pairs += _central(sigs, threshold - SLACK, first)
-    return list({(min(p), max(p)): None for p in pairs})
-
-
-def _candidates(threshold: float):
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Candidate pairs from a stream sorted by band key."""
-        def of(group: pd.DataFrame) -> pd.DataFrame | None:
-            edges: list[tuple[int, int]] = []
-            sigs = np.frombuffer(b"".join(group["sig"]), np.uint8).reshape(len(group), -1)
-            keys = group["key"].to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
-            for a, b in zip(cuts, cuts[1:]):
-                for c in range(a, b, BLOCK):
-                    d = min(b, c + BLOCK)
-                    if d - c > 1:
-                        edges += [(x + c, y + c) for x, y in connecting_pairs(sigs[c:d], threshold)]
-            if edges:
-                node = group["node"].to_numpy()
-                both = [sorted((bytes(node[x]), bytes(node[y]))) for x, y in edges]
-                return pd.DataFrame(both, columns=["a", "b"])
-            return None
-
-        held: list[pd.DataFrame] = []
+class SimilarSignatures:
+    """Signatures that others are compared with."""
+
+    def __init__(self, signatures: list[bytes], threshold: float):
+        self.own, self.least = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1), threshold - SLACK
+
+    def near(self, signature: bytes) -> np.ndarray:
+        """For each signature, whether its set may be similar enough to that of ``signature``."""
+        return (self.own == np.frombuffer(signature, np.uint8)).mean(axis=1) >= self.least
+
+
+class SimilarSets:
+    """Sets of 64-bit hashes (sorted, not empty) that others are compared with."""
+
+    def __init__(self, sets: list[bytes], threshold: float):
+        self.sizes, self.threshold = np.array([len(s) // 8 for s in sets]), threshold
+        self.known, self.items = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def near(self, other: bytes) -> np.ndarray:
+        """For each set, whether its Jaccard similarity with ``other`` reaches the threshold."""
+        items = np.frombuffer(other, np.uint64)
+        at = np.minimum(np.searchsorted(self.known, items), len(self.known) - 1)
+        shared = np.zeros(len(self.known), np.int8)
+        shared[at[self.known[at] == items]] = 1
+        common = np.add.reduceat(shared[self.items], self.starts, dtype=np.int64)
+        return common >= self.threshold * (self.sizes + len(items) - common) - 1e-9
+
+
+class Block:
+    """The nodes at home in one block, with their groups."""
+
+    def __init__(self, rows: list, similar):
+        self.nodes, self.similar = [r.node for r in rows], similar([r.value for r in rows])
+        self.group, self.merged = np.array([r.group for r in rows]), Groups()
+
+    def visit(self, row) -> tuple[list[tuple], int]:
+        """Links of ``row`` to one node of every other group that it belongs to, and the number of
+        nodes it is close to."""
+        mine = self.merged.root(int(row.group))
+        close = self.similar.near(row.value)
+        others = np.flatnonzero(close & (self.group != mine))
+        groups, first = np.unique(self.group[others], return_index=True)
+        for group in groups.tolist():
+            self.merged.join(group, mine)
+        if len(groups):
+            self.group[np.isin(self.group, np.append(groups, mine))] = self.merged.root(mine)
+        return [(row.node, self.nodes[i]) for i in others[first]], int(close.sum())
+
+
+def _links(similar, visits: bool):
+    """Links of the nodes in each block, from a stream sorted by key, block and whether a row visits:
+    those of visitors or, without ``visits``, those among the nodes at home. The latter add a
+    link of the node with most links to itself."""
+
+    def at_home(rows: list) -> list[tuple]:
+        if visits or len(rows) < 2:
+            return []
+        block, links, most, centre = Block(rows, similar), [], 0, None
+        for row in rows:
+            if (block.group == block.group[0]).all():
+                break
+            found, close = block.visit(row)
+            links += found
+            if close > most:
+                most, centre = close, row.node
+        return links + [(centre, centre)] if links else []
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        here, rows, block = None, [], None
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) < BLOCK:
-                continue
-            group = pd.concat(held, ignore_index=True)
-            keys = group["key"].to_numpy()
-            last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
-            if len(group) - last >= BLOCK:  # one key fills the block
-                last = len(group) - (len(group) - last) % BLOCK
-            if last:
-                found = of(group[:last])
-                if found is not None:
-                    yield found
-            held = [group[last:]]
-        if held and len(group := pd.concat(held, ignore_index=True)):
-            found = of(group)
-            if found is not None:
-                yield found
-
-    return pairs
-
-
-def _pairs_between(threshold: float):
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pairs of travelling nodes with nodes of other groups at home in a block, from a
-        stream sorted by key, block and whether the node travels."""
-        at, home = None, []
-        for batch in batches:
-            sigs = np.frombuffer(b"".join(batch["sig"]), np.uint8).reshape(len(batch), -1)
-            node, group = batch["node"].to_numpy(), batch["group"].to_numpy()
-            place = batch[["key", "block", "travels"]].astype("int64").to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1, [len(place)]])
-            found: list[list[bytes]] = []
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                if at != (here := tuple(place[a, :2])):
-                    at, home = here, []
-                if not place[a, 2]:
-                    home.append((sigs[a:b], node[a:b], group[a:b]))
+            found = []
+            for row in batch.itertuples(index=False):
+                if here != (row.key, row.block):
+                    found += at_home(rows)
+                    here, rows, block = (row.key, row.block), [], None
+                if not row.visits:
+                    rows.append(row)
                     continue
-                if len(home) > 1:
-                    home = [tuple(np.concatenate(x) for x in zip(*home))]
-                for own, names, groups in home:
-                    for i in range(a, b):
-                        others = np.flatnonzero(groups != group[i])
-                        near = others[(own[others] == sigs[i]).mean(axis=1) >= threshold - SLACK]
-                        found += [sorted((bytes(node[i]), bytes(x))) for x in names[near]]
+                if rows:  # a block may have no node of its own
+                    block = block or Block(rows, similar)
+                    found += block.visit(row)[0]
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
+        if found := at_home(rows):
+            yield pd.DataFrame(found, columns=["a", "b"])
 
-    return pairs
+    return links
 
 
-def _union(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over the links of one task: every node with the smallest of its group."""
-    parent: dict[bytes, bytes] = {}
+def connected(spark: SparkSession, members: DataFrame, values, similar) -> DataFrame:
+    """``node, root`` for every node that is close to another one with the same key.
 
-    def root(x: bytes) -> bytes:
-        top = x
-        while parent[top] != top:
-            top = parent[top]
-        while parent[x] != top:
-            parent[x], x = top, parent[x]
-        return top
-
-    for batch in batches:
-        for a, b in zip(map(bytes, batch["a"]), map(bytes, batch["b"])):
-            parent.setdefault(a, a)
-            parent.setdefault(b, b)
-            a, b = root(a), root(b)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    nodes = list(parent)
-    for i in range(0, len(nodes), 100_000):
-        part = nodes[i: i + 100_000]
-        yield pd.DataFrame({"node": part, "root": [root(x) for x in part]})
-
-
-def group_links(spark: SparkSession, links: DataFrame, links_a_task: int = LINKS_A_TASK, level: int = 0) -> DataFrame:
-    """``node, root`` for every node of ``links`` (a, b, binary ids): the smallest id that can be
-    reached from it.
-
-    Each task groups a bounded part of the links. Where a node got different roots from
-    different tasks, those roots belong together; they form a smaller table of links, which
-    is grouped in the same way.
+    ``members`` has ``key, blocks, node``: each key's nodes and the number of blocks they are dealt
+    over. ``values(nodes)`` adds the ``value`` that ``similar`` compares.
     """
-    tasks = -(-links.count() // links_a_task) or 1
-    spread = links.repartition(tasks) if level == 0 else links.repartition(tasks, F.xxhash64("a", F.lit(level)))
-    stars = stored(spark, spread.mapInPandas(_union, "node binary, root binary"), "groups")
-    if tasks == 1:
-        return stars
-    least = F.min("root").over(Window.partitionBy("node"))
-    firsts = stored(spark, stars.withColumn("least", least), "group-roots")
-    between = firsts.where("root <> least").select(F.col("least").alias("a"), F.col("root").alias("b")).distinct()
-    between = stored(spark, between, "group-links")
-    if between.isEmpty():
-        return stars.distinct()
-    merged = group_links(spark, between, links_a_task, level + 1).withColumnsRenamed({"node": "least", "root": "top"})
-    nodes = firsts.select("node", "least").distinct()
-    return nodes.join(merged, "least", "left").select("node", F.coalesce("top", "least").alias("root"))
-
-
-def _confirmed(spark: SparkSession, rows: DataFrame, nodes: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
+    block, columns = F.pmod(F.xxhash64("node", F.lit("block")), "blocks"), ["key", "block", "visits", "node", "group", "value"]
+
+    def met(rows: DataFrame, visits: bool) -> DataFrame:
+        placed = rows.select(*columns).repartition("key", "block").sortWithinPartitions("key", "block", "visits")
+        return stored(spark, placed.mapInPandas(_links(similar, visits), "a binary, b binary"), "links")
+
+    home = members.withColumns({"block": block, "visits": F.lit(False)})
+    links = met(values(home.withColumn("group", F.xxhash64("node"))), visits=False)
+    groups = group_links(spark, links)
+    several = stored(spark, home.where("blocks > 1"), "large-groups")
+    if several.isEmpty():
+        return groups
+    of_nodes = stored(spark, values(several.select("node").distinct()).select("node", "value"), "compared-values")
+    for centres in (True, False):
+        grouped = several.join(groups, "node", "left").withColumn("group", F.xxhash64(F.coalesce("root", "node"))).drop("root")
+        sizes = grouped.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"), F.count(F.lit(1)).alias("groups"))
+        grouped = grouped.join(sizes.where("groups > 1").select("key", "largest"), "key")
+        if centres:
+            away = grouped.join(links.where("a = b").select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+        else:  # of two groups, one is not the largest
+            away = grouped.where("group <> largest")
+        away = away.withColumns({"block": F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)), "visits": F.lit(True)})
+        rows = grouped.unionByName(away).join(of_nodes, "node")
+        more = met(rows, visits=True)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = group_links(spark, links)
+    return groups
+
+
+def candidate_clusters(spark: SparkSession, nodes: DataFrame, threshold: float) -> DataFrame:
+    """``node, root``: nodes (node, bands, sig) connected by shared bands and similar signatures."""
+    banded = nodes.select("node", F.explode("bands").alias("key"))
+    keys = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"), F.max("node").alias("last"),
+                                     F.bit_xor(F.xxhash64("node")).alias("all"))
+    keys = keys.where("n > 1").groupBy("n", "first", "last", "all").agg(F.min("key").alias("key"))
+    keys = stored(spark, keys.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "shared-bands")
+    members = stored(spark, banded.join(keys, "key").select("key", "blocks", "node"), "band-members")
+    return connected(spark, members, lambda rows: rows.join(nodes.select("node", F.col("sig").alias("value")), "node"),
+                     partial(SimilarSignatures, threshold=threshold))
+
+
+def confirmed_groups(spark: SparkSession, rows: DataFrame, nodes: DataFrame, clusters: DataFrame, threshold: float) -> DataFrame:
+    """``node, root``: nodes of one cluster connected by full shingle sets that are similar enough."""
 
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t).tobytes())
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ones = nodes.join(needed, "node").select("node", "one.*")
-    sets = (rows.withColumnRenamed("text_hash", "h").withColumnRenamed("doc_id", "d")
-            .join(ones, F.col("h").eqNullSafe(F.col("text_hash")) & F.col("d").eqNullSafe(F.col("doc_id")))
-            .select("node", full_set("text").alias("items")))
-    sets = stored(spark, sets, "full-sets")
-
-    @F.pandas_udf("boolean")
-    def linked(first: pd.Series, second: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(first, second):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            at = np.searchsorted(y, x)
-            common = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-            out.append(common >= threshold * (len(x) + len(y) - common) - 1e-9)
-        return pd.Series(out)
-
-    links = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-             .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
-             .where(linked("x", "y")).select("a", "b"))
-    return stored(spark, links, "links")
-
-
-def _pairs_left(spark: SparkSession, nodes: DataFrame, groups: DataFrame, large: DataFrame, tried: DataFrame,
-                links: DataFrame, threshold: float, hubs_only: bool) -> DataFrame | None:
-    """Pairs not ``tried`` that share a band, may be similar enough and are in different groups;
-    with ``hubs_only`` those of ``large`` bands with a node that has many links. None if no band
-    can hold any.
-
-    A band in one block was connected as far as its candidates were confirmed, so it can only
-    hold such a pair if it holds a candidate that failed and whose nodes are still apart.
-    """
-    grouped = nodes.join(groups, "node", "left").select("node", "bands", "sig", F.xxhash64(F.coalesce("root", "node")).alias("group"))
-    keys = large
-    if not hubs_only:
-        ends = grouped.select("node", "group")
-        apart = (tried.join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b").where("of_a <> of_b")
-                 .select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        keys = keys.unionByName(nodes.join(apart, "node").select(F.explode("bands").alias("key"))).distinct()
-    banded = grouped.select("node", "sig", "group", F.explode("bands").alias("key")).join(keys, "key", "left_semi")
-    sizes = banded.groupBy("key", "group").count().groupBy("key").agg(
-        F.sum("count").alias("n"), F.count(F.lit(1)).alias("groups"), F.max_by("group", "count").alias("largest"))
-    sizes = stored(spark, sizes.where("groups > 1").select("key", "largest", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-bands")
-    if sizes.isEmpty():
-        return None
-    banded = banded.join(sizes, "key")
-    if hubs_only:
-        hubs = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-                .where(F.col("count") >= HUB * BLOCK).select("node"))
-        travelling = banded.join(hubs, "node", "left_semi")
-    else:  # of two groups, one is not the largest
-        travelling = banded.where("group <> largest")
-    home = banded.select("key", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(False).alias("travels"), "node", "sig", "group")
-    away = travelling.select("key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
-                             F.lit(True).alias("travels"), "node", "sig", "group")
-    met = home.unionByName(away).repartition("key", "block").sortWithinPartitions("key", "block", "travels")
-    found = met.mapInPandas(_pairs_between(threshold), "a binary, b binary").distinct()
-    return stored(spark, found.join(tried, ["a", "b"], "left_anti"), "pairs-left")
+    texts = rows.select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "text")
+
+    def values(members: DataFrame) -> DataFrame:
+        ones = members.join(nodes.select("node", "one.*"), "node")
+        found = texts.join(ones, F.col("h").eqNullSafe(F.col("text_hash")) & F.col("d").eqNullSafe(F.col("doc_id")))
+        return found.withColumn("value", full_set("text")).drop("d", "h", "text", "doc_id", "text_hash")
+
+    sized = clusters.join(nodes.select("node", "n"), "node").withColumn("key", F.xxhash64("root"))
+    sizes = sized.groupBy("key").agg(F.ceil(F.sum("n") / BLOCK_ITEMS).alias("blocks"))
+    members = stored(spark, sized.select("key", "node").join(sizes, "key"), "clusters")
+    return connected(spark, members, values, partial(SimilarSets, threshold=threshold))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -407,29 +304,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
              .agg(F.first("bands").alias("bands"), F.first("sig").alias("sig"), F.min("n_shingles").alias("n"),
                   F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("one")))
     nodes = stored(spark, nodes, "shingle-sets")
-    banded = nodes.select("bands", "node", "sig", F.posexplode("bands").alias("band", "key"))
-    large = stored(spark, banded.groupBy("key").count().where(F.col("count") > BLOCK).select("key"), "large-bands")
-    # Range partitions split a band that fills several blocks, and no other. The second key orders
-    # its nodes by the next band and, where that is the same too, at random.
-    following = F.get("bands", (F.col("band") + 1) % BANDS)
-    at_random = F.xxhash64("key", "node").bitwiseAND((1 << 20) - 1)
-    spread = F.when(F.col("large"), following.bitwiseAND(-1 << 20).bitwiseOR(at_random)).otherwise(0)
-    banded = banded.join(large.withColumn("large", F.lit(True)), "key", "left").select("key", "node", "sig", spread.alias("spread"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_bands = banded.repartitionByRange(tasks, "key", "spread").sortWithinPartitions("key", "spread")
-    pairs = sorted_bands.mapInPandas(_candidates(threshold), "a binary, b binary").distinct()
-    pairs = stored(spark, pairs, "candidate-pairs")
-    links = _confirmed(spark, rows, nodes, pairs, threshold)
-    groups = group_links(spark, links)
-    for hubs_only in (True, False):
-        more = _pairs_left(spark, nodes, groups, large, pairs, links, threshold, hubs_only)
-        if more is None or more.isEmpty():
-            continue
-        new = _confirmed(spark, rows, nodes, more, threshold)
-        pairs = pairs.unionByName(more)
-        if not new.isEmpty():
-            links = links.unionByName(new)
-            groups = group_links(spark, links)
+    groups = confirmed_groups(spark, rows, nodes, candidate_clusters(spark, nodes, threshold), threshold)
     rooted = (nodes.select("node", "one.doc_id").join(groups, "node", "left")
               .select("node", "doc_id", F.coalesce("root", "node").alias("group")))
     least = rooted.groupBy("group").agg(F.min("doc_id").alias("component_id"))
