@@ -36,7 +36,7 @@ N_SCRIPTS = 12
 #: Subtracted from a word's score for languages not written in the word's script.
 OFF_SCRIPT = 20.0
 #: Letters handled at once, so memory stays bounded for texts of any length.
-SLICE = 1 << 19
+SLICE = 1 << 17
 
 _letters: np.ndarray | None = None
 
@@ -44,7 +44,8 @@ _letters: np.ndarray | None = None
 def _letter_table() -> np.ndarray:
     global _letters
     if _letters is None:
-        _letters = np.fromiter((chr(i).isalpha() for i in range(0x32000)), bool, 0x32000)
+        # Up to the last assigned ideograph; what lies beyond takes the last entry, which is no letter.
+        _letters = np.append(np.fromiter((chr(i).isalpha() for i in range(0x323B0)), bool, 0x323B0), False)
     return _letters
 
 
@@ -119,6 +120,12 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "scripts": [scripts[k].astype("<i8").tobytes() for k in grams]})
 
 
+def _added_up(parts: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one language from all tasks."""
+    sums = {c: [sum(np.frombuffer(p, "<i8") for p in parts[c]).astype("<i8").tobytes()] for c in ("grams", "scripts")}
+    return pd.DataFrame({"lang": parts["lang"].iloc[:1].tolist(), **sums})
+
+
 def train(labelled: DataFrame, docs_per_language: int = 1500, tasks: int = 12) -> LanguageModel:
     """A model from ``labelled`` (text, lang; optionally doc_id, which only picks the sample).
 
@@ -135,10 +142,11 @@ def train(labelled: DataFrame, docs_per_language: int = 1500, tasks: int = 12) -
     by = [c for c in ("doc_id",) if c in labelled.columns] or ["text"]
     chance = F.pmod(F.xxhash64(*by, F.lit("language sample")), F.lit(1_000_003)) / F.lit(1_000_003.0)
     sample = known.where(chance < F.element_at(share, F.col("lang"))).select("lang", "text")
-    parts = sample.repartition(tasks).mapInPandas(_counts, "lang string, grams binary, scripts binary").collect()
+    schema = "lang string, grams binary, scripts binary"
+    counts = sample.repartition(tasks).mapInPandas(_counts, schema).groupBy("lang").applyInPandas(_added_up, schema)
     grams = {k: np.zeros(len(ORDERS) * BUCKETS) for k in sizes}
     scripts = {k: np.zeros(N_SCRIPTS) for k in sizes}
-    for p in parts:
+    for p in counts.toLocalIterator():
         grams[p["lang"]] += np.frombuffer(p["grams"], "<i8")
         scripts[p["lang"]] += np.frombuffer(p["scripts"], "<i8")
     languages = tuple(sorted(k for k in sizes if scripts[k].sum()))

@@ -7,8 +7,10 @@ there are of each length, a table no longer than a sequence:
 1. patterns of few lengths that fill a sequence exactly are listed: pairs, and two to seven
    equal lengths with one that fills the rest;
 2. non-negative least squares finds how often to repeat each so that together they use up
-   the table; the counts are rounded down to what is there;
-3. what is left is packed by best fit, longest first.
+   the table; where patterns ask for more of a length than there is, all get less in proportion,
+   and the counts are rounded down;
+3. what is left is packed by best fit, longest first. Where best fit alone needs fewer
+   sequences, its plan is taken.
 
 The plan says, for each length, which numbered pieces go where; each piece finds its place
 by its number among the pieces of its length. No task needs to see the pieces together.
@@ -36,7 +38,7 @@ BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 RUNS = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 100_000
 
 
 class ByteTokenizer(dict):
@@ -54,7 +56,9 @@ class ByteTokenizer(dict):
         hidden = [b for b in range(256) if b not in shown]
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
         data = json.loads(vocabulary)
-        special = {t["content"] for t in data.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
+        self.added = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
+        self.added_ids = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in data["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
@@ -63,9 +67,14 @@ class ByteTokenizer(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        """The ids of ``text``. The file's added tokens are taken out whole, wherever they stand."""
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, RUNS.findall(text)))
+        found, at = [], 0
+        for token in self.added.finditer(text):
+            found += [*map(self.__getitem__, RUNS.findall(text, at, token.start())), self.added_ids[token[0]]]
+            at = token.end()
+        return b"".join([*found, *map(self.__getitem__, RUNS.findall(text, at))])
 
 
 #: The tokenizer a worker used last, by its vocabulary.
@@ -137,7 +146,13 @@ def fit_repeats(counts: np.ndarray, a: np.ndarray, k: np.ndarray, b: np.ndarray,
 
 
 def plan_packing(counts: np.ndarray) -> np.ndarray:
-    """Where the pieces go: rows (length, first number, first sequence, offset), sorted.
+    """The plan of :func:`plan_with` that needs fewer sequences: with or without patterns."""
+    return min((plan_with(counts, by_patterns) for by_patterns in (True, False)), key=lambda p: p[1])[0]
+
+
+def plan_with(counts: np.ndarray, by_patterns: bool) -> tuple[np.ndarray, int]:
+    """Where the pieces go, as rows (length, first number, first sequence, offset), sorted; and the
+    number of sequences.
 
     ``counts[n]`` is the number of pieces of length n; the last n is the sequence length. The
     pieces of a length numbered from ``first number`` up to the next row's go to sequences
@@ -154,8 +169,11 @@ def plan_packing(counts: np.ndarray) -> np.ndarray:
     place(size, int(left[size]), 0, 0)
     sequences = int(given[size])
     a, k, b = patterns(size)
-    if len(a) and left.any():
+    if by_patterns and len(a) and left.any():
         repeats = fit_repeats(left.astype(float), a, k, b)
+        asked = np.bincount(a, k * repeats, len(left)) + np.bincount(b, repeats, len(left))
+        share = np.minimum(1, left / np.maximum(asked, 1e-9))
+        repeats *= np.minimum(share[a], share[b])
         for i in np.argsort(-repeats, kind="stable"):
             n, times, rest = int(a[i]), int(k[i]), int(b[i])
             many = int(repeats[i])
@@ -184,7 +202,7 @@ def plan_packing(counts: np.ndarray) -> np.ndarray:
                 room[space].append((first + used, many - used))
             if space > n:
                 room[space - n].append((first, used))
-    return np.array(sorted(runs), dtype=np.int64).reshape(-1, 4)
+    return np.array(sorted(runs), dtype=np.int64).reshape(-1, 4), sequences
 
 
 def pack(spark: SparkSession, docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -64,35 +66,37 @@ def test_near_duplicates_follow_links_and_keep_one_of_each_group(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 10, 14, 15, 16]
 
 
-def test_pairs_to_confirm_leave_other_ways_to_connect():
-    rng = np.random.default_rng(8)
-    base = rng.integers(0, 100, 127).astype(np.uint8)
-    unsure = np.stack([np.where(rng.random(127) < 0.08, 200 + i, base) for i in range(9)])
-    pairs = near_duplicates.connecting_pairs(unsure, 0.8, forests=3)
-    assert len({tuple(sorted(p)) for p in pairs}) == len(pairs) > 16
-    parts = {i: sum(i in p for p in pairs) for i in range(9)}
-    assert min(parts.values()) >= 3  # no single failing pair cuts a signature off
-    assert len(near_duplicates.connecting_pairs(np.stack([base] * 9), 0.8)) == 8
-    assert near_duplicates.connecting_pairs(rng.integers(0, 250, (9, 127)), 0.8) == []
-
-
-def test_variants_close_to_their_original_alone_are_linked():
-    """Made-up variants: each differs from the original in words of its own, and from every
-    other variant in twice as many."""
-    rng = np.random.default_rng(3)
-    base = sentence(5, 400).split()
-    texts = [" ".join(base)]
-    for i in range(1500):
-        own = list(base)
-        for at in rng.choice(len(own), 5, replace=False):
-            own[at] = f"v{i}x{at}"
-        texts.append(" ".join(own))
-    sets = [near_duplicates.shingles(t) for t in texts]
-    sigs = np.stack([(near_duplicates._mix(near_duplicates.signature(s)) >> np.uint64(56)).astype(np.uint8) for s in sets])
-    paired = {b for a, b in near_duplicates.connecting_pairs(sigs, 0.85) if a == 0}
-    common = [len(np.intersect1d(sets[0], s)) for s in sets]
-    linked = {i for i, c in enumerate(common) if i and c >= 0.85 * (len(sets[0]) + len(sets[i]) - c)}
-    assert len(linked) == 1500 and linked <= paired
+def plain_components(rows, threshold):
+    """The smallest id reachable over all pairs that are similar enough."""
+    sets = {}
+    for i, text in rows:
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets[i] = {tuple(words[k: k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    root = {i: i for i in sets}
+    for i in sorted(sets):
+        for j in sorted(sets):
+            if j > i and len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j]) - 1e-9 and sets[i]:
+                a, b = sorted((root[i], root[j]))
+                root = {k: a if r == b else r for k, r in root.items()} if a != b else root
+    return root
+
+
+@pytest.mark.parametrize("block, items", [(4096, 1_000_000), (5, 900)])
+def test_near_duplicate_groups_equal_those_of_all_pairs(spark, monkeypatch, block, items):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ITEMS", items)
+    r = random.Random(11)
+    bases = [sentence(50 + i, 150).split() for i in range(4)]
+    rows = [(i, t) for i, t, _, _ in ODD if i is not None][:-1]
+    for i in range(20, 200):  # made-up copies with no, few or many changed words
+        text = list(r.choice(bases))
+        for _ in range(r.choice([0, 1, 2, 3, 5, 8, 20])):
+            text[r.randrange(len(text))] = f"w{r.randrange(5)}"
+        rows.append((i, " ".join(text)))
+    found = near_duplicates.near_duplicates(spark, documents(spark, [(i, t, None, None) for i, t in rows]), 0.8).collect()
+    want = plain_components(rows, 0.8)
+    assert {x.doc_id: x.component_id for x in found} == want
+    assert len(found) == len(rows) and {x.doc_id for x in found if x.kept} == set(want.values())
 
 
 def test_links_survive_in_a_band_of_many_blocks(spark, monkeypatch):
@@ -107,6 +111,7 @@ def test_links_survive_in_a_band_of_many_blocks(spark, monkeypatch):
 def test_variants_are_linked_to_an_original_in_another_block(spark, monkeypatch):
     """Made-up variants, many times more than a block holds, each close to the original alone."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ITEMS", 3000)
     r = random.Random(4)
     base = sentence(6, 400).split()
     rows = [(0, " ".join(base), None, None)]
@@ -195,7 +200,7 @@ def test_token_runs_equal_the_whole_text():
     vocabulary = {"<|end|>": 260, **{chr(b): i for i, b in enumerate([*range(33, 127), *range(161, 173), *range(174, 256)])}}
     vocabulary |= {chr(256 + i): 188 + i for i in range(68)} | {"ab": 256, "Ġab": 257}
     import json
-    tokenizer = packing.ByteTokenizer(json.dumps({"model": {"vocab": vocabulary}, "added_tokens": [{"content": "<|end|>"}]}))
+    tokenizer = packing.ByteTokenizer(json.dumps({"model": {"vocab": vocabulary}, "added_tokens": [{"content": "<|end|>", "id": 0}]}))
     for text in ["", "ab ab  ab\n\n ab", "it's  12 ab 　", "\t x  ", "<|end|> éab"]:
         assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == tokenizer.encoding.encode_ordinary(text)
 
@@ -360,3 +365,38 @@ def test_empty_tables_give_empty_results(spark, empty):
                   repeated_passages.find_repeated_passages(spark, empty), licenses.scan_licenses(spark, empty),
                   vector_graph.nearest_vectors(spark, vectors, vectors)):
         assert found.count() == 0
+
+
+@pytest.fixture
+def vocabulary():
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    if not (folder := os.environ.get("TOKENIZER_DIR")):
+        pytest.skip("TOKENIZER_DIR is not set")
+    return (Path(folder) / "byte_bpe_50k.json").read_text(encoding="utf-8")
+
+
+def test_added_tokens_are_read_as_tokenizers_reads_them(vocabulary):
+    from tokenizers import Tokenizer
+
+    reference, own = Tokenizer.from_str(vocabulary), packing.ByteTokenizer(vocabulary)
+    for text in ["<|endoftext|>", "a b<|endoftext|> c", "x <|endoftext|><|endoftext|>\n\n y", " <|endoftext|", "  <|endoftext|>  z  "]:
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_packing_never_needs_more_sequences_than_best_fit(seed):
+    r = np.random.default_rng(seed)
+    lengths = np.clip(r.lognormal(5.5, 1.2, 60_000).astype(int), 1, 512)
+    counts = np.bincount(lengths, minlength=513) * (1, 30)[seed % 2]
+    used = packing.plan_packing(counts)
+    _, alone = packing.plan_with(counts, by_patterns=False)
+    last = {}
+    for (n, number, first, offset), following in zip(used.tolist(), [*used.tolist()[1:], None]):
+        end = following[1] if following and following[0] == n else counts[n]
+        last[n] = max(last.get(n, 0), first + end - number)
+    assert max(last.values()) <= alone
+
+
+def test_text_of_emoji_tags_has_no_letter():
+    flag = "\U0001F3F4\U000E0067\U000E0062\U000E0065\U000E006E\U000E0067\U000E007F"
+    assert not len(languages._grams(flag)[2]) and len(languages._grams("\U000323AF")[2]) == 1
