@@ -200,9 +200,10 @@ def test_token_runs_equal_the_whole_text():
     vocabulary = {"<|end|>": 260, **{chr(b): i for i, b in enumerate([*range(33, 127), *range(161, 173), *range(174, 256)])}}
     vocabulary |= {chr(256 + i): 188 + i for i in range(68)} | {"ab": 256, "Ġab": 257}
     import json
-    tokenizer = packing.ByteTokenizer(json.dumps({"model": {"vocab": vocabulary}, "added_tokens": [{"content": "<|end|>", "id": 0}]}))
-    for text in ["", "ab ab  ab\n\n ab", "it's  12 ab 　", "\t x  ", "<|end|> éab"]:
+    tokenizer = packing.ByteTokenizer(json.dumps({"model": {"vocab": vocabulary}, "added_tokens": [{"content": "<|end|>", "id": 260}]}))
+    for text in ["", "ab ab  ab\n\n ab", "it's  12 ab 　", "\t x  ", "<|end| éab"]:
         assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == tokenizer.encoding.encode_ordinary(text)
+    assert np.frombuffer(tokenizer.ids("ab<|end|> éab"), "<u4").tolist() == [256, 260, *tokenizer.encoding.encode_ordinary(" éab")]
 
 
 # Languages
