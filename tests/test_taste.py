@@ -89,6 +89,21 @@ def test_recommendations_are_the_best_unseen_films(spark):
     assert error < 0.5 * np.std([r for *_, r in data])
 
 
+def test_raters_of_opposite_tastes_get_different_films(spark):
+    """Made-up ratings: even raters like even films and odd raters odd ones."""
+    rng = np.random.default_rng(6)
+    rows = [(u, m, float(np.clip(round(3 + (1.5 if (u + m) % 2 == 0 else -1.5) + rng.normal(0, 0.3), 1), 0.5, 5)))
+            for u in range(80) for m in range(60) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    films = spark.createDataFrame([(i, "t", i) for i in range(60)], "movie_id long, title string, line_no long")
+    found = taste.recommend_films(ratings, films, k=5).collect()
+    best = [r for r in found if r.rank]
+    assert len(best) == 400 and sum((r.user_id + r.movie_id) % 2 == 0 for r in best) > 390
+    held = [r for r in found if r.rating is not None]
+    error = np.sqrt(np.mean([(r.predicted - r.rating) ** 2 for r in held]))
+    assert error < 0.5 * np.std([r for *_, r in rows])
+
+
 def test_recommendations_fill_up_to_ten_and_beat_the_mean(spark, sf001):
     found = runners.film_recommendation_job(spark, sf001).cache()
     films = {r[0] for r in spark.read.parquet(f"{sf001}/films.parquet").select("movie_id").distinct().collect()}
