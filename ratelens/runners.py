@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelens.catalog import raw_file_lines, table
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
-from ratelens.plans import taste
+from ratelens.plans import sentiment, taste
 from ratelens.session import work_folder
 from ratelens.sources import ingest as I
 from ratelens.sources.audit import rating_file_audit
@@ -300,3 +300,7 @@ def film_recommendation_job(spark, folder):
     path = work_folder(spark, "film-recommendations")
     found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)
+
+
+def review_sentiment_model_job(spark, folder):
+    return sentiment.label_sentiment(_t(spark, folder, "hotel_reviews"))
