@@ -9,7 +9,7 @@ The package is organised by role:
 * ``operators`` -- reusable relational steps: latest row per key, checked lookups,
                    conditional means, top-k per group and exact global positions.
 * ``plans``     -- the analyses (ratings and reviews) and the file-to-file report jobs.
-* ``streaming`` -- incremental ingestion, running aggregates and versioned upserts.
+* ``streaming`` -- incremental ingestion and tables that grow by batches.
 
 Every analysis is a function from DataFrames to a DataFrame built from Spark's own
 expressions, so Catalyst plans the work and it runs unchanged on one core or a cluster.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
 from ratelens.sources import ingest as I
-from ratelens.streaming import running, upserts
+from ratelens.streaming import batches
 from ratelens.streaming.ingest import start_rating_line_ingest
 
 LINES = "file STRING, line_no BIGINT, line STRING"
@@ -47,8 +47,8 @@ def test_yearly_stream_equals_batch_with_late_rows(spark):
     df = spark.createDataFrame(rows, RATING)
     for i, chunk in enumerate([rows[:2], rows[2:4], rows[4:]]):
         spark.createDataFrame(chunk, RATING).write.parquet(f"{base}/landing/c{i}")
-        running.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/log", f"{base}/ck").awaitTermination()
-    got = sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect()))
+        batches.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/table", f"{base}/ck").awaitTermination()
+    got = sorted(map(tuple, batches.yearly_stats_table(spark, f"{base}/table").collect()))
     want = sorted(map(tuple, R.yearly_rating_stats(df).select("year", "avg_rating", "n_ratings").collect()))
     assert got == want
 
@@ -59,61 +59,46 @@ def test_word_count_stream_equals_batch(spark):
     stops = spark.createDataFrame([("the",)], "sw STRING")
     for i, r in enumerate(rows):
         spark.createDataFrame([r], REVIEW).write.parquet(f"{base}/landing/c{i}")
-        running.start_word_counts(spark, f"{base}/landing/*", stops, f"{base}/log", f"{base}/ck").awaitTermination()
-    got = sorted(map(tuple, running.word_counts_table(spark, f"{base}/log").collect()))
+        batches.start_word_counts(spark, f"{base}/landing/*", stops, f"{base}/table", f"{base}/ck").awaitTermination()
+    got = sorted(map(tuple, batches.word_counts_table(spark, f"{base}/table").collect()))
     tokens = V.review_tokens(spark.createDataFrame(rows, REVIEW), stops)
     assert got == sorted(map(tuple, V.word_frequencies(tokens).collect()))
 
 
-def test_movie_stats_merge_is_idempotent(spark):
+def test_film_stats_count_each_batch_once(spark):
     path = os.path.join(_base(), "stats")
     ratings = spark.createDataFrame([(1, 1, 4.0, 0, 1), (2, 1, 2.0, 0, 1), (3, 2, 5.0, 0, 2), (4, 1, 3.0, 0, 2),
                                      (5, None, 3.0, 0, 2)], RATING)
-    assert upserts.merge_batch(spark, path, "s1", ratings.where("shard = 1"), upserts.merge_movie_stats)
-    assert upserts.merge_batch(spark, path, "s2", ratings.where("shard = 2"), upserts.merge_movie_stats)
-    assert not upserts.merge_batch(spark, path, "s1", ratings.where("shard = 1"), upserts.merge_movie_stats)
-    got = {r["movie_id"]: (r["n_ratings"], r["rating_sum"], r["avg_rating"])
-           for r in upserts.read_current(spark, path).collect()}
+    for shard in (1, 2, 1):
+        batches.add_ratings(path, f"s{shard}", ratings.where(F.col("shard") == shard))
+    got = {r["movie_id"]: (r["n_ratings"], r["rating_sum"], r["avg_rating"]) for r in batches.movie_stats_table(spark, path).collect()}
     assert got == {1: (3, 9.0, 3.0), 2: (1, 5.0, 5.0)}
 
 
-def test_film_listing_upsert_keeps_latest_line(spark):
+def test_film_table_keeps_the_latest_line(spark):
     path = os.path.join(_base(), "films")
     films = spark.createDataFrame([(1, "A", "x", 1), (2, "B", None, 2), (1, "A2", "y", 3)],
                                   "movie_id BIGINT, title STRING, genres STRING, line_no BIGINT")
-    upserts.merge_batch(spark, path, "b1", films.where("line_no <= 2"), upserts.merge_film_listing)
-    upserts.merge_batch(spark, path, "b2", films.where("line_no > 2"), upserts.merge_film_listing)
-    upserts.merge_batch(spark, path, "b1-again", films.where("line_no <= 2"), upserts.merge_film_listing)
-    got = sorted(map(tuple, upserts.read_current(spark, path).collect()))
-    assert got == [(1, "A2", "y", 3), (2, "B", None, 2)]
+    batches.add_film_lines(path, "b1", films.where("line_no <= 2"))
+    batches.add_film_lines(path, "b2", films.where("line_no > 2"))
+    batches.add_film_lines(path, "b1-again", films.where("line_no <= 2"))
+    assert sorted(map(tuple, batches.film_table(spark, path).collect())) == [(1, "A2", "y", 3), (2, "B", None, 2)]
 
 
-def test_compacted_log_reads_the_same(spark):
+def test_a_repeated_micro_batch_changes_nothing(spark):
     base = _base()
-    rows = [(1, 1, 4.0, 1577836800, 1), (1, 1, 2.0, 1546300800, 1), (1, 1, 3.0, 1546300900, 2),
-            (1, 1, 5.0, 1577836800, 2), (1, 1, 1.0, 946684800, 2)]
-    df = spark.createDataFrame(rows, RATING)
-    for i, chunk in enumerate([rows[:2], rows[2:3], rows[3:]]):
-        spark.createDataFrame(chunk, RATING).write.parquet(f"{base}/landing/c{i}")
-        running.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/log", f"{base}/ck").awaitTermination()
-        if i == 1:
-            upto = running.compact(spark, f"{base}/log", "year")
-            assert running.compact(spark, f"{base}/log", "year") == upto
-    got = sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect()))
-    want = sorted(map(tuple, R.yearly_rating_stats(df).select("year", "avg_rating", "n_ratings").collect()))
-    assert got == want
-    assert os.path.isdir(f"{base}/log_snapshots/complete")
+    spark.createDataFrame([(1, 1, 4.0, 1577836800, 1), (1, 1, 2.0, 1546300800, 1)], RATING).write.parquet(f"{base}/landing/c0")
+    batches.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/table", f"{base}/ck").awaitTermination()
+    want = sorted(map(tuple, batches.yearly_stats_table(spark, f"{base}/table").collect()))
+    assert want == [(2019, 2.0, 1), (2020, 4.0, 1)]
+    # A stream whose progress was lost after the write delivers its first micro-batch again.
+    batches.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/table", f"{base}/ck-lost").awaitTermination()
+    assert sorted(map(tuple, batches.yearly_stats_table(spark, f"{base}/table").collect())) == want
 
 
-def test_half_written_snapshot_is_never_read(spark):
+def test_a_stream_without_rows_gives_an_empty_table(spark):
     base = _base()
-    spark.createDataFrame([(1, 1, 4.0, 1577836800, 1), (1, 1, 2.0, 1546300800, 1)], RATING).write.parquet(f"{base}/landing/c0")
-    running.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/log", f"{base}/ck").awaitTermination()
-    want = sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect()))
-    assert want == [(2019, 2.0, 1), (2020, 4.0, 1)]
-    # What a compaction leaves that stopped after the first of its files.
-    part = running.current_totals(spark, f"{base}/log", "year").where("year = 2019")
-    part.write.parquet(f"{base}/log_snapshots/tables/0-stopped")
-    assert sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect())) == want
-    assert running.compact(spark, f"{base}/log", "year") == 0
-    assert sorted(map(tuple, running.yearly_stats_table(spark, f"{base}/log").collect())) == want
+    spark.createDataFrame([], RATING).write.parquet(f"{base}/landing/c0")
+    spark.createDataFrame([(1, 1, None, None, 1)], RATING).write.parquet(f"{base}/landing/c1")
+    batches.start_yearly_stats(spark, f"{base}/landing/*", f"{base}/table", f"{base}/ck").awaitTermination()
+    assert batches.yearly_stats_table(spark, f"{base}/table").collect() == []
