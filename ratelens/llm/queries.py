@@ -98,8 +98,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     of what the document keeps once passages of earlier documents are cut out."""
     docs = table(spark, folder, "documents")
     passages = stored(spark, find_repeated_passages(spark, docs), "passages")
-    listed = docs.join(passages.select("doc_id").distinct(), "doc_id", "left_semi")
-    kept = cut_passages(listed, passages).select(
+    kept = cut_passages(docs, passages, how="inner").select(
         "doc_id", "text_hash", F.length("text").cast("bigint").alias("kept_chars"), F.sha2("text", 256).alias("kept_sha256")).distinct()
     return passages.join(kept, ["doc_id", "text_hash"]).drop("text_hash")
 

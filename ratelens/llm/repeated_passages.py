@@ -97,12 +97,13 @@ def find_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
     Null and empty texts have no passages, and rows with a null doc_id are passed over.
     """
     rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    chunks = stored(spark, rows.mapInPandas(
-        _chunks, "doc_id bigint, text_hash bigint, chunk int, start bigint, end bigint, words int, digest bigint"), "chunks")
+    # Cutting the texts twice costs less than keeping all chunks: few of them are shared.
+    chunks = rows.mapInPandas(
+        _chunks, "doc_id bigint, text_hash bigint, chunk int, start bigint, end bigint, words int, digest bigint")
     shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("digest", "first"))
     shared = stored(spark, shared, "shared-chunks")
-    found = chunks.join(shared, "digest").distinct()
+    found = stored(spark, chunks.join(shared.hint("merge"), "digest"), "chunks-found").distinct()
     order = Window.partitionBy("doc_id", "text_hash").orderBy("chunk")
     own = found.withColumns({"run": F.col("chunk") - F.row_number().over(order), "own": F.col("first") == F.col("doc_id")})
     alike = Window.partitionBy("doc_id", "text_hash", "own").orderBy("chunk")
@@ -114,17 +115,18 @@ def find_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
             .select("doc_id", "text_hash", "start", "end", "n_words", "first_doc_id"))
 
 
-def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+def cut_passages(docs: DataFrame, passages: DataFrame, how: str = "left") -> DataFrame:
     """``doc_id, text_hash, text`` of every row of ``docs`` without those ``passages`` that an earlier
-    document holds; ``text_hash`` is that of the whole text."""
-    gone = (passages.where("first_doc_id < doc_id").groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
-            .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("gone")))
+    document holds; ``text_hash`` is that of the whole text. With ``how="inner"`` only rows that
+    hold one of the passages, cut out or not."""
+    cut = F.collect_set(F.when(F.col("first_doc_id") < F.col("doc_id"), F.struct("start", "end")))
+    gone = passages.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).agg(F.array_sort(cut).alias("gone"))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at"))
     kept = F.aggregate("gone", start, lambda a, x: F.struct(
         F.concat(a["text"], F.substring(F.col("text"), a["at"] + 1, x["start"] - a["at"])).alias("text"), x["end"].alias("at")),
         lambda a: F.concat(a["text"], F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return (rows.join(gone, (F.col("doc_id") == F.col("d")) & (F.col("text_hash") == F.col("h")), "left")
+    return (rows.join(gone, (F.col("doc_id") == F.col("d")) & (F.col("text_hash") == F.col("h")), how)
             .select("doc_id", "text_hash", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")))
 
 
