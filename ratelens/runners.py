@@ -9,11 +9,12 @@ return the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelens.catalog import raw_file_lines, table
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
-from ratelens.plans import sentiment, taste
+from ratelens.plans import sentiment, sittings, summaries, taste
 from ratelens.session import work_folder
 from ratelens.sources import ingest as I
 from ratelens.sources.audit import rating_file_audit
@@ -304,3 +305,36 @@ def film_recommendation_job(spark, folder):
 
 def review_sentiment_model_job(spark, folder):
     return sentiment.label_sentiment(_t(spark, folder, "hotel_reviews"))
+
+
+def rater_sittings(spark, folder):
+    return sittings.rater_sittings(_t(spark, folder, "film_ratings"))
+
+
+def ratings_with_prior_record(spark, folder):
+    return sittings.ratings_with_prior_record(_t(spark, folder, "film_ratings"))
+
+
+def _stored_summaries(spark, folder, summarise, label) -> DataFrame:
+    """Yearly summaries, written below the work root and read back."""
+    found, path = summarise(_t(spark, folder, "film_ratings"), _t(spark, folder, "films")), work_folder(spark, label)
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def _each_and_all_years(stored, whole) -> DataFrame:
+    return stored.unionByName(whole.withColumn("year", F.lit(None).cast("bigint")))
+
+
+def film_rating_quartiles(spark, folder):
+    """Quartiles per film and genre, for each year and for all years together (year null)."""
+    stored = _stored_summaries(spark, folder, summaries.rating_summaries, "rating-summaries")
+    found = summaries.quartiles(_each_and_all_years(stored, summaries.ratings_over_years(stored)))
+    return found.select("movie_id", "genre", "year", "n_ratings", "q1", "median", "q3")
+
+
+def audience_reach(spark, folder):
+    """Different raters per film and genre, for each year and for all years together (year null)."""
+    stored = _stored_summaries(spark, folder, summaries.audience_summaries, "audience-summaries")
+    found = summaries.raters(_each_and_all_years(stored, summaries.audience_over_years(stored)))
+    return found.select("movie_id", "genre", "year", "raters")
