@@ -42,10 +42,23 @@ NO_ARTICLE = re.compile(
     r"site-?header|page-?header|masthead|topbar|share|sharing|social|related|recommend\w*|newsletter|subscribe|login|"
     r"search|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
 
+#: Those of them that mean the same as a part of a longer name, such as ``comments-area``.
+NEVER_ARTICLE = re.compile(
+    r"(?:^|[\s_-])(?:adsense|advert\w*|sponsor\w*|cookies?|popup|modal|comments?|respond|disqus|replies|sidebar|widget|"
+    r"breadcrumbs?|pagination|pager|share|sharing|newsletter|subscribe|related[_-](?:posts?|articles?|links?|stories))(?:$|[\s_-])", re.I)
+
 #: Class words that say what stands inside an element, not what it is.
 HOLDS = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|with|without|no)[_-]\S*", re.I)
 
 
+def is_no_article(names: dict[str, str], inside: bool) -> bool:
+    """Whether an element's class, id or role says that it holds no article text. Inside an article,
+    names also tell its sections apart, as in ``side-effects``; there most words count only alone."""
+    if inside:
+        return any(NO_ARTICLE.fullmatch(word) or NEVER_ARTICLE.search(HOLDS.sub("", word)) for v in names.values() for word in v.split())
+    return any(NO_ARTICLE.search(v) and NO_ARTICLE.search(HOLDS.sub("", v)) for v in names.values())
+
+
 def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     """The blocks of text in page order: (path of containers, text, characters in links)."""
     found: list[tuple[tuple[str, ...], str, int]] = []
@@ -93,7 +106,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[4])} if "=" in m[4] else {}
             inside = any(t in ("article", "main") for t, _, _ in stack)
             out = (tag in LEFT_OUT or tag == "header" and not inside
-                   or tag not in ("html", "body", "main", "article") and any(NO_ARTICLE.search(v) and NO_ARTICLE.search(HOLDS.sub("", v)) for v in names.values()))
+                   or tag not in ("html", "body", "main", "article") and is_no_article(names, inside))
             if not m[4].rstrip().endswith("/"):
                 classes = re.sub(r"\d+", "", names.get("class", "")).split()
                 stack.append((tag, ".".join([tag, *sorted(classes)]), out))

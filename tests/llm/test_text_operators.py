@@ -289,6 +289,14 @@ def test_pages_of_a_host_agree_on_the_article(spark):
     assert (found[10], found[11], found[12], found[13]) == ("", "plain text < 5 < 6", "", "a\nb")
 
 
+def test_sections_of_an_article_may_have_telling_names():
+    page = """<body><nav class="menu">Home</nav><article><h1>Title</h1><section id="related-work"><p>Earlier work.</p></section>
+        <section id="search-results"><p>What was found.</p></section><div class="side-effects"><p>None known.</p></div>
+        <div id="comments" class="comments-area"><p>First!</p></div><div class="share">Send</div>
+        <div class="related-posts"><p>More</p></div></article><div class="side-bar side">Left</div></body>"""
+    assert page_text.main_text(page, None) == "Title\nEarlier work.\nWhat was found.\nNone known."
+
+
 def test_text_beside_the_winning_container_belongs_to_the_article():
     page = "<body><article><h1>Title</h1><p>Lead</p><div class='entry-content'><p>{}</p></div></article><div><p>Else</p></div></body>"
     text = sentence(5, 40)
