@@ -9,7 +9,7 @@ Pages of one host share a layout, so they can tell each other where the article
    nearest article or main around it, where heading and lead often stand. A page that has no
    such container uses its own best one.
 
-Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
+Menus, page headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
 left out by tag and by class or id.
 """
 
@@ -105,8 +105,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
                 skipped -= stack.pop()[2]
             names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[4])} if "=" in m[4] else {}
             inside = any(t in ("article", "main") for t, _, _ in stack)
-            out = (tag in LEFT_OUT or tag == "header" and not inside
-                   or tag not in ("html", "body", "main", "article") and is_no_article(names, inside))
+            out = (tag in LEFT_OUT or tag not in ("html", "body", "main", "article") and is_no_article(names, inside))
             if not m[4].rstrip().endswith("/"):
                 classes = re.sub(r"\d+", "", names.get("class", "")).split()
                 stack.append((tag, ".".join([tag, *sorted(classes)]), out))
@@ -118,11 +117,19 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     return found
 
 
+def in_page_header(path: tuple[str, ...]) -> bool:
+    """Whether ``path`` leads into a header that belongs to no article or main."""
+    tags = [step.split(".")[0] for step in path]
+    return "header" in tags and not {"article", "main"} & set(tags[: tags.index("header")])
+
+
 def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...] | None:
     """The container with the most text of its own; a half of it counts for the one around it,
     so that an article in sections wins over each of them."""
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for path, text, linked in found:
+        if in_page_header(path):
+            continue
         own = len(text) - 2 * linked
         scores[path] += own
         if path:
@@ -142,7 +149,10 @@ def main_text(html: str | None, winner: str | None) -> str:
     for path in (tuple(winner.split(">")) if winner else None, best_path(found)):
         if path is not None:
             path = article_around(path)
-            text = "\n".join(t for p, t, _ in found if p[: len(path)] == path)
+            # A header inside the article's own container holds its heading; one of the whole page, or links, do not.
+            whole_page = not path or path[-1].split(".")[0] in ("html", "body")
+            text = "\n".join(t for p, t, linked in found if p[: len(path)] == path
+                             and not (in_page_header(p) and (whole_page or 2 * linked > len(t))))
             if text:
                 return text
     return ""

@@ -333,6 +333,14 @@ def test_overlapping_passages_stay_in_their_own_first_documents(spark):
     assert " ".join(a.split()[20:50]) not in left[5]
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<body><header>Site</header><div class="post"><header><h1>Title</h1></header><p>A long enough text.</p></div></body>', "Title\nA long enough text."),
+    ('<body><header>Site</header><p>A long enough text.</p></body>', "A long enough text."),
+    ('<div id="page"><header><a href="/">Site name</a></header><p>A long enough text.</p></div>', "A long enough text.")])
+def test_headings_in_headers(html, text):
+    assert page_text.main_text(html, None) == text
+
+
 # Licenses
 
 def test_license_phrases_and_notices(spark):
@@ -345,6 +353,36 @@ def test_license_phrases_and_notices(spark):
     assert [x.label for x in found[3].notices] == ["apache"] and found[5].n_words == found[6].n_words == 0
 
 
+def test_wrapped_notices_equal_a_comparison_of_all_blocks(spark):
+    mit, bsd = (licenses.TEMPLATES[label][at] for label, at in (("mit", 2), ("bsd", 0)))
+    wrap = lambda text, n: "\n".join(" ".join(text.split()[i: i + n]) for i in range(0, len(text.split()), n))
+    texts = [wrap(mit, 9), "x\n\n# " + wrap(bsd, 7).replace("\n", "\n# ") + "\nmore", mit + "\n" + mit, wrap(mit, 9).replace("\n", " y" * 80 + "\n"),
+             "Released under\nthe MIT license", "released under\n\n\n\nthe mit license"]
+    words, r = sorted({w for ts in licenses.TEMPLATES.values() for t in ts for w in t.split()}), random.Random(4)
+    for _ in range(60):  # made-up mixtures of notices and their words
+        parts = [wrap(r.choice(r.choice(list(licenses.TEMPLATES.values()))), r.randint(3, 12)) if r.random() < 0.6
+                 else " ".join(r.choices(words, k=r.randint(0, 30))) for _ in range(6)]
+        texts.append("\n".join(parts))
+    found = {x.doc_id: {(n.line, n.label) for n in x.notices} for x in licenses.scan_licenses(spark, documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()}
+    assert found[0] == {(0, "mit")} and found[1] == {(2, "bsd")} and found[2] == {(0, "mit"), (1, "mit")} and not found[3]
+    assert found[4] == {(0, "mit")} and not found[5]
+    for i, text in enumerate(texts):
+        lines, want = text.lower().split("\n"), set()
+        for at, line in enumerate(lines):
+            more = []
+            for following in lines[at + 1: at + licenses.LINES]:
+                if max(len(line), len(following)) > licenses.WRAPPED:
+                    break
+                more += re.findall("[a-z0-9]+", following)
+            first = re.findall("[a-z0-9]+", line)
+            for label, templates in licenses.TEMPLATES.items():
+                for t in map(set, map(str.split, templates)):
+                    holds = lambda ws: len(t & set(ws)) >= 0.9 * len(t)
+                    if holds(first) or holds(first + more) and not holds(more):
+                        want.add((at, label))
+        assert found[i] == want
+
+
 # Vectors
 
 def test_vector_search_finds_the_largest_inner_products(spark):
