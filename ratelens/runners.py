@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratelens.catalog import raw_file_lines, table
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
-from ratelens.plans import sentiment, sittings, summaries, taste
+from ratelens.plans import coordinated, double_listings, reception, sentiment, sittings, summaries, taste
 from ratelens.session import work_folder
 from ratelens.sources import ingest as I
 from ratelens.sources.audit import rating_file_audit
@@ -338,3 +338,15 @@ def audience_reach(spark, folder):
     stored = _stored_summaries(spark, folder, summaries.audience_summaries, "audience-summaries")
     found = summaries.raters(_each_and_all_years(stored, summaries.audience_over_years(stored)))
     return found.select("movie_id", "genre", "year", "raters")
+
+
+def same_film_listings(spark, folder):
+    return double_listings.same_film_listings(_t(spark, folder, "films"))
+
+
+def coordinated_raters(spark, folder):
+    return coordinated.coordinated_raters(_t(spark, folder, "film_ratings"))
+
+
+def film_reception_shifts(spark, folder):
+    return reception.film_reception_shifts(_t(spark, folder, "film_ratings"))
