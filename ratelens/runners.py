@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratelens.catalog import raw_file_lines, table
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
-from ratelens.plans import coordinated, double_listings, reception, sentiment, sittings, summaries, taste
+from ratelens.plans import coordinated, double_listings, reception, sentiment, sittings, summaries, taste, topics
 from ratelens.session import work_folder
 from ratelens.sources import ingest as I
 from ratelens.sources.audit import rating_file_audit
@@ -350,3 +350,12 @@ def coordinated_raters(spark, folder):
 
 def film_reception_shifts(spark, folder):
     return reception.film_reception_shifts(_t(spark, folder, "film_ratings"))
+
+
+def review_topics(spark, folder):
+    """Each review's topic within its category. The topics' typical words are written as a table
+    below the work root."""
+    reviews, stop_words = _t(spark, folder, "hotel_reviews"), _t(spark, folder, "stop_words")
+    learned = topics.learn_topics(reviews, stop_words)
+    topics.typical_words(learned).write.parquet(work_folder(spark, "review-topic-words"))
+    return topics.assign_topics(reviews, stop_words, learned)
