@@ -30,9 +30,16 @@ def word_weights(together: np.ndarray, k: int) -> np.ndarray:
     """Whole-number weights (word, theme) from the sentences that each two words share; the diagonal
     holds the sentences of each word."""
     n = np.diag(together).astype(float)
-    near = together / np.sqrt(np.outer(n, n))
-    alone = near.sum(axis=1) <= 1
-    near[np.diag_indices_from(near)] = alone  # only a word without company describes itself
+    pairs = together - np.diag(n)
+    company = pairs.sum(axis=1)
+    expected = np.maximum(np.outer(company, company) / max(company.sum(), 1), 1e-9)
+    near = np.maximum(pairs - expected, 0) / np.sqrt(expected)  # beyond what common words share by chance
+    alone = ~near.any(axis=1)
+    near[alone] = (pairs / np.sqrt(n))[alone]
+    alone = ~near.any(axis=1)
+    near[alone, alone] = 1  # a word without company describes itself
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    near += near @ near  # company of the company, so that words that always go together are alike
     near /= np.linalg.norm(near, axis=1, keepdims=True)
 
     starts = np.argsort(-n, kind="stable")[:STARTS]
@@ -94,7 +101,10 @@ def learn_topics(reviews: DataFrame, stop_words: DataFrame, k: int = 5) -> DataF
 
 
 def typical_words(topics: DataFrame, count: int = 10) -> DataFrame:
-    """``category, topic, rank, word``: the words of :func:`learn_topics` that are most common in each topic."""
+    """``category, topic, rank, word``: the most common words of those that speak for each topic more than
+    for others."""
+    most = F.max("weight").over(Window.partitionBy("kind", "word"))
+    topics = topics.withColumn("most", most).where("weight = most")
     order = Window.partitionBy("kind", "topic").orderBy(F.desc(F.col("weight") * F.col("n")), "word")
     category = F.when(F.col("kind") != "", F.expr("substring(kind, 2)"))
     return (topics.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
