@@ -33,11 +33,11 @@ from ratelens.operators.joins import label_or_default, label_required
 from ratelens.plans import reports as L
 from ratelens.plans.ratings import AGE_PIVOT_COLUMNS, UNKNOWN_MOVIE, genre_pieces
 from ratelens.operators.ranking import top_one
-from ratelens.operators.skew import hot_keys, skew_join
+from ratelens.operators.skew import skew_join
 from ratelens.plans.reviews import (TOKEN_COLUMNS, aspect_sentiment_counts, frequent_words,
                                     review_tokens, reviews_per_aspect, reviews_per_category,
                                     top_category_words, top_sentiment_words)
-from ratelens.session import ensure_checkpoint_dir
+from ratelens.session import ensure_checkpoint_dir, work_folder
 from ratelens.sources.lines import position, read_lines
 from ratelens.sources.parsers import (REVIEW_SCHEMA, parse_movies_lenient, parse_movies_strict,
                                       parse_occupations_strict, parse_ratings_lenient,
@@ -68,24 +68,19 @@ def _strict(parsed: DataFrame, what: str) -> DataFrame:
     return fail_where(parsed, ~F.col("ok"), msg)
 
 
-# Share of rating lines sampled, before parsing, to find hot user ids.
-HOT_SAMPLE = 0.02
-
-
-def _lenient_ratings(spark: SparkSession, paths: Paths, need_user: bool = False,
-                     sample: float | None = None) -> DataFrame:
-    lines = read_lines(spark, paths, positions=False)
-    if sample is not None:
-        lines = lines.sample(fraction=sample, seed=7)
-    parsed = parse_ratings_lenient(lines).where(F.col("ok"))
+def _lenient_ratings(spark: SparkSession, paths: Paths, need_user: bool = False) -> DataFrame:
+    parsed = parse_ratings_lenient(read_lines(spark, paths, positions=False)).where(F.col("ok"))
     if need_user:
         parsed = parsed.where(F.col("user_id").isNotNull())
     return parsed.select("user_id", "movie_id", "rating")
 
 
-def _hot_users(ratings_sample: DataFrame) -> dict:
-    """Hot user ids from a sample of rating lines, so the full input is parsed once."""
-    return hot_keys(ratings_sample, ["user_id"])["user_id"]
+def _join_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """``ratings`` with the columns of their ``users``. The text is parsed once into a table below the work
+    root, whose user ids alone are then read to find hot ones."""
+    spark, path = ratings.sparkSession, work_folder(ratings.sparkSession, "parsed-ratings")
+    ratings.select("user_id", "movie_id", "rating").write.parquet(path)
+    return skew_join(spark.read.schema("user_id bigint, movie_id bigint, rating double").parquet(path), users, "user_id")
 
 
 def _lenient_titles(spark: SparkSession, movie_path: Paths) -> DataFrame:
@@ -93,12 +88,8 @@ def _lenient_titles(spark: SparkSession, movie_path: Paths) -> DataFrame:
                    "movie_id", ["title"])
 
 
-def _strict_ratings(spark: SparkSession, paths: Paths, needs: tuple[str, ...],
-                    sample: float | None = None) -> DataFrame:
-    lines = read_lines(spark, paths, positions=False)
-    if sample is not None:
-        lines = lines.sample(fraction=sample, seed=7)
-    parsed = parse_ratings_strict(lines, needs=needs)
+def _strict_ratings(spark: SparkSession, paths: Paths, needs: tuple[str, ...]) -> DataFrame:
+    parsed = parse_ratings_strict(read_lines(spark, paths, positions=False), needs=needs)
     return _strict(parsed, "rating").select("user_id", "movie_id", "rating", "ts")
 
 
@@ -167,9 +158,8 @@ def gender_rating_report(spark: SparkSession, rating_paths: Paths, user_path: Pa
     """Per title: ``TITLE<TAB>Male_Avg: A, Female_Avg: B`` (0.0 where a gender has no
     rating), for ratings whose user and film are listed; ordered by the title's bytes."""
     ratings = _lenient_ratings(spark, rating_paths, need_user=True)
-    hot = _hot_users(_lenient_ratings(spark, rating_paths, need_user=True, sample=HOT_SAMPLE))
     users = _lenient_users(spark, user_path, need_age=False).select("user_id", "gender")
-    per_film = sum_and_count(skew_join(ratings, users, "user_id", hot=hot), ["movie_id", "gender"])
+    per_film = sum_and_count(_join_users(ratings, users), ["movie_id", "gender"])
     titled = per_film.join(_lenient_titles(spark, movie_path), "movie_id")
     g = F.col("gender")
     stats = titled.groupBy("title").agg(F.coalesce(conditional_mean(g, "M"), F.lit(0.0)).alias("a"),
@@ -184,10 +174,9 @@ def age_band_report(spark: SparkSession, rating_paths: Paths, user_path: Paths,
     """Per title: ``TITLE<TAB>[0-18: A, 18-35: B, 35-50: C, 50+: D]`` with ``NA`` for an
     empty band; a user's age comes from their last line with a readable age."""
     ratings = _lenient_ratings(spark, rating_paths, need_user=True)
-    hot = _hot_users(_lenient_ratings(spark, rating_paths, need_user=True, sample=HOT_SAMPLE))
     users = _lenient_users(spark, user_path, need_age=True).select(
         "user_id", age_band(F.col("age")).alias("band"))
-    per_film = sum_and_count(skew_join(ratings, users, "user_id", hot=hot), ["movie_id", "band"])
+    per_film = sum_and_count(_join_users(ratings, users), ["movie_id", "band"])
     titled = per_film.join(_lenient_titles(spark, movie_path), "movie_id")
     b = F.col("band")
     stats = titled.groupBy("title").agg(*[conditional_mean(b, label).alias(name)
@@ -249,9 +238,8 @@ def movie_gender_report(spark: SparkSession, rating_paths: Paths, user_path: Pat
     ordered by film id then gender."""
     needs = ("user_id", "movie_id", "rating")
     ratings = _strict_ratings(spark, rating_paths, needs)
-    hot = _hot_users(_strict_ratings(spark, rating_paths, needs, sample=HOT_SAMPLE))
     users = _strict(parse_users_strict(read_lines(spark, user_path), needs=("gender",)), "user")
-    joined = skew_join(ratings, users.select("user_id", "gender"), "user_id", hot=hot)
+    joined = _join_users(ratings, users.select("user_id", "gender"))
     stats = joined.groupBy("movie_id", "gender").agg(F.avg("rating").alias("m"))
     body = _lines(stats, 0, L.fill(L.MOVIE_GENDER_LINE, id=F.col("movie_id"), g=F.col("gender"),
                                    m=fixed2_text(F.col("m"))), "movie_id", "gender")
@@ -263,10 +251,8 @@ def movie_age_group_report(spark: SparkSession, rating_paths: Paths, user_path:
     line, ordered by film id then group name."""
     needs = ("user_id", "movie_id", "rating")
     ratings = _strict_ratings(spark, rating_paths, needs)
-    hot = _hot_users(_strict_ratings(spark, rating_paths, needs, sample=HOT_SAMPLE))
     users = _strict(parse_users_strict(read_lines(spark, user_path), needs=("age",)), "user")
-    joined = skew_join(ratings, users.select("user_id", age_group(F.col("age")).alias("g")), "user_id",
-                       hot=hot)
+    joined = _join_users(ratings, users.select("user_id", age_group(F.col("age")).alias("g")))
     stats = joined.groupBy("movie_id", "g").agg(F.avg("rating").alias("m"))
     body = _lines(stats, 0, L.fill(L.MOVIE_AGE_GROUP_LINE, id=F.col("movie_id"), g=F.col("g"),
                                    m=fixed2_text(F.col("m"))), "movie_id", "g")
