@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.bands import age_group
 from ratelens.operators.least_squares import conjugate_gradients
-from ratelens.operators.skew import hot_keys, skew_join
+from ratelens.operators.skew import skew_join
 from ratelens.plans.ratings import raters_current
 from ratelens.session import ensure_checkpoint_dir
 
@@ -42,18 +42,19 @@ def audience_effects(ratings: DataFrame, raters: DataFrame, weight: float = 5.0,
     films = cells.groupBy("movie_id").agg((F.sum("n") + weight).alias("film_scale"), excess.alias("film_excess"))
     counts = (cells.select("movie_id", "n", "total", F.explode("traits.key").alias("key")).groupBy("movie_id", "key")
               .agg(F.sum("n").alias("n"), excess.alias("excess")).join(films, "movie_id").checkpoint())
-    hot = hot_keys(counts, ["key"])["key"] if not counts.isEmpty() else {}
-    # How many ratings two values of different traits have in common.
-    others = cells.groupBy("traits").agg(F.sum("n").alias("n")).select("n", F.col("traits.key").alias("keys"), F.explode("traits.key").alias("key"))
-    common = (others.select("n", F.col("key").alias("other"), F.explode(F.array_remove("keys", F.col("key"))).alias("key"))
-              .groupBy("other", "key").agg(F.sum("n").alias("n")).checkpoint())
+    # What two values have to do with each other: through films that both rated, less their common ratings.
+    # A film has one row per value however many ratings it has, so its pairs are few.
+    shared = F.sum(F.col("n") * F.col("other_n") / F.col("film_scale"))
+    by_films = (counts.join(counts.select("movie_id", F.col("key").alias("other"), F.col("n").alias("other_n")), "movie_id")
+                .groupBy("other", "key").agg(shared.alias("share")))
+    raters_of = cells.groupBy("traits").agg(F.sum("n").alias("n")).select("n", F.col("traits.key").alias("keys"))
+    by_raters = (raters_of.select("n", "keys", F.explode("keys").alias("other"))
+                 .select("other", F.explode(F.array_remove("keys", F.col("other"))).alias("key"), (-F.col("n")).cast("double").alias("share")))
+    between = by_films.unionByName(by_raters).groupBy("other", "key").agg(F.sum("share").alias("share")).checkpoint()
 
     def spread(given: DataFrame) -> DataFrame:
-        of_film = (skew_join(counts, given, "key", hot=hot).groupBy("movie_id")
-                   .agg((F.sum(F.col("n") * F.col("p")) / F.first("film_scale")).alias("q")))
-        by_films = counts.join(of_film, "movie_id").select("key", (F.col("n") * F.col("q")).alias("back"))
-        by_traits = common.join(given.withColumnRenamed("key", "other"), "other").select("key", (-F.col("n") * F.col("p")).alias("back"))
-        return by_films.unionByName(by_traits).groupBy("key").agg(F.sum("back").alias("back"))
+        met = between.join(given.withColumnRenamed("key", "other"), "other")
+        return met.groupBy("key").agg(F.sum(F.col("share") * F.col("p")).alias("back"))
 
     own = F.sum(F.col("excess") - F.col("n") * F.col("film_excess") / F.col("film_scale"))
     start = counts.groupBy("key").agg((F.sum("n") + weight).alias("scale"), own.alias("r"))
