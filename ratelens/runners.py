@@ -15,7 +15,7 @@ from ratelens.catalog import raw_file_lines, table
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
 from ratelens.plans import audience, coordinated, double_listings, fair_ranking, reception, sentiment, sittings, summaries, taste, topics
-from ratelens.session import work_folder
+from ratelens.session import work_folder, written
 from ratelens.sources import ingest as I
 from ratelens.sources.audit import rating_file_audit
 from ratelens.sources.sinks import read_tsv, write_tsv
@@ -295,25 +295,18 @@ def adjusted_film_scores(spark, folder):
     return taste.adjusted_film_scores(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
 
 
-def _written(spark, found, label) -> DataFrame:
-    """``found``, written as a table below the work root and read back."""
-    path = work_folder(spark, label)
-    found.write.parquet(path)
-    return spark.read.schema(found.schema).parquet(path)
-
-
 def film_recommendation_job(spark, folder):
     """Writes the recommendations as a table below the work root and returns it read back."""
     found = taste.recommend_films(_t(spark, folder, "film_ratings"), _t(spark, folder, "films"))
-    return _written(spark, found, "film-recommendations")
+    return written(found, "film-recommendations")
 
 
 def fair_film_ranking_job(spark, folder):
     """Writes the ratings left out and the ranking as tables below the work root and returns the
     ranking read back."""
     trusted, left_out = fair_ranking.split_coordinated(_t(spark, folder, "film_ratings"))
-    _written(spark, left_out, "ratings-left-out")
-    return _written(spark, fair_ranking.rank_films(trusted, _t(spark, folder, "films")), "film-ranking")
+    written(left_out, "ratings-left-out")
+    return written(fair_ranking.rank_films(trusted, _t(spark, folder, "films")), "film-ranking")
 
 
 def audience_effects_job(spark, folder):
@@ -334,7 +327,7 @@ def ratings_with_prior_record(spark, folder):
 
 def _stored_summaries(spark, folder, summarise, label) -> DataFrame:
     """Yearly summaries, written below the work root and read back."""
-    return _written(spark, summarise(_t(spark, folder, "film_ratings"), _t(spark, folder, "films")), label)
+    return written(summarise(_t(spark, folder, "film_ratings"), _t(spark, folder, "films")), label)
 
 
 def _each_and_all_years(stored, whole) -> DataFrame:

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -36,6 +36,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/ratelens-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df``, written as a table below the work root and read back."""
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def submitted_session(app: str = "ratelens") -> SparkSession:
     """The session of a submitted application, on the master it was submitted to; a local one
     only where no master was given."""

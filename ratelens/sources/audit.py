@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.parsing import drop_final_cr, is_blank, parse_long, split_keep_all, trim_control
 from ratelens.operators.skew import skew_join
+from ratelens.session import written
 
 RATING_FILES = ("ratings_1.txt", "ratings_2.txt")
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -58,26 +59,27 @@ def rating_file_audit(lines: DataFrame) -> DataFrame:
     """
     fields = F.transform(split_keep_all(drop_final_cr("line"), ","), trim_control)
     folder, name = F.regexp_extract("file", r"^(.*?)[^/]*$", 1), F.substring_index("file", "/", -1)
-    parsed = lines.select("file", "line_no", "line", folder.alias("folder"), name.alias("name"), fields.alias("f"))
     number = lambda i: parse_long(F.get("f", F.lit(i)))
-    key = lambda i: F.concat("folder", number(i).cast("string"))
+    readable = (F.col("first").isNotNull() & F.col("second").isNotNull() & number(3).isNotNull()
+                & F.coalesce(F.get("f", F.lit(2)).rlike(PLAIN_DECIMAL), F.lit(False)))
+    # Lines are parsed once; each problem is then found from the few columns it needs.
+    parsed = written(lines.select("file", "line_no", "line", folder.alias("folder"), name.alias("name"), fields.alias("f"))
+                     .withColumns({"first": number(0), "second": number(1)})
+                     .select("file", "line_no", "line", "name", F.concat("folder", F.col("first").cast("string")).alias("first"),
+                             F.concat("folder", F.col("second").cast("string")).alias("second"),
+                             F.when(is_blank("line"), "blank").when(~readable, "malformed").alias("problem")), "parsed-lines")
     ratings = parsed.where(F.col("name").isin(*RATING_FILES))
     result = lambda rows, problem: rows.select("file", "line_no", F.lit(problem).alias("problem"), "line")
-
-    readable = (number(0).isNotNull() & number(1).isNotNull() & number(3).isNotNull()
-                & F.coalesce(F.get("f", F.lit(2)).rlike(PLAIN_DECIMAL), F.lit(False)))
-    unreadable = F.when(is_blank("line"), "blank").when(~readable, "malformed")
-    found = (ratings.withColumn("problem", unreadable).where("problem is not null")
-             .select("file", "line_no", "problem", "line"))
+    found = ratings.where("problem is not null").select("file", "line_no", "problem", "line")
 
     # Ids and texts are reduced to distinct ones first; only those with a problem meet the lines.
-    for at, listing, problem in ((0, "users.txt", "unknown user"), (1, "movies.txt", "unknown film")):
-        rows = ratings.select("file", "line_no", "line", key(at).alias("key"))
-        listed = parsed.where(F.col("name") == listing).select(key(0).alias("key"))
+    for at, listing, problem in (("first", "users.txt", "unknown user"), ("second", "movies.txt", "unknown film")):
+        rows = ratings.select("file", "line_no", "line", F.col(at).alias("key"))
+        listed = parsed.where(F.col("name") == listing).select(F.col("first").alias("key"))
         unknown = rows.select("key").distinct().join(listed, "key", "left_anti")
         found = found.unionByName(result(_with_key(rows, unknown), problem))
 
-    rows = ratings.where(~is_blank("line")).select("file", "line_no", "line", F.concat_ws("\n", "file", "line").alias("key"))
+    rows = ratings.where("problem is null or problem <> 'blank'").select("file", "line_no", "line", F.concat_ws("\n", "file", "line").alias("key"))
     repeated = (rows.groupBy("key").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
                 .where("first < last").select("key", "first"))
     return found.unionByName(result(_with_key(rows, repeated).where("line_no > first"), "repeated"))
