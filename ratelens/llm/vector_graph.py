@@ -4,8 +4,8 @@ Distinct vectors are dealt at random to shards of bounded size. A shard's task b
 vectors enter in batches; a greedy search through the graph so far proposes neighbours for
 each, and pruning keeps those that are not much closer to a neighbour kept before than to the
 vector itself (by the factor ``RELAXED``), so edges lead in different directions. Queries walk
-every shard's graph with a beam. Queries and shards meet in blocks, so no task holds all
-queries, and the results are merged by score.
+every shard's graph with a beam: they are sent to the shards in blocks and read in batches, so no
+task holds all of them, and the results are merged by score.
 
 Largest inner product becomes smallest distance by one more component that gives all vectors
 the same length. Scores are computed again in double precision from the given vectors.
@@ -118,7 +118,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> n
 
 
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 16384,
-                    block_rows: int = 2048, beam: int = 160) -> DataFrame:
+                    block_rows: int = 1 << 18, beam: int = 160) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each of ``queries`` the ``k`` vectors found with the
     largest inner product, the query's own id left out, ties to the smaller vec_id.
 
@@ -155,30 +155,38 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
 
     asked = queries.where(sound).where(F.size("embedding") == size).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding")).distinct()
+    # A task reads a shard's graph, then the queries of a block, a batch at a time. Blocks are much
+    # larger than shards, so mostly queries move.
     blocks = max(1, -(-asked.count() // block_rows))
-    asked = (asked.groupBy(F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked")))
-    # Every block of queries goes to every shard.
-    meetings = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, "shard")
+    nothing = [F.lit(None).cast(graphs.schema[c].dataType).alias(c) for c in ("vectors", "graph", "ids")]
+    visits = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), *nothing,
+                          F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks).cast("bigint")).alias("block"), "vec_id", "embedding")
+    hosts = graphs.select("shard", "vectors", "graph", "ids", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"),
+                          F.lit(0).cast("bigint").alias("vec_id"), F.array().cast("array<double>").alias("embedding"))
+    met = (hosts.unionByName(visits).repartition(shards * blocks, "shard", "block")
+           .sortWithinPartitions("shard", "block", F.col("vectors").isNull()))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        host = None
         for batch in batches:
-            for vectors_, graph, ids, asked_ in zip(batch["vectors"], batch["graph"], batch["ids"], batch["asked"]):
-                x = np.frombuffer(vectors_, "<f8").reshape(-1, size)
-                links, flat = np.frombuffer(graph, "<i4").reshape(len(x), -1), level(x)
-                for a in range(0, len(asked_), BATCH):
-                    part = asked_[a: a + BATCH]
-                    q = np.array([list(r["embedding"]) for r in part])
+            for _, part in batch.groupby(["shard", "block"]):
+                if part["vectors"].iloc[0] is not None:
+                    first = part.iloc[0]
+                    x = np.frombuffer(first["vectors"], "<f8").reshape(-1, size)
+                    host = x, np.frombuffer(first["graph"], "<i4").reshape(len(x), -1), level(x), first["ids"]
+                    part = part.iloc[1:]
+                x, links, flat, ids = host
+                for a in range(0, len(part), BATCH):
+                    askers, q = part["vec_id"].iloc[a: a + BATCH], np.stack(part["embedding"].iloc[a: a + BATCH].to_numpy())
                     found, _ = beam_search(np.hstack([q, np.zeros((len(q), 1))]).astype(np.float32), flat, links, beam)
                     out = []
-                    for r, one, near in zip(part, q, found):
+                    for asker, one, near in zip(askers.tolist(), q, found):
                         near = near[near < len(x)]
                         scores = (x[near] * one).sum(axis=1)
-                        best = sorted((-s, i) for s, n in zip(scores.tolist(), near) for i in ids[n] if i != r["vec_id"])[:k]
-                        out += [(r["vec_id"], i, -s) for s, i in best]
+                        best = sorted((-s, i) for s, n in zip(scores.tolist(), near) for i in ids[n] if i != asker)[:k]
+                        out += [(asker, i, -s) for s, i in best]
                     yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    narrow = meetings.select("asked", "vectors", "graph", "ids").repartition(max(shards * blocks, 1))
-    found = narrow.mapInPandas(search, "query_id bigint, vec_id bigint, score double")
+    found = met.mapInPandas(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
