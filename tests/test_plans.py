@@ -6,12 +6,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from ratelens.catalog import table
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
+from ratelens.plans.taste import similar_films
 
 
 def _explain(df, mode: str) -> str:
@@ -93,3 +95,8 @@ def test_pivot_and_genres_aggregate_before_labelling(t):
         join_at = opt.find("Join Inner")
         assert join_at >= 0 and "Aggregate" in opt[join_at:]
         assert "Pivot" not in opt
+
+
+def test_similar_films_join_no_rater_with_themselves(t):
+    """Such a join makes a row for every two films that a rater likes."""
+    assert not re.search(r"Left keys \[1\]: \[user_id", _plan(similar_films(t("film_ratings"))))
