@@ -30,12 +30,14 @@ def audience_effects(ratings: DataFrame, raters: DataFrame, weight: float = 5.0,
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     values = {"gender": F.col("gender"), "age_group": age_group(F.col("age")), "occupation_id": F.col("occupation_id").cast("string")}
-    traits = F.array(*[F.struct(F.concat(F.lit(name), F.coalesce(F.concat(F.lit("="), value), F.lit(""))).alias("key"),
-                                F.lit(name).alias("trait"), value.alias("value")) for name, value in values.items()])
-    people = raters_current(raters, ["gender", "age", "occupation_id"]).select("user_id", traits.alias("traits"))
+    traits = F.array(*[F.struct(F.concat(F.lit(name), F.coalesce(F.concat(F.lit("="), name), F.lit(""))).alias("key"),
+                                F.lit(name).alias("trait"), F.col(name).alias("value")) for name in values])
+    people = raters_current(raters, ["gender", "age", "occupation_id"]).select("user_id", *[v.alias(name) for name, v in values.items()])
     known = ratings.where("user_id is not null and movie_id is not null and rating is not null").select("user_id", "movie_id", "rating")
-    cells = (skew_join(known, people, "user_id").groupBy("movie_id", "traits")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")).checkpoint())
+    # Plain values are several times smaller than the traits made of them, which matters while ratings are counted.
+    cells = (skew_join(known, people, "user_id").groupBy("movie_id", *values)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+             .select("movie_id", traits.alias("traits"), "n", "total").checkpoint())
     mean = cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
 
     excess = F.sum(F.col("total") - F.col("n") * mean)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratelens.plans import coordinated
+from ratelens.plans import audience, coordinated
 
 
 def test_only_raters_who_meet_are_compared_in_full(spark, monkeypatch):
@@ -13,3 +13,12 @@ def test_only_raters_who_meet_are_compared_in_full(spark, monkeypatch):
     found = coordinated.coordinated_raters(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long"))
     assert {tuple(r) for r in found.collect()} == {(1, 1, 2, 6), (1, 2, 2, 6)}
     assert sizes == [252, 12]
+
+
+def test_ratings_meet_plain_traits(spark, monkeypatch):
+    seen, join = [], audience.skew_join
+    monkeypatch.setattr(audience, "skew_join", lambda facts, dim, key: seen.append(dict(dim.dtypes)) or join(facts, dim, key))
+    raters = spark.createDataFrame([(1, "F", 20, 3, 1), (2, "M", 40, None, 2)], "user_id long, gender string, age int, occupation_id int, line_no long")
+    ratings = spark.createDataFrame([(1, 7, 4.0), (2, 7, 4.0)], "user_id long, movie_id long, rating double")
+    assert {round(r.adjusted_mean, 6) for r in audience.audience_effects(ratings, raters).collect()} == {4.0}
+    assert seen == [{"user_id": "bigint", "gender": "string", "age_group": "string", "occupation_id": "string"}]
