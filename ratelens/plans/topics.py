@@ -64,16 +64,18 @@ def word_weights(together: np.ndarray, k: int) -> np.ndarray:
 
 
 def _keyed(reviews: DataFrame) -> DataFrame:
-    """``reviews`` with ``kind``, the category as text that is never null, and ``key``, category and words."""
+    """``reviews`` with ``kind``, the category as text that is never null, ``said``, the words, and ``key``,
+    a short digest of both that stands for them where there is a row per word."""
     kind = F.coalesce(F.concat(F.lit("="), "category"), F.lit(""))
     said = F.array_join(words(F.col("sentence")), " ")
-    return reviews.select("id", "sentence", "category", kind.alias("kind"), F.concat(kind, F.lit("\n"), said).alias("key")).where(said != "")
+    return reviews.select("id", "sentence", "category", kind.alias("kind"), said.alias("said"),
+                          F.md5(F.concat(kind, F.lit("\n"), said)).alias("key")).where(said != "")
 
 
 def _mentions(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``kind, key, word``: the different words, without stop words, of all different sentences."""
-    said = F.split(F.substring_index("key", "\n", -1), " ")
-    found = _keyed(reviews).select("kind", "key").distinct().select("kind", "key", F.explode(F.array_distinct(said)).alias("word"))
+    said = F.array_distinct(F.split("said", " "))
+    found = _keyed(reviews).select("kind", "key", "said").distinct().select("kind", "key", F.explode(said).alias("word"))
     return found.join(stop_words.select(F.col("sw").alias("word")), "word", "left_anti")
 
 
@@ -121,4 +123,4 @@ def assign_topics(reviews: DataFrame, stop_words: DataFrame, topics: DataFrame)
     votes = (_mentions(reviews, stop_words).join(topics, ["kind", "word"], "left")
              .groupBy("key", F.coalesce("topic", F.lit(1)).alias("topic")).agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight")))
     main = votes.groupBy("key").agg(F.max_by("topic", F.struct("weight", -F.col("topic"))).alias("topic"))
-    return skew_join(_keyed(reviews), main, "key").select("id", "sentence", "category", F.col("topic").cast("bigint").alias("topic"))
+    return skew_join(_keyed(reviews).drop("kind", "said"), main, "key").select("id", "sentence", "category", F.col("topic").cast("bigint").alias("topic"))

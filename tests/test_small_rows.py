@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratelens.plans import audience, coordinated
+from ratelens.plans import audience, coordinated, topics
 
 
 def test_only_raters_who_meet_are_compared_in_full(spark, monkeypatch):
@@ -15,6 +15,13 @@ def test_only_raters_who_meet_are_compared_in_full(spark, monkeypatch):
     assert sizes == [252, 12]
 
 
+def test_words_carry_no_sentence(spark):
+    reviews = spark.createDataFrame([(1, "sạch đẹp " * 200, "ROOM")], "id long, sentence string, category string")
+    mentions = topics._mentions(reviews, spark.createDataFrame([("the",)], "sw string"))
+    rows = mentions.collect()
+    assert {r.word for r in rows} == {"sạch", "đẹp"} and all(len(r.key) == 32 for r in rows)
+
+
 def test_ratings_meet_plain_traits(spark, monkeypatch):
     seen, join = [], audience.skew_join
     monkeypatch.setattr(audience, "skew_join", lambda facts, dim, key: seen.append(dict(dim.dtypes)) or join(facts, dim, key))
