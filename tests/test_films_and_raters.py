@@ -11,7 +11,7 @@ import pytest
 
 from ratelens import runners
 from ratelens.operators.groups import linked_groups
-from ratelens.plans.coordinated import coordinated_raters
+from ratelens.plans.coordinated import coordinated_raters, possible_links
 from ratelens.plans.double_listings import same_film_listings
 from ratelens.plans.reception import film_reception_shifts
 
@@ -133,6 +133,27 @@ def test_popular_films_alone_form_no_group(spark):
     assert coordinated_raters(spark.createDataFrame(rows, RATING)).count() == 0
 
 
+def test_raters_who_meet_at_one_popular_film_are_not_compared(spark):
+    """Made-up raters who all rate film 0 within an hour, and four or five popular films at times of their own."""
+    rows = [(u, m, 4.0, (m * 1000 + u) * 30 * DAY if m else u) for u in range(60) for m in range(5 + u % 2)]
+    assert possible_links(spark.createDataFrame(rows, RATING), 6 * 3600, 5).count() == 0
+
+
+@pytest.mark.parametrize("hours, least", [(6, 1), (0, 2), (24, 3), (6, 8)])
+def test_coordinated_raters_by_other_limits(spark, hours, least):
+    """Made-up groups that agree on just about half of their films, some of which they rate repeatedly."""
+    r = random.Random(least)
+    rows = []
+    for group in range(12):
+        plan = [(m, r.choice([1.0, 4.5]), r.randrange(400 * DAY)) for m in r.sample(range(60), r.randint(1, 24))]
+        for u in range(10 * group, 10 * group + 5):
+            rows += [(u, m, x, t + r.randint(0, hours * 3600)) for m, x, t in plan if r.random() < 0.8]
+            rows += [(u, r.randrange(60), 3.0, r.randrange(400 * DAY)) for _ in range(r.randint(0, len(plan)))]
+    want = coordinated(rows, hours * 3600, least)
+    found = [tuple(x) for x in coordinated_raters(spark.createDataFrame(rows, RATING), hours, least).collect()]
+    assert len(found) == len(want) > 10 and set(found) == want
+
+
 # Shifts in reception
 
 def shifts(rows, least=20, strength=4):
