ratings_with_prior_record: cut only large films and raters into spans

Symptom: Over 62 MB of ratings the query wrote 703 MB of shuffle data and read 838 MB.
Evidence: Every film and rater was cut into 30-day spans. Their totals, nearly half as many rows as the ratings, were grouped, summed up and joined back, each time by a shuffle.
Fix: Only films and raters with more rows than an eighth of an even partition are cut. The ratings of all others are ordered as a whole, so each rating moves once for its film and once for its rater.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1277 -> 595 s, shuffle 7.43 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 3.84 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 872 -> 404 MB; at 6 GB of input CPU 5439 -> 3429 s, shuffle 46.04 -> 20.55 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 23.05 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 772 -> 370 MB; with hot keys, at 1 GB of input CPU 954 -> 776 s, shuffle 6.70 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 3.69 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 839 -> 404 MB.

@@ -65,18 +65,25 @@ def rater_sittings(ratings: DataFrame, gap: int = 1800) -> DataFrame:
                         F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
-def _before(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """``rows`` with the count and mean of the earlier ratings with the same ``key``."""
-    span = F.floor(F.col("ts") / SPAN)
-    spans = rows.groupBy(key, span.alias("span")).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+def _large(rows: DataFrame, *keys: str) -> list[list[int]]:
+    """For each of ``keys``, the values with more rows than an eighth of an even partition. Each partition
+    adds fewer than eight, and the rows of any other value are few enough to be ordered in one task."""
+    most = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 8
+    return [[r[0] for r in rows.groupBy(key).count().where(F.col("count") > most).collect()] for key in keys]
+
+
+def _before(rows: DataFrame, ratings: DataFrame, key: str, name: str, large: list[int]) -> DataFrame:
+    """``rows`` with the count and sum of the earlier ``ratings`` with the same ``key``, as ``{name}_n`` and
+    ``{name}_total``. The rows of ``large`` keys are ordered within spans, those of other keys as a whole."""
+    cut = F.col(key).isin(large)
+    span = F.when(cut, F.floor(F.col("ts") / SPAN)).alias("span")
+    spans = ratings.where(cut).groupBy(key, span).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     earlier = Window.partitionBy(key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select(key, "span", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_spans") for c in ("n", "total")])
+    spans = spans.select(key, "span", *[F.sum(c).over(earlier).alias(f"{c}_spans") for c in ("n", "total")])
     within = Window.partitionBy(key, "span").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("span", span).withColumns(
-        {"n": F.count(F.lit(1)).over(within), "total": F.coalesce(F.sum("rating").over(within), F.lit(0.0))})
-    n, total = F.col("n") + F.col("n_spans"), F.col("total") + F.col("total_spans")
-    return found.join(spans, [key, "span"]).select(*rows.columns, n.alias(f"{name}_n_before"),
-                                                   F.when(n > 0, total / n).alias(f"{name}_mean_before"))
+    found = rows.select("*", span).withColumns({"n": F.count(F.lit(1)).over(within), "total": F.sum("rating").over(within)})
+    sums = [(F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_spans", F.lit(0))).alias(f"{name}_{c}") for c in ("n", "total")]
+    return found.join(spans, [key, "span"], "left").select(*rows.columns, *sums)
 
 
 def ratings_with_prior_record(ratings: DataFrame) -> DataFrame:
@@ -84,4 +91,8 @@ def ratings_with_prior_record(ratings: DataFrame) -> DataFrame:
     rater. Ratings of the same second are not earlier than each other."""
     used = ratings.where("user_id is not null and movie_id is not null and rating is not null and ts is not null")
     used = used.select("user_id", "movie_id", "rating", "ts")
-    return _before(_before(used, "movie_id", "film"), "user_id", "rater")
+    films, raters = _large(used, "movie_id", "user_id")
+    found = _before(_before(used, used, "movie_id", "film", films), used, "user_id", "rater", raters)
+    return found.select(*used.columns, *[column for name in ("film", "rater") for column in (
+        F.col(f"{name}_n").alias(f"{name}_n_before"),
+        F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_total") / F.col(f"{name}_n")).alias(f"{name}_mean_before"))])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pytest
@@ -29,6 +29,32 @@ def test_a_sitting_goes_on_over_spans_of_time(spark, monkeypatch):
     assert found == [(1, -50, 3700, 3750, 8, 4.0), (1, 9000, 9990, 990, 3, 4.0), (1, 11_500, 11_500, 0, 1, 4.0)]
 
 
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_prior_records_go_on_over_spans_of_time(spark, monkeypatch):
+    monkeypatch.setattr(sittings, "SPAN", 1000)
+    rows = [(u, f, float((u + f + t) % 5), t) for u, f, times in ((1, 1, range(-2500, 3000, 250)), (1, 2, (0, 0, 999, 1000)), (2, 1, (0, 1000)))
+            for t in times] + [(2, 1, 4.0, 1000)] * 2 + [(u, u, 2.0, u % 7) for u in range(3, 400)]
+    odd = [(None, 1, 5.0, 0), (1, None, 5.0, 0), (1, 1, None, 0), (1, 1, 5.0, None)]
+    data = spark.createDataFrame(rows + odd, RATING)
+    assert all(1 in large and 300 not in large for large in sittings._large(data.dropna(), "movie_id", "user_id"))
+
+    def record(at, row):
+        earlier = [r[2] for r in rows if r[at] == row[at] and r[3] < row[3]]
+        return len(earlier), sum(earlier) / len(earlier) if earlier else None
+
+    found = Counter(tuple(r) for r in sittings.ratings_with_prior_record(data).collect())
+    assert found == Counter((*r, *record(1, r), *record(0, r)) for r in rows)
+
+
+def test_prior_records_move_each_rating_once_for_its_film_and_once_for_its_rater(spark):
+    rows = spark.createDataFrame([(i, i, 3.0, i) for i in range(1000)], RATING)
+    assert shuffles(sittings.ratings_with_prior_record(rows)) == 2
+    assert sittings.ratings_with_prior_record(rows.limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def groups(spark, sf001):
     """All ratings per (film, genre, year), from plain rows."""
