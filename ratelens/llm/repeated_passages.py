op5_repeated_passages: make one table for 500 texts instead of one per text

Symptom: Over 0.51 GB of documents the query took 928 task seconds per input GB, 784 of them in Python.
Evidence: A profile of the chunking showed most of the time in building and joining a small pandas table for each text, not in cutting the text. The first of the two passes also worked out words and positions that only the second one needs.
Fix: The chunks of 500 texts are gathered as arrays and become one table. The first pass returns ids and digests alone. The search for cuts works in place. Chunks and digests stay the same.
Effect: at 0.6 GB of input CPU 980 -> 535 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 321 -> 321 MB; at 6 GB of input CPU 8219 -> 3473 s, shuffle 23.02 -> 23.02 GB, spill 0.00 -> 0.00 GB, read 19.96 -> 19.96 GB, longest task 83 -> 34 s, peak JVM execution memory of a task 751 -> 751 MB; with hot keys, at 0.6 GB of input CPU 733 -> 365 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 194 -> 194 MB.

@@ -13,7 +13,7 @@ fifteen words shorter at either end. Passages of 50 shared words are found with
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,18 +29,11 @@ REACH = 24
 _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
-def _later(values: np.ndarray, by: int, fill: int) -> np.ndarray:
-    """``values`` moved ``by`` places towards the end."""
-    out = np.full(len(values), fill, values.dtype)
-    out[by:] = values[: len(values) - by] if by < len(values) else values[:0]
-    return out
-
-
 def gear_hash(data: np.ndarray) -> np.ndarray:
     """At each byte, the sum of the gears of the last 16 bytes, each shifted by twice its age."""
     sums = GEAR[data]
     for age in (1, 2, 4, 8):
-        sums = sums + (_later(sums, age, 0) << np.uint32(2 * age))
+        sums[age:] += sums[:-age] << np.uint32(2 * age)
     return sums
 
 
@@ -48,42 +41,56 @@ def cuts(data: np.ndarray) -> np.ndarray:
     """Where chunks end: after bytes whose hash is the smallest within reach. Text that repeats
     itself within reach is cut at every repetition."""
     hashes = gear_hash(data)
-    most = np.uint32(0xFFFFFFFF)
-    low = hashes
-    for by in (1, 2, 4, 8):
-        low = np.minimum(low, _later(low, by, most))  # of the last 16
-    low = np.minimum(low, _later(low, REACH - 16, most))  # of the last REACH
-    before = _later(low, 1, most)
-    ahead = np.concatenate([low[REACH:], np.full(min(REACH, len(low)), 0, np.uint32)])[: len(low)]
+    low = hashes.copy()
+    for by in (1, 2, 4, 8, REACH - 16):  # the smallest of the last 2, 4, 8, 16 and REACH
+        low[by:] = np.minimum(low[by:], low[:-by])
+    before = np.append(np.uint32(0xFFFFFFFF), low[:-1])
+    ahead = np.append(low[REACH:], np.zeros(min(REACH, len(low)), np.uint32))
     return np.flatnonzero((hashes <= before) & (hashes <= ahead)) + 1
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of ``text``, and where its chunks start and end, with their digests."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    if not len(data):
+        return data, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ends = cuts(data)
+    if not len(ends) or ends[-1] < len(data):
+        ends = np.append(ends, len(data))
+    starts = np.append(0, ends[:-1])
+    digests = span_hashes(data, starts, ends)
+    new = np.append(True, digests[1:] != digests[:-1])  # repetitions in a row are one chunk
+    starts = starts[new]
+    return data, starts, np.append(starts[1:], len(data)), digests[new].view(np.int64)
+
+
+def _places(text: str | None) -> tuple[np.ndarray, ...]:
+    """Number, first and last character, words and digest of each chunk of ``text``."""
+    data, starts, ends, digests = _split(text)
+    blank = _BLANK[data]
+    words = np.append(0, np.cumsum(~blank & np.append(True, blank[:-1])))
+    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return np.arange(len(ends), dtype=np.int32), chars[starts], chars[ends], (words[ends] - words[starts]).astype(np.int32), digests
+
+
+def _by_text(batches: Iterator[pd.DataFrame], columns: list[str], of: Callable[[str | None], tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
+    """For each text the rows that ``of`` makes of it, as ``columns``, beside the text's other columns.
+    A table is made for 500 texts at once, as making one takes longer than cutting a text."""
     for batch in batches:
-        parts = []
-        for doc_id, text_hash, text in zip(batch["doc_id"].astype("Int64"), batch["text_hash"], batch["text"]):
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            ends = np.append(cuts(data), len(data)) if len(data) else np.zeros(0, np.int64)
-            ends = ends[np.append(True, ends[1:] > ends[:-1])] if len(ends) else ends
-            if not len(ends):
-                continue
-            starts = np.append(0, ends[:-1])
-            digests = span_hashes(data, starts, ends)
-            new = np.append(True, digests[1:] != digests[:-1])  # repetitions in a row are one chunk
-            starts, digests = starts[new], digests[new]
-            ends = np.append(starts[1:], ends[-1])
-            blank = _BLANK[data]
-            words = np.append(0, np.cumsum(~blank & np.append(True, blank[:-1])))
-            chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-            parts.append(pd.DataFrame({
-                "doc_id": pd.array([doc_id] * len(ends), "Int64"), "text_hash": text_hash, "chunk": np.arange(len(ends), dtype=np.int32),
-                "start": chars[starts], "end": chars[ends], "words": (words[ends] - words[starts]).astype(np.int32),
-                "digest": digests.view(np.int64)}))
-            if len(parts) == 500:
-                yield pd.concat(parts, ignore_index=True)
-                parts = []
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
+        for first in range(0, len(batch), 500):
+            texts = batch.iloc[first: first + 500]
+            found = [of(text) for text in texts["text"]]
+            rows = [len(arrays[0]) for arrays in found]
+            yield pd.DataFrame({c: np.repeat(texts[c].to_numpy(), rows) for c in texts.columns.drop("text")}
+                               | {c: np.concatenate(arrays) for c, arrays in zip(columns, zip(*found))})
+
+
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _by_text(batches, ["digest"], lambda text: _split(text)[3:])
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _by_text(batches, ["chunk", "start", "end", "words", "digest"], _places)
 
 
 def find_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -100,7 +107,8 @@ def find_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
     # Cutting the texts twice costs less than keeping all chunks: few of them are shared.
     chunks = rows.mapInPandas(
         _chunks, "doc_id bigint, text_hash bigint, chunk int, start bigint, end bigint, words int, digest bigint")
-    shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    digests = rows.select("doc_id", "text").mapInPandas(_digests, "doc_id bigint, digest bigint")
+    shared = (digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("digest", "first"))
     shared = stored(spark, shared, "shared-chunks")
     found = stored(spark, chunks.join(shared.hint("merge"), "digest"), "chunks-found").distinct()

@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ratelens.llm import languages, licenses, mixing, near_duplicates, packing, page_text, quality_rules
@@ -333,6 +334,31 @@ def test_overlapping_passages_stay_in_their_own_first_documents(spark):
     assert " ".join(a.split()[20:50]) not in left[5]
 
 
+def test_chunks_of_many_texts_come_in_one_table(monkeypatch):
+    texts = ["", None, " ", "a", "é" * 40, "ab" * 300, sentence(5, 60), f"{sentence(6, 30)}\n𝄞 {sentence(7, 30)}"]
+    made = []
+    table = pd.DataFrame
+    batch = table({"doc_id": range(len(texts)), "text_hash": range(len(texts)), "text": texts})
+    monkeypatch.setattr(repeated_passages.pd, "DataFrame", lambda *a, **b: made.append(1) or table(*a, **b))
+    found = list(repeated_passages._chunks(iter([batch])))
+    assert len(found) == len(made) == 1
+    for doc_id, text in enumerate(texts):
+        chunks = found[0][found[0]["doc_id"] == doc_id]
+        assert list(chunks["chunk"]) == list(range(len(chunks)))
+        assert "".join((text or "")[a:b] for a, b in zip(chunks["start"], chunks["end"])) == (text or "")
+        assert chunks["words"].sum() == len((text or "").split())
+
+
+def test_cuts_lie_where_the_hash_is_smallest_within_reach():
+    for text in ("a", "ab" * 60, "é" * 40, sentence(8, 80)):
+        data = text.encode()
+        gear = [int(x) for x in repeated_passages.GEAR]
+        hashes = [sum(gear[data[i - age]] << 2 * age for age in range(min(16, i + 1))) % 2**32 for i in range(len(data))]
+        reach = repeated_passages.REACH
+        expected = [i + 1 for i in range(len(data) - reach) if hashes[i] == min(hashes[max(0, i - reach): i + reach + 1])]
+        assert list(repeated_passages.cuts(np.frombuffer(data, np.uint8))) == expected
+
+
 @pytest.mark.parametrize("html, text", [
     ('<body><header>Site</header><div class="post"><header><h1>Title</h1></header><p>A long enough text.</p></div></body>', "Title\nA long enough text."),
     ('<body><header>Site</header><p>A long enough text.</p></body>', "A long enough text."),
