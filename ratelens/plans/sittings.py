rater_sittings: cut only large raters into spans

Symptom: Over 62 MB of ratings the query wrote 356 MB of shuffle data and read 514 MB.
Evidence: All ratings were shuffled by second, then again by rater and 30-day span. Most sittings stood at the edge of a span, so they were shuffled a third time, and the second shuffle was read twice.
Fix: Only raters with more rows than an eighth of an even partition go through spans. The ratings of all others move once, with three columns, and are ordered as a whole. Their partitions are not merged, since merged ones took more memory a task than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 493 s, shuffle 3.89 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.90 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 1275 -> 185 MB; at 6 GB of input CPU 5269 -> 2084 s, shuffle 24.00 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 11.69 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1044 -> 557 s, shuffle 3.67 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.86 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 1242 -> 245 MB.

@@ -1,8 +1,8 @@
 """Ratings in the order of time: sittings, and how film and rater stood before each rating.
 
 One rater or film may hold a large part of all ratings, so no step orders all of its rows in one
-task. Time is cut into spans; rows are ordered within a span, and spans, of which there are few,
-within a rater or film.
+task. Its time is cut into spans; rows are ordered within a span, and spans, of which there are few,
+within the rater or film. The rows of all others are ordered as a whole, which moves them once.
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ WINDOW film AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECED
 SPAN = 30 * 86_400
 
 
+def _large(rows: DataFrame, *keys: str) -> list[list[int]]:
+    """For each of ``keys``, the values with more rows than an eighth of an even partition. Each partition
+    adds fewer than eight, and the rows of any other value are few enough to be ordered in one task."""
+    most = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 8
+    return [[r[0] for r in rows.groupBy(key).count().where(F.col("count") > most).collect()] for key in keys]
+
+
 def _joined_up(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """Rows (user_id, start_ts, end_ts, n, total) joined where one starts at most ``gap`` seconds after
     the one before has ended, among those with equal ``keys``."""
@@ -43,14 +50,8 @@ def _joined_up(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
                                                  F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
-def rater_sittings(ratings: DataFrame, gap: int = 1800) -> DataFrame:
-    """Ratings that a rater gave in one go, with pauses of at most ``gap`` seconds: ``user_id, start_ts,
-    end_ts, seconds, n_ratings, avg_rating``.
-
-    Rows may come in any order. Those without a rater, rating or time are left out, and those of
-    equal times belong together.
-    """
-    used = ratings.where("user_id is not null and rating is not null and ts is not null")
+def _over_spans(used: DataFrame, gap: int) -> DataFrame:
+    """The sittings of raters with many ratings, whose rows are ordered within spans."""
     moments = used.groupBy("user_id", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     within = _joined_up(moments.withColumn("span", F.floor(F.col("start_ts") / SPAN)), ["user_id", "span"], gap)
@@ -60,16 +61,28 @@ def rater_sittings(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     within = within.withColumn("at_edge", at_edge)
     columns = ["user_id", "start_ts", "end_ts", "n", "total"]
     across = _joined_up(within.where("at_edge").select(*columns), ["user_id"], gap)
-    found = within.where("not at_edge").select(*columns).unionByName(across.select(*columns))
-    return found.select("user_id", "start_ts", "end_ts", (F.col("end_ts") - F.col("start_ts")).alias("seconds"),
-                        F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("avg_rating"))
+    return within.where("not at_edge").select(*columns).unionByName(across.select(*columns))
 
 
-def _large(rows: DataFrame, *keys: str) -> list[list[int]]:
-    """For each of ``keys``, the values with more rows than an eighth of an even partition. Each partition
-    adds fewer than eight, and the rows of any other value are few enough to be ordered in one task."""
-    most = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 8
-    return [[r[0] for r in rows.groupBy(key).count().where(F.col("count") > most).collect()] for key in keys]
+def rater_sittings(ratings: DataFrame, gap: int = 1800) -> DataFrame:
+    """Ratings that a rater gave in one go, with pauses of at most ``gap`` seconds: ``user_id, start_ts,
+    end_ts, seconds, n_ratings, avg_rating``.
+
+    Rows may come in any order. Those without a rater, rating or time are left out, and those of
+    equal times belong together.
+    """
+    used = ratings.where("user_id is not null and rating is not null and ts is not null").select("user_id", "rating", "ts")
+    [large] = _large(used, "user_id")
+    many = F.col("user_id").isin(large)
+    # Three columns move, before others are added. With its number given, small partitions are not joined
+    # to larger ones, whose sittings would take more memory than their few bytes suggest.
+    partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = used.where(~many).repartition(partitions, "user_id")
+    few = few.select("user_id", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"),
+                     F.lit(1).cast("bigint").alias("n"), F.col("rating").alias("total"))
+    found = _joined_up(few, ["user_id"], gap).drop("number").unionByName(_over_spans(used.where(many), gap))
+    return found.select("user_id", "start_ts", "end_ts", (F.col("end_ts") - F.col("start_ts")).alias("seconds"),
+                        F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
 def _before(rows: DataFrame, ratings: DataFrame, key: str, name: str, large: list[int]) -> DataFrame:

@@ -33,6 +33,30 @@ def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_sittings_of_raters_with_few_and_many_ratings(spark, monkeypatch):
+    monkeypatch.setattr(sittings, "SPAN", 1000)
+    times = {1: [*range(-2500, 2500, 125), *range(3000, 9000, 400), 3000, 3000], **{u: [0, 0, u, 2 * u, 5000] for u in range(2, 150)}}
+    rows = [(u, u, float(t % 6), t) for u, found in times.items() for t in found]
+    odd = [(None, 1, 5.0, 0), (1, 1, None, 2800), (2, 1, 5.0, None)]
+    data = spark.createDataFrame(rows + odd, RATING)
+    assert sittings._large(data.dropna(), "user_id") == [[1]]
+    expected = []
+    for user, found in times.items():
+        groups = []
+        for t in sorted(found):
+            if not groups or t - groups[-1][-1] > 125:
+                groups.append([])
+            groups[-1].append(t)
+        expected += [(user, g[0], g[-1], g[-1] - g[0], len(g), sum(t % 6 for t in g) / len(g)) for g in groups]
+    assert sorted(tuple(r) for r in sittings.rater_sittings(data, gap=125).collect()) == sorted(expected)
+
+
+def test_sittings_move_each_rating_once(spark):
+    rows = spark.createDataFrame([(i, i, 3.0, i) for i in range(1000)], RATING)
+    assert shuffles(sittings.rater_sittings(rows)) == 1
+    assert sittings.rater_sittings(rows.limit(0)).count() == 0
+
+
 def test_prior_records_go_on_over_spans_of_time(spark, monkeypatch):
     monkeypatch.setattr(sittings, "SPAN", 1000)
     rows = [(u, f, float((u + f + t) % 5), t) for u, f, times in ((1, 1, range(-2500, 3000, 250)), (1, 2, (0, 0, 999, 1000)), (2, 1, (0, 1000)))
